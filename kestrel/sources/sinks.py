@@ -1,0 +1,49 @@
+"""Writers for typed tables, quarantines, predictions and reports.
+
+All writers replace earlier output at the given path and count the rows they
+write in the same pass, through an :class:`~pyspark.sql.Observation`, so no
+second scan is needed for the count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def write_observed(df: DataFrame, path: str, fmt: str = "parquet",
+                   partition_by: list[str] | None = None) -> int:
+    """Write ``df`` to ``path`` (replacing it) and return the rows written."""
+    obs = Observation()
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(path)
+    return int(obs.get["rows"])
+
+
+def write_training_table(rows: DataFrame, path: str) -> int:
+    """Write typed training rows partitioned by dataset.
+
+    Per-dataset model fits then read only their own partition.
+    """
+    return write_observed(rows, path, partition_by=["dataset"])
+
+
+def write_quarantine(parsed: DataFrame, path: str) -> int:
+    """Write the invalid lines of a parsed line table with their reasons."""
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        "line_id", "dataset", "file_name", "line", "reason"
+    )
+    return write_observed(bad, path)
+
+
+def write_json_lines(df: DataFrame, path: str) -> int:
+    """Write JSON lines to ``path``, replacing it; returns the rows written."""
+    return write_observed(df, path, fmt="json")
+
+
+def write_text_lines(df: DataFrame, column: str, path: str) -> int:
+    """Write one text line per row from ``column``, replacing ``path``."""
+    return write_observed(df.select(F.col(column).alias("value")), path, fmt="text")
