@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from kestrel.operators.information import (
     information_selection,
     relevance_table,
 )
+from kestrel.operators.lasso import indexed, lasso_selection, penalty_path, select_dense
 from kestrel.plans.ingest import selection_rows
 from kestrel.sources.embeddings import clean_embeddings, sign_rows
 from kestrel.sources.tables import lookup, selection_catalogue
@@ -127,3 +129,31 @@ def embeddings_select_all_criteria(spark: SparkSession, folder: str) -> DataFram
     """All six criteria with k = 5 on the signs of the embedding dimensions."""
     ranked = information_selection(_embedding_rows(spark, folder), list(CRITERIA), EMBEDDING_K)
     return ranked.select("method", "rank", "feature", "score")
+
+
+def select_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    """About 10 features per two-label selection dataset by the L1 penalty search."""
+    rows = selection_rows(spark, folder)
+    widths = {r["dataset"]: int(r["n_features"])
+              for r in selection_catalogue(spark, folder).collect()}
+    found = lasso_selection(rows, {d: min(DEFAULT_K, w) for d, w in widths.items()})
+    return spark.createDataFrame(found, "dataset string, rank int, feature int, score double")
+
+
+def lasso_penalty_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero L1 coefficients at a fixed penalty ladder per two-label dataset."""
+    found = penalty_path(selection_rows(spark, folder))
+    return spark.createDataFrame(found, "dataset string, reg_param double, nnz int, n_rows bigint")
+
+
+def embeddings_select_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    """About 10 embedding dimensions for the target ``label < 5`` by the L1 search."""
+    e = clean_embeddings(spark, folder).select(
+        F.lit("embeddings").alias("dataset"),
+        (F.col("label") < 5).cast("double").alias("label"),
+        F.lit(64).alias("n_features"),
+        array_to_vector("embedding").alias("features_vec"),
+    )
+    found = select_dense(indexed(e), {"embeddings": DEFAULT_K})
+    return spark.createDataFrame([(r, j, s) for _, r, j, s in found],
+                                 "rank int, feature int, score double")
