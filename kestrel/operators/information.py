@@ -161,7 +161,7 @@ def label_entropy(rows: DataFrame) -> DataFrame:
     ).select("dataset", "n", "g_y", (_log2(F.col("n")) - F.col("g_y") / F.col("n")).alias("h_label"))
 
 
-def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
+def pair_table(rows: DataFrame, picks: DataFrame, keep=None) -> DataFrame:
     """Entropy terms of every present feature jointly with each picked one.
 
     ``picks`` has ``dataset, s``.  Returns ``dataset, s, feature, g2, g3``:
@@ -173,9 +173,13 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
         cond = (g3 - G(X, Y) + G(Y)) / n
 
     A feature without stored entries has ``g2 = g3 = 0`` and ``red = cond = 0``.
+    ``keep`` materialises the small cell table that the sums share (a reliable
+    checkpoint by default; a caller that consumes the result at once can pass
+    a persist it releases itself).
     """
+    keep = keep or _checkpointed
     joined = rows.join(lookup(picks.select("dataset", F.col("s").cast("int"))), "dataset")
-    cells = _checkpointed(
+    cells = keep(
         joined.select(
             "dataset", "s",
             F.col("label").cast("double").alias("y"),
@@ -334,10 +338,20 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
         if need:
             picks = spark.createDataFrame(need, "dataset string, s int")
             got = {key: ({}, {}) for key in need}
-            for r in pair_table(rows, picks).collect():
-                key = (r["dataset"], int(r["s"]))
-                got[key][0][int(r["feature"])] = float(r["g2"])
-                got[key][1][int(r["feature"])] = float(r["g3"])
+            held = []
+
+            def hold(df):
+                held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+                return held[-1]
+
+            try:
+                for r in pair_table(rows, picks, keep=hold).collect():
+                    key = (r["dataset"], int(r["s"]))
+                    got[key][0][int(r["feature"])] = float(r["g2"])
+                    got[key][1][int(r["feature"])] = float(r["g3"])
+            finally:
+                for df in held:
+                    df.unpersist()
             for key, (g2, g3) in got.items():
                 ds = key[0]
                 d, n, g_y = base[ds]
