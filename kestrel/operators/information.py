@@ -92,26 +92,37 @@ def _f(c: Column) -> Column:
     return F.when(c > 0, c * _log2(c)).otherwise(F.lit(0.0))
 
 
-def relevance_table(rows: DataFrame) -> DataFrame:
-    """Per dataset and present feature: entropy terms and ``I(X;Y)``.
+def relevance_cells(rows: DataFrame) -> DataFrame:
+    """Value-by-label counts ``dataset, j, x, y, c`` of the stored entries.
 
-    Returns ``dataset, feature, n_values, h_feature, h_label, mi, g_x, g_xy,
-    g_y, n``.  Only features with at least one stored non-zero entry appear;
-    any other position is constant 0 (one value, no entropy, no information).
-    The zero cell of a feature is ``n_y - (non-zero count)``, so rows are never
-    expanded to every position.
+    Each row contributes its non-zero entries plus one marker (``j = -1``)
+    that counts rows per label.  The result is bounded by features x values
+    x labels, whatever the number of rows, and it merges by addition, so a
+    stream can keep it as running state.
     """
-    cells = (
+    return (
         rows.select("dataset", F.col("label").cast("double").alias("y"),
                     F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"))
         .select("dataset", "y", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
         .groupBy("dataset", "j", "x", "y")
         .agg(F.count("*").cast("double").alias("c"))
     )
-    # The cell table is small (features x values x labels) and feeds several
-    # aggregates; a reliable checkpoint keeps the row scan to one pass and
-    # survives executor loss.
-    cells = _checkpointed(cells)
+
+
+def relevance_table(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Per dataset and present feature: entropy terms and ``I(X;Y)``.
+
+    Returns ``dataset, feature, n_values, h_feature, h_label, mi, g_x, g_xy,
+    g_y, n``.  Only features with at least one stored non-zero entry appear;
+    any other position is constant 0 (one value, no entropy, no information).
+    The zero cell of a feature is ``n_y - (non-zero count)``, so rows are never
+    expanded to every position.  ``cells`` may be given precomputed (see
+    :func:`relevance_cells`).
+    """
+    if cells is None:
+        # The cell table is small and feeds several aggregates; a reliable
+        # checkpoint keeps the row scan to one pass and survives executor loss.
+        cells = _checkpointed(relevance_cells(rows))
     labels = cells.where(F.col("j") < 0).select("dataset", "y", F.col("c").alias("n_y"))
     per_ds = labels.groupBy("dataset").agg(
         F.sum("n_y").alias("n"), F.sum(_f(F.col("n_y"))).alias("g_y"))
@@ -396,3 +407,23 @@ def information_selection(rows: DataFrame, methods: list[str], k: int) -> DataFr
     finally:
         cached.unpersist()
     return spark.createDataFrame(result, SELECTION_SCHEMA)
+
+
+def top_by_relevance(relevance: DataFrame, positions: DataFrame, k: int) -> DataFrame:
+    """The ``k`` positions of highest ``I(X;Y)`` per dataset, as a DataFrame.
+
+    ``positions`` lists ``dataset, feature, n_features`` for every position, so
+    features that never appear (score 0) still rank.  Scores compare after
+    rounding; ties go to the lower position.  Only ``k`` rows per dataset are
+    kept, with ``k`` clamped to the dataset's width.
+    """
+    scored = positions.join(relevance.select("dataset", "feature", "mi"),
+                            ["dataset", "feature"], "left").select(
+        "dataset", "feature", "n_features", F.coalesce("mi", F.lit(0.0)).alias("score"))
+    order = Window.partitionBy("dataset").orderBy(
+        F.round("score", SCORE_DECIMALS).desc(), F.col("feature").asc())
+    return (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.least(F.lit(k), F.col("n_features")))
+        .select("dataset", F.col("rank").cast("int"), F.col("feature").cast("int"), "score")
+    )

@@ -10,6 +10,7 @@ from kestrel.operators.information import (
     CRITERIA,
     information_selection,
     relevance_table,
+    top_by_relevance,
 )
 from kestrel.operators.lasso import indexed, lasso_selection, penalty_path, select_dense
 from kestrel.plans.ingest import selection_rows
@@ -30,8 +31,19 @@ def select_by_criterion(spark: SparkSession, folder: str, method: str,
 
 
 def select_mim(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 10 features per selection dataset by mutual information with the label."""
-    return select_by_criterion(spark, folder, "mim")
+    """Top 10 features per selection dataset by mutual information with the label.
+
+    Entirely a DataFrame plan: one grouped count of value-by-label cells,
+    entropy sums per feature, and a per-dataset ranking window over the
+    catalogue's positions.
+    """
+    positions = selection_catalogue(spark, folder).select(
+        "dataset", "n_features",
+        F.explode(F.sequence(F.lit(0), F.col("n_features") - 1)).alias("feature"))
+    rows = selection_rows(spark, folder)
+    rel = relevance_table(rows)
+    present = positions.join(lookup(rel.select("dataset").distinct()), "dataset", "left_semi")
+    return top_by_relevance(rel, present, DEFAULT_K)
 
 
 def select_mifs(spark: SparkSession, folder: str) -> DataFrame:
