@@ -44,12 +44,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.session import scratch_root
+from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import lookup
 
 CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
@@ -58,6 +59,10 @@ CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 # position.
 SCORE_DECIMALS = 9
 
+# Extra candidates whose pairs are computed alongside each pick (see
+# ``_Path.runners_up``); a pass over the rows then often serves several rounds.
+SPECULATIVE_PICKS = 4
+
 _LOG2 = float(np.log(2.0))
 
 
@@ -172,7 +177,50 @@ def label_entropy(rows: DataFrame) -> DataFrame:
     ).select("dataset", "n", "g_y", (_log2(F.col("n")) - F.col("g_y") / F.col("n")).alias("h_label"))
 
 
-def pair_table(rows: DataFrame, picks: DataFrame, keep=None) -> DataFrame:
+PAIR_SCHEMA = "dataset string, s int, feature int, g2 double, g3 double"
+
+
+def _flogf(c: np.ndarray) -> np.ndarray:
+    """``c * log2(c)`` elementwise, 0 where ``c`` is 0."""
+    out = np.zeros_like(c, dtype=float)
+    pos = c > 0
+    out[pos] = c[pos] * np.log2(c[pos])
+    return out
+
+
+def _pair_terms(cells: pd.DataFrame) -> pd.DataFrame:
+    """``g2, g3`` of every candidate from one (dataset, pick) contingency table.
+
+    ``cells`` holds the non-zero cells ``(j, x, xs, y, c)`` of every candidate
+    plus the marker cells (``j = -1``) that count rows per ``(xs, y)``.  The
+    table is bounded by features x values x labels, whatever the row count.
+    """
+    marker = cells[cells.j < 0].groupby(["xs", "y"], as_index=False)["c"].sum()
+    n_xsy = marker.rename(columns={"c": "n_xsy"})
+    n_xs = marker.groupby("xs", as_index=False)["c"].sum().rename(columns={"c": "n_xs"})
+    nz = cells[cells.j >= 0].copy()
+    if nz.empty:
+        return pd.DataFrame({"dataset": [], "s": [], "feature": [], "g2": [], "g3": []})
+    nz["f"] = _flogf(nz["c"].to_numpy())
+    t3 = nz.groupby(["j", "xs", "y"], as_index=False).agg(s3=("c", "sum"), f3=("f", "sum"))
+    t3 = t3.merge(n_xsy, on=["xs", "y"])
+    n = t3["n_xsy"].to_numpy()
+    t3["term"] = t3["f3"] + _flogf(n - t3["s3"].to_numpy()) - _flogf(n)
+    c2 = nz.groupby(["j", "x", "xs"], as_index=False)["c"].sum()
+    c2["f"] = _flogf(c2["c"].to_numpy())
+    t2 = c2.groupby(["j", "xs"], as_index=False).agg(s2=("c", "sum"), f2=("f", "sum"))
+    t2 = t2.merge(n_xs, on="xs")
+    m = t2["n_xs"].to_numpy()
+    t2["term"] = t2["f2"] + _flogf(m - t2["s2"].to_numpy()) - _flogf(m)
+    g = t2.groupby("j")["term"].sum().rename("g2").to_frame().join(
+        t3.groupby("j")["term"].sum().rename("g3"), how="outer").fillna(0.0).reset_index()
+    return pd.DataFrame({
+        "dataset": cells["dataset"].iloc[0], "s": int(cells["s"].iloc[0]),
+        "feature": g["j"].astype("int32"), "g2": g["g2"], "g3": g["g3"],
+    })
+
+
+def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """Entropy terms of every present feature jointly with each picked one.
 
     ``picks`` has ``dataset, s``.  Returns ``dataset, s, feature, g2, g3``:
@@ -184,13 +232,13 @@ def pair_table(rows: DataFrame, picks: DataFrame, keep=None) -> DataFrame:
         cond = (g3 - G(X, Y) + G(Y)) / n
 
     A feature without stored entries has ``g2 = g3 = 0`` and ``red = cond = 0``.
-    ``keep`` materialises the small cell table that the sums share (a reliable
-    checkpoint by default; a caller that consumes the result at once can pass
-    a persist it releases itself).
+
+    The row pass is one grouped count over ``(dataset, s, j, x, x_s, y)``,
+    combined map-side; the small contingency table it leaves is then reduced
+    per (dataset, pick) in one vectorised step.
     """
-    keep = keep or _checkpointed
     joined = rows.join(lookup(picks.select("dataset", F.col("s").cast("int"))), "dataset")
-    cells = keep(
+    cells = (
         joined.select(
             "dataset", "s",
             F.col("label").cast("double").alias("y"),
@@ -201,27 +249,7 @@ def pair_table(rows: DataFrame, picks: DataFrame, keep=None) -> DataFrame:
         .groupBy("dataset", "s", "j", "x", "xs", "y")
         .agg(F.count("*").cast("double").alias("c"))
     )
-    key = ["dataset", "s"]
-    n_xsy = cells.where(F.col("j") < 0).select(*key, "xs", "y", F.col("c").alias("n_xsy"))
-    n_xs = n_xsy.groupBy(*key, "xs").agg(F.sum("n_xsy").alias("n_xs"))
-    nz = cells.where(F.col("j") >= 0)
-    g3 = (
-        nz.groupBy(*key, "j", "xs", "y")
-        .agg(F.sum("c").alias("s3"), F.sum(_f(F.col("c"))).alias("fc"))
-        .join(n_xsy, [*key, "xs", "y"])
-        .groupBy(*key, "j")
-        .agg(F.sum(F.col("fc") + _f(F.col("n_xsy") - F.col("s3")) - _f(F.col("n_xsy")))
-             .alias("g3"))
-    )
-    g2 = (
-        nz.groupBy(*key, "j", "x", "xs").agg(F.sum("c").alias("c2"))
-        .groupBy(*key, "j", "xs").agg(F.sum("c2").alias("s2"), F.sum(_f(F.col("c2"))).alias("fc"))
-        .join(n_xs, [*key, "xs"])
-        .groupBy(*key, "j")
-        .agg(F.sum(F.col("fc") + _f(F.col("n_xs") - F.col("s2")) - _f(F.col("n_xs")))
-             .alias("g2"))
-    )
-    return g2.join(g3, [*key, "j"]).withColumnRenamed("j", "feature")
+    return cells.groupBy("dataset", "s").applyInPandas(_pair_terms, PAIR_SCHEMA)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -280,6 +308,19 @@ class _Path:
         self.chosen.append(j)
         self.scores.append(float(score[j]))
 
+    def runners_up(self, m: int) -> list[int]:
+        """The ``m`` best unchosen candidates under the current objective.
+
+        Their pairs are computed in the same pass as the last pick's, so the
+        path can often take several steps per pass over the rows.
+        """
+        if m <= 0 or self.done or len(self.chosen) + 1 >= self.k:
+            return []
+        score = np.round(self.objective(), SCORE_DECIMALS)
+        score[self.chosen] = -np.inf
+        order = np.argsort(-score, kind="stable")
+        return [int(j) for j in order[:m]]
+
     def absorb(self, red: np.ndarray, cond: np.ndarray) -> None:
         diff = red - cond
         self.sum_red += red
@@ -345,24 +386,18 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
         active = [p for p in paths if not p.done]
         if not active:
             break
-        need = sorted({(p.dataset, p.chosen[-1]) for p in active} - set(memo))
+        need = set()
+        for p in active:
+            need.add((p.dataset, p.chosen[-1]))
+            need.update((p.dataset, j) for j in p.runners_up(SPECULATIVE_PICKS))
+        need = sorted(need - set(memo))
         if need:
             picks = spark.createDataFrame(need, "dataset string, s int")
             got = {key: ({}, {}) for key in need}
-            held = []
-
-            def hold(df):
-                held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-                return held[-1]
-
-            try:
-                for r in pair_table(rows, picks, keep=hold).collect():
-                    key = (r["dataset"], int(r["s"]))
-                    got[key][0][int(r["feature"])] = float(r["g2"])
-                    got[key][1][int(r["feature"])] = float(r["g3"])
-            finally:
-                for df in held:
-                    df.unpersist()
+            for r in pair_table(rows, picks).collect():
+                key = (r["dataset"], int(r["s"]))
+                got[key][0][int(r["feature"])] = float(r["g2"])
+                got[key][1][int(r["feature"])] = float(r["g3"])
             for key, (g2, g3) in got.items():
                 ds = key[0]
                 d, n, g_y = base[ds]
@@ -371,9 +406,11 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
                 cond = (dense(g3, d, 0.0) - g_xy + g_y) / n
                 memo[key] = (red, cond)
         for p in active:
-            red, cond = memo[(p.dataset, p.chosen[-1])]
-            p.absorb(red, cond)
-            p.pick()
+            # Advance as far as the computed pairs allow.
+            while not p.done and (p.dataset, p.chosen[-1]) in memo:
+                red, cond = memo[(p.dataset, p.chosen[-1])]
+                p.absorb(red, cond)
+                p.pick()
 
     out = []
     for p in paths:
@@ -398,15 +435,11 @@ def information_selection(rows: DataFrame, methods: list[str], k: int) -> DataFr
     once, kept across rounds, and released at the end.
     """
     spark: SparkSession = rows.sparkSession
-    cached = rows.select("dataset", "label", "indices", "vals", "n_features").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        datasets = [r["dataset"] for r in cached.select("dataset").distinct().collect()]
-        plan = [(ds, m, k) for ds in sorted(datasets) for m in methods]
-        result = select_features(cached, plan)
-    finally:
-        cached.unpersist()
-    return spark.createDataFrame(result, SELECTION_SCHEMA)
+    staged = stage_by_dataset(
+        rows.select("dataset", "label", "indices", "vals", "n_features"), "selection-rows")
+    datasets = [r["dataset"] for r in staged.select("dataset").distinct().collect()]
+    plan = [(ds, m, k) for ds in sorted(datasets) for m in methods]
+    return spark.createDataFrame(select_features(staged, plan), SELECTION_SCHEMA)
 
 
 def top_by_relevance(relevance: DataFrame, positions: DataFrame, k: int) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.labels import decode_columns, indexer_for, label_dictionary, label_text
-from kestrel.session import scratch_path
+from kestrel.sources.staging import stage_by_dataset
 
 log = logging.getLogger(__name__)
 
@@ -139,18 +139,6 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FEATURES, array_to_vector(F.col("features")))
 
 
-def stage_by_dataset(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows partitioned by ``dataset`` in the scratch folder and read them back.
-
-    Cuts lineage (so a lost executor re-reads files, not the raw lines) and
-    lets each per-dataset job prune to its own partition.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return spark.read.parquet(path)
-
-
 def dictionaries(rows: DataFrame) -> dict[str, list[tuple[str, float]]]:
     """Per dataset, ``(label text, label)`` in class-index order.
 

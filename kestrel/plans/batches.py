@@ -24,16 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.plans.ingest import training_rows
-from kestrel.session import scratch_root
+from kestrel.session import path_exists, scratch_root
 
 TABLE_COLUMNS = ("line_id", "dataset", "features", "label", "weight", "first_batch")
 
 
 def _last_applied(spark: SparkSession, state: str) -> dt.date | None:
-    try:
-        row = spark.read.parquet(state).agg(F.max("last_batch")).first()
-    except Exception:  # no state yet: nothing applied
+    if not path_exists(spark, state):
         return None
+    row = spark.read.parquet(state).agg(F.max("last_batch")).first()
     return row[0] if row else None
 
 

@@ -197,7 +197,7 @@ def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     bases = retry.select("dataset", F.col("base_file").alias("file_name")).distinct()
     originals = rows.join(bases, ["dataset", "file_name"], "left_semi").select(
         "dataset", F.col("file_name").alias("base_file"), "line"
-    )
+    ).distinct()
     kept_retry = retry.join(originals, ["dataset", "base_file", "line"], "left_anti")
     return rows.where(~is_retry).select("line_id", "dataset", "file_name").unionByName(
         kept_retry.select("line_id", "dataset", "file_name")

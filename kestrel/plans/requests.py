@@ -13,7 +13,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from kestrel.operators.information import CRITERIA, select_features
 from kestrel.operators.lasso import lasso_selection
 from kestrel.plans.ingest import scoring_rows, selection_rows, training_rows
 from kestrel.session import scratch_root
+from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import catalogue, lookup, read_table
 
 log = logging.getLogger(__name__)
@@ -160,7 +160,9 @@ def score_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import Observation
 
-    results, models = train_specs(spark, folder)
+    results, _ = train_specs(spark, folder)
+    # Score with the saved units, as a later scoring run would load them.
+    models = M.load_models({r[0]: r[5] for r in results if r[5]})
     widths = {r["dataset"]: int(r["n_features"]) for r in catalogue(spark, folder).collect()}
     staged = M.stage_by_dataset(scoring_rows(spark, folder).select("line_id", "dataset", "features"),
                                 "score-specs")
@@ -275,24 +277,28 @@ def run_requests(spark: SparkSession, folder: str) -> tuple[list, list]:
     if not slots:
         return [], []
     datasets = sorted({s[3] for s in slots})
-    rows = selection_rows(spark, folder).where(F.col("dataset").isin(*datasets)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        longest: dict[tuple[str, str], int] = {}
-        for _, _, m, ds, k in slots:
-            if m != "lasso":
-                longest[(ds, m)] = max(longest.get((ds, m), 0), k)
-        ranked = select_features(rows, [(ds, m, k) for (ds, m), k in sorted(longest.items())])
-        paths: dict[tuple[str, str], list] = {}
-        for ds, m, rank, j, s in ranked:
-            paths.setdefault((ds, m), []).append((rank, j, s))
-        lasso_runs = sorted({(ds, k) for _, _, m, ds, k in slots if m == "lasso"})
-        lasso: dict[tuple[str, int], list] = {}
-        for ds, k in lasso_runs:
-            found = lasso_selection(rows.where(F.col("dataset") == ds), {ds: k})
-            lasso[(ds, k)] = [(r, j, s) for _, r, j, s in found]
-    finally:
-        rows.unpersist()
+    rows = stage_by_dataset(selection_rows(spark, folder).where(F.col("dataset").isin(*datasets)),
+                            "request-rows")
+    longest: dict[tuple[str, str], int] = {}
+    for _, _, m, ds, k in slots:
+        if m != "lasso":
+            longest[(ds, m)] = max(longest.get((ds, m), 0), k)
+    ranked = select_features(rows, [(ds, m, k) for (ds, m), k in sorted(longest.items())])
+    paths: dict[tuple[str, str], list] = {}
+    for ds, m, rank, j, s in ranked:
+        paths.setdefault((ds, m), []).append((rank, j, s))
+    # Lasso searches depend on k; searches of different datasets run together.
+    pending = sorted({(ds, k) for _, _, m, ds, k in slots if m == "lasso"})
+    lasso: dict[tuple[str, int], list] = {}
+    while pending:
+        wave: dict[str, int] = {}
+        for ds, k in pending:
+            wave.setdefault(ds, k)
+        pending = [(ds, k) for ds, k in pending if wave.get(ds) != k]
+        for ds, k in wave.items():
+            lasso[(ds, k)] = []
+        for ds, r, j, s in lasso_selection(rows.where(F.col("dataset").isin(*wave)), wave):
+            lasso[(ds, wave[ds])].append((r, j, s))
     out = []
     for rid, pos, m, ds, k in slots:
         picked = lasso.get((ds, k), []) if m == "lasso" else paths.get((ds, m), [])[:k]

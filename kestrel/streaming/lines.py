@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.session import path_exists
+
 
 def line_stream(spark: SparkSession, landing: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,13 +53,9 @@ def batch_writer(path: str, fmt: str = "parquet"):
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read back a folder written by :func:`batch_writer`, without ``batch_id``."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet: an empty table of the given shape
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
