@@ -44,11 +44,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.vectorized import pair_terms
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import lookup
@@ -180,46 +180,6 @@ def label_entropy(rows: DataFrame) -> DataFrame:
 PAIR_SCHEMA = "dataset string, s int, feature int, g2 double, g3 double"
 
 
-def _flogf(c: np.ndarray) -> np.ndarray:
-    """``c * log2(c)`` elementwise, 0 where ``c`` is 0."""
-    out = np.zeros_like(c, dtype=float)
-    pos = c > 0
-    out[pos] = c[pos] * np.log2(c[pos])
-    return out
-
-
-def _pair_terms(cells: pd.DataFrame) -> pd.DataFrame:
-    """``g2, g3`` of every candidate from one (dataset, pick) contingency table.
-
-    ``cells`` holds the non-zero cells ``(j, x, xs, y, c)`` of every candidate
-    plus the marker cells (``j = -1``) that count rows per ``(xs, y)``.  The
-    table is bounded by features x values x labels, whatever the row count.
-    """
-    marker = cells[cells.j < 0].groupby(["xs", "y"], as_index=False)["c"].sum()
-    n_xsy = marker.rename(columns={"c": "n_xsy"})
-    n_xs = marker.groupby("xs", as_index=False)["c"].sum().rename(columns={"c": "n_xs"})
-    nz = cells[cells.j >= 0].copy()
-    if nz.empty:
-        return pd.DataFrame({"dataset": [], "s": [], "feature": [], "g2": [], "g3": []})
-    nz["f"] = _flogf(nz["c"].to_numpy())
-    t3 = nz.groupby(["j", "xs", "y"], as_index=False).agg(s3=("c", "sum"), f3=("f", "sum"))
-    t3 = t3.merge(n_xsy, on=["xs", "y"])
-    n = t3["n_xsy"].to_numpy()
-    t3["term"] = t3["f3"] + _flogf(n - t3["s3"].to_numpy()) - _flogf(n)
-    c2 = nz.groupby(["j", "x", "xs"], as_index=False)["c"].sum()
-    c2["f"] = _flogf(c2["c"].to_numpy())
-    t2 = c2.groupby(["j", "xs"], as_index=False).agg(s2=("c", "sum"), f2=("f", "sum"))
-    t2 = t2.merge(n_xs, on="xs")
-    m = t2["n_xs"].to_numpy()
-    t2["term"] = t2["f2"] + _flogf(m - t2["s2"].to_numpy()) - _flogf(m)
-    g = t2.groupby("j")["term"].sum().rename("g2").to_frame().join(
-        t3.groupby("j")["term"].sum().rename("g3"), how="outer").fillna(0.0).reset_index()
-    return pd.DataFrame({
-        "dataset": cells["dataset"].iloc[0], "s": int(cells["s"].iloc[0]),
-        "feature": g["j"].astype("int32"), "g2": g["g2"], "g3": g["g3"],
-    })
-
-
 def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """Entropy terms of every present feature jointly with each picked one.
 
@@ -249,7 +209,7 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
         .groupBy("dataset", "s", "j", "x", "xs", "y")
         .agg(F.count("*").cast("double").alias("c"))
     )
-    return cells.groupBy("dataset", "s").applyInPandas(_pair_terms, PAIR_SCHEMA)
+    return cells.groupBy("dataset", "s").applyInPandas(pair_terms, PAIR_SCHEMA)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.vectorized import json_object_status
 from kestrel.operators import models as M
 from kestrel.operators.information import CRITERIA, select_features
 from kestrel.operators.lasso import lasso_selection
@@ -50,23 +50,7 @@ LEFT JOIN (SELECT dataset, n_features FROM datasets WHERE task = 'selection') d
 # ---------------------------------------------------------------- training specs
 
 
-@F.pandas_udf(T.StringType())
-def _json_object_check(params: pd.Series) -> pd.Series:
-    """``ok`` when a text is null or a flat JSON object of numbers, strings, booleans."""
-
-    def check(text):
-        if text is None:
-            return "ok"
-        try:
-            value = json.loads(text.strip())
-        except ValueError:
-            return "bad_json"
-        if not isinstance(value, dict):
-            return "bad_json"
-        flat = all(isinstance(v, (bool, int, float, str)) for v in value.values())
-        return "ok" if flat else "bad_json"
-
-    return params.map(check)
+_json_object_check = F.pandas_udf(json_object_status, T.StringType())
 
 
 def spec_status(spark: SparkSession, folder: str) -> DataFrame:
