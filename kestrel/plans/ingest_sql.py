@@ -266,3 +266,47 @@ dict AS (
 SELECT cls.line_id, cls.dataset, cls.label, dict.label_index
 FROM cls JOIN dict USING (dataset, label)
 """
+
+LIBSVM_COMMENT_COUNTS_SQL = f"""
+WITH {_LIBSVM}
+SELECT dataset, count(*) AS n_comment FROM lsvr WHERE comment GROUP BY dataset
+"""
+
+MERGE_DAILY_TRAINING_BATCHES_SQL = f"""
+WITH {_TSV}, {_LABELLED}
+SELECT line_id, dataset, features, label, weight,
+       CAST(timezone('UTC', ingested_at) AS DATE) AS first_batch
+FROM labv
+"""
+
+VALIDATE_MODEL_SPECS_SQL = """
+WITH s AS (
+  SELECT spec_id, dataset, model_name, params,
+         CASE WHEN model_name IN ('logistic_regression', 'decision_tree_classifier', 'naive_bayes',
+                                  'random_forest_classifier') THEN 'classification'
+              WHEN model_name IN ('linear_regression', 'decision_tree_regressor', 'gbt_regressor',
+                                  'random_forest_regressor') THEN 'regression' END AS family,
+         trim(params, ' ' || chr(9) || chr(10) || chr(13)) AS p
+  FROM model_specs
+),
+flat AS (
+  SELECT spec_id,
+    CASE
+      WHEN params IS NULL THEN true
+      WHEN NOT json_valid(p) THEN false
+      WHEN json_type(p) <> 'OBJECT' THEN false
+      ELSE len(list_filter(json_keys(p),
+             lambda k: json_type(json_extract(p, '$."' || k || '"'))
+                       NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR', 'BOOLEAN'))) = 0
+    END AS ok
+  FROM s
+)
+SELECT s.spec_id,
+  CASE WHEN s.family IS NULL THEN 'unknown_model'
+       WHEN d.dataset IS NULL THEN 'unknown_dataset'
+       WHEN NOT flat.ok THEN 'bad_json'
+       ELSE 'ok' END AS status,
+  s.family
+FROM s JOIN flat USING (spec_id)
+LEFT JOIN (SELECT dataset FROM datasets WHERE task IN ('classification', 'regression')) d USING (dataset)
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -22,8 +23,10 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
