@@ -71,16 +71,21 @@ def _log2(c: Column) -> Column:
 
 
 def _entries(indices: Column, vals: Column) -> Column:
-    """Stored non-zero entries as ``struct(j, x)`` plus a ``(-1, 0)`` row marker."""
-    stored = F.filter(
-        F.zip_with(indices, vals, lambda j, x: F.struct(j.cast("int").alias("j"),
-                                                        x.cast("double").alias("x"))),
-        lambda e: e["x"] != 0,
-    )
+    """Stored entries as ``struct(j, x)`` plus a ``(-1, 0)`` row marker.
+
+    Built from code-generated array functions only; stored zeros are dropped
+    after the explode by :func:`_keep_entry`.
+    """
+    stored = F.arrays_zip(indices.cast("array<int>").alias("j"), vals.cast("array<double>").alias("x"))
     marker = F.array(F.struct(F.lit(-1).alias("j"), F.lit(0.0).alias("x")))
     return F.concat(stored, marker)
 
 
+def _keep_entry(e: Column) -> Column:
+    """The row marker and every non-zero stored value."""
+    return (e["j"] < 0) | (e["x"] != 0)
+
+
 def value_at(indices: Column, vals: Column, position: Column) -> Column:
     """Value of a sparse row at a 0-based position (0 when absent)."""
     pos = F.array_position(indices, position).cast("int")
@@ -108,6 +113,7 @@ def relevance_cells(rows: DataFrame) -> DataFrame:
     return (
         rows.select("dataset", F.col("label").cast("double").alias("y"),
                     F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"))
+        .where(_keep_entry(F.col("e")))
         .select("dataset", "y", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
         .groupBy("dataset", "j", "x", "y")
         .agg(F.count("*").cast("double").alias("c"))
@@ -205,6 +211,7 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
             value_at(F.col("indices"), F.col("vals"), F.col("s")).alias("xs"),
             F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"),
         )
+        .where(_keep_entry(F.col("e")))
         .select("dataset", "s", "y", "xs", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
         .groupBy("dataset", "s", "j", "x", "xs", "y")
         .agg(F.count("*").cast("double").alias("c"))

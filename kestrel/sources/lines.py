@@ -16,14 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import (
-    all_numbers,
-    is_blank,
-    is_number,
-    tab_fields,
-    to_doubles,
-    trim_space,
-)
+from kestrel.functions.text import is_blank, tab_fields, trim_space
 from kestrel.sources.tables import lookup
 
 # Reasons, in the order the checks are applied.
@@ -36,9 +29,31 @@ BAD_TOKEN = "bad_token"
 INDEX_OUT_OF_RANGE = "index_out_of_range"
 UNSORTED = "unsorted"
 
-# A LIBSVM feature token ``index:value``: a decimal integer, a colon and a
-# decimal number.
-TOKEN_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Whole-line patterns.  One match per line replaces a match per field, and
+# possessive quantifiers keep the matcher linear.  White space around a field
+# is anything but the tab that separates fields.
+_WS = r"[ \r\n\f\x0B]"
+_NUM = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_FIELD = f"{_WS}*+{_NUM}{_WS}*+"
+# Every field a number, except that the last may be blank (an empty weight).
+LABELLED_LINE = f"^(?:{_FIELD}\t)++(?:{_FIELD}|{_WS}*+)$"
+# Every field a number.
+UNLABELLED_LINE = f"^{_FIELD}(?:\t{_FIELD})*+$"
+# A trimmed LIBSVM line: a number, then ``index:value`` tokens after runs of spaces.
+LIBSVM_LABEL = f"^{_NUM}(?: |$)"
+LIBSVM_LINE = f"^{_NUM}(?: ++[+-]?[0-9]++:{_NUM})*+$"
+
+_INF = float("inf")
+
+
+def _finite(values: Column) -> Column:
+    """No element of a numeric array is infinite (nulls are ignored)."""
+    return F.coalesce((F.array_max(values) < _INF) & (F.array_min(values) > -_INF), F.lit(True))
+
+
+def _line_values(line: Column) -> Column:
+    """Fields of a tab-separated line as doubles; blank or bad fields become null."""
+    return tab_fields(line).try_cast("array<double>")
 
 
 def _with_width(lines: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -58,14 +73,11 @@ def labelled_reason(line: Column, n_features: Column) -> Column:
     each a finite decimal number after trimming, except that the last field
     (the weight) may be empty.
     """
-    fields = F.transform(tab_fields(line), trim_space)
-    head = F.slice(fields, 1, n_features + 1)
-    last = F.element_at(fields, -1)
     return (
         F.when(n_features.isNull(), F.lit(UNKNOWN_DATASET))
         .when(is_blank(line), F.lit(EMPTY))
-        .when(F.size(fields) != n_features + 2, F.lit(WRONG_WIDTH))
-        .when(~(all_numbers(head) & ((last == "") | is_number(last))), F.lit(NOT_A_NUMBER))
+        .when(F.size(tab_fields(line)) != n_features + 2, F.lit(WRONG_WIDTH))
+        .when(~(line.rlike(LABELLED_LINE) & _finite(_line_values(line))), F.lit(NOT_A_NUMBER))
     )
 
 
@@ -75,12 +87,11 @@ def unlabelled_reason(line: Column, n_features: Column) -> Column:
     Valid: exactly ``n_features`` fields, every one a finite decimal number
     after trimming; no field may be empty.
     """
-    fields = F.transform(tab_fields(line), trim_space)
     return (
         F.when(n_features.isNull(), F.lit(UNKNOWN_DATASET))
         .when(is_blank(line), F.lit(EMPTY))
-        .when(F.size(fields) != n_features, F.lit(WRONG_WIDTH))
-        .when(~all_numbers(fields), F.lit(NOT_A_NUMBER))
+        .when(F.size(tab_fields(line)) != n_features, F.lit(WRONG_WIDTH))
+        .when(~(line.rlike(UNLABELLED_LINE) & _finite(_line_values(line))), F.lit(NOT_A_NUMBER))
     )
 
 
@@ -92,33 +103,27 @@ def parse_labelled(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     the typed columns are null on invalid lines.  ``weight`` is null when the
     last field is empty.
     """
-    df = _with_width(lines, datasets)
-    n = F.col("n_features")
-    fields = F.transform(tab_fields(F.col("line")), trim_space)
-    reason = labelled_reason(F.col("line"), n)
-    valid = reason.isNull()
-    last = F.element_at(fields, -1)
+    df = _with_width(lines, datasets).select(
+        *lines.columns, "n_features",
+        labelled_reason(F.col("line"), F.col("n_features")).alias("reason"),
+        _line_values(F.col("line")).alias("_values"),
+    )
+    n, valid, values = F.col("n_features"), F.col("reason").isNull(), F.col("_values")
     return df.select(
-        *lines.columns,
-        n.alias("n_features"),
-        reason.alias("reason"),
-        F.when(valid, to_doubles(F.slice(fields, 1, n))).alias("features"),
-        F.when(valid, F.element_at(fields, n + 1).cast("double")).alias("label"),
-        F.when(valid & (last != ""), last.cast("double")).alias("weight"),
+        *lines.columns, "n_features", "reason",
+        F.when(valid, F.slice(values, 1, n)).alias("features"),
+        F.when(valid, F.element_at(values, n + 1)).alias("label"),
+        F.when(valid, F.element_at(values, -1)).alias("weight"),
     )
 
 
 def parse_unlabelled(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Validate and type unlabelled TSV lines; adds ``n_features, reason, features``."""
     df = _with_width(lines, datasets)
-    n = F.col("n_features")
-    fields = F.transform(tab_fields(F.col("line")), trim_space)
-    reason = unlabelled_reason(F.col("line"), n)
+    reason = unlabelled_reason(F.col("line"), F.col("n_features"))
     return df.select(
-        *lines.columns,
-        n.alias("n_features"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), to_doubles(fields)).alias("features"),
+        *lines.columns, "n_features", reason.alias("reason"),
+        F.when(reason.isNull(), _line_values(F.col("line"))).alias("features"),
     )
 
 
@@ -128,6 +133,14 @@ def libsvm_is_comment(line: Column) -> Column:
     return (t == "") | t.startswith("#")
 
 
+def _libsvm_indices(trimmed: Column) -> Column:
+    return F.regexp_extract_all(trimmed, F.lit(" ([+-]?[0-9]+):"), 1).try_cast("array<double>")
+
+
+def _libsvm_values(trimmed: Column) -> Column:
+    return F.regexp_extract_all(trimmed, F.lit(":([^ ]*)"), 1).try_cast("array<double>")
+
+
 def libsvm_reason(line: Column, n_features: Column) -> Column:
     """First failing check of a non-comment LIBSVM line, or null when valid.
 
@@ -135,16 +148,15 @@ def libsvm_reason(line: Column, n_features: Column) -> Column:
     tokens; the label and each value are finite decimal numbers, each index
     is a decimal integer in ``1..n_features`` and indices strictly ascend.
     """
-    tokens = F.split(trim_space(line), " +")
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    index = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("double"))
-    value_ok = F.forall(pairs, lambda p: is_number(F.substring_index(p, ":", -1)))
-    in_range = F.forall(index, lambda i: (i >= 1) & (i <= n_features))
+    t = trim_space(line)
+    label = F.regexp_extract(t, r"^(\S*)", 1).try_cast("double")
+    index = _libsvm_indices(t)
+    in_range = F.coalesce((F.array_min(index) >= 1) & (F.array_max(index) <= n_features), F.lit(True))
     ascending = F.array_sort(F.array_distinct(index)) == index
     return (
         F.when(n_features.isNull(), F.lit(UNKNOWN_DATASET))
-        .when(~is_number(F.element_at(tokens, 1)), F.lit(BAD_LABEL))
-        .when(~(F.forall(pairs, lambda p: p.rlike(TOKEN_PATTERN)) & value_ok), F.lit(BAD_TOKEN))
+        .when(~(t.rlike(LIBSVM_LABEL) & (F.abs(label) < _INF)), F.lit(BAD_LABEL))
+        .when(~(t.rlike(LIBSVM_LINE) & _finite(_libsvm_values(t))), F.lit(BAD_TOKEN))
         .when(~in_range, F.lit(INDEX_OUT_OF_RANGE))
         .when(~ascending, F.lit(UNSORTED))
     )
@@ -161,24 +173,19 @@ def parse_libsvm(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     df = _with_width(lines, datasets)
     n = F.col("n_features")
     comment = libsvm_is_comment(F.col("line"))
-    reason = F.when(~comment, libsvm_reason(F.col("line"), n))
-    valid = ~comment & reason.isNull()
-    tokens = F.split(trim_space(F.col("line")), " +")
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    return df.select(
-        *lines.columns,
-        n.alias("n_features"),
+    staged = df.select(
+        *lines.columns, "n_features",
         comment.alias("comment"),
-        reason.alias("reason"),
-        F.when(valid, F.element_at(tokens, 1).cast("double")).alias("label"),
-        F.when(
-            valid,
-            F.transform(pairs, lambda p: (F.substring_index(p, ":", 1).cast("int") - 1)),
-        ).alias("indices"),
-        F.when(
-            valid,
-            F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double")),
-        ).alias("vals"),
+        F.when(~comment, libsvm_reason(F.col("line"), n)).alias("reason"),
+        trim_space(F.col("line")).alias("_t"),
+    )
+    valid = ~F.col("comment") & F.col("reason").isNull()
+    t = F.col("_t")
+    return staged.select(
+        *lines.columns, "n_features", "comment", "reason",
+        F.when(valid, F.regexp_extract(t, r"^(\S*)", 1).cast("double")).alias("label"),
+        F.when(valid, F.transform(_libsvm_indices(t), lambda i: i.cast("int") - 1)).alias("indices"),
+        F.when(valid, _libsvm_values(t)).alias("vals"),
     )
 
 
