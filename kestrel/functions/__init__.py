@@ -1,21 +1,5 @@
-"""Column expressions shared by the sources and operators."""
+"""Column expressions and task-side helpers shared by sources and operators."""
 
-from kestrel.functions.text import (
-    NUMBER_PATTERN,
-    all_numbers,
-    is_blank,
-    is_number,
-    tab_fields,
-    to_doubles,
-    trim_space,
-)
+from kestrel.functions.text import NUMBER_PATTERN, is_blank, is_number, tab_fields, trim_space
 
-__all__ = [
-    "NUMBER_PATTERN",
-    "all_numbers",
-    "is_blank",
-    "is_number",
-    "tab_fields",
-    "to_doubles",
-    "trim_space",
-]
+__all__ = ["NUMBER_PATTERN", "is_blank", "is_number", "tab_fields", "trim_space"]

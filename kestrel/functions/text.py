@@ -1,4 +1,4 @@
-"""Text-field expressions: the decimal number grammar and tab splitting.
+"""Text-field expressions shared by the line validators.
 
 All of these are built-in Spark expressions, so they stay inside whole-stage
 code generation and never call back into Python.
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # forms such as "1,25" do not match.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# An index of a LIBSVM token: a decimal integer, sign allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -36,24 +33,6 @@ def tab_fields(line: Column) -> Column:
 
 
 def is_number(field: Column) -> Column:
-    """A trimmed field is a finite decimal number.
-
-    The grammar excludes NaN and infinities by construction; a huge exponent
-    that overflows a double is caught by the finiteness test.
-    """
+    """A single trimmed field is a finite decimal number."""
     as_double = field.try_cast("double")
-    return (
-        field.rlike(NUMBER_PATTERN)
-        & as_double.isNotNull()
-        & (F.abs(as_double) < F.lit(float("inf")))
-    )
-
-
-def all_numbers(fields: Column) -> Column:
-    """Every element of an array of trimmed strings is a finite number."""
-    return F.forall(fields, is_number)
-
-
-def to_doubles(fields: Column) -> Column:
-    """Cast an array of validated numeric strings to ``array<double>``."""
-    return F.transform(fields, lambda x: x.cast("double"))
+    return field.rlike(NUMBER_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))

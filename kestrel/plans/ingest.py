@@ -211,7 +211,7 @@ def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(
             lines(spark, folder, table)
             .select(F.lit(table).alias("source"), "line_id", "dataset", "file_name", "ingested_at")
-            .dropDuplicates(["line_id"])
+            .distinct()
         )
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     starts = u.groupBy("source", "file_name").agg(F.min("ingested_at").alias("start"))

@@ -62,8 +62,14 @@ def _with_width(lines: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (rows sharing an id are copies)."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Rows sharing an id are full copies, so a whole-row ``distinct`` keeps
+    exactly one of each.  It runs as a hash aggregate with map-side
+    combining, where de-duplicating on the id alone would need a sort-based
+    aggregate to carry the string columns along.
+    """
+    return lines.distinct()
 
 
 def labelled_reason(line: Column, n_features: Column) -> Column:
