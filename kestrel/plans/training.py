@@ -347,7 +347,8 @@ def write_predictions(predictions: DataFrame, root: str, datasets: list[str]) ->
 
     obs = Observation()
     counts = [F.count_if(F.col("dataset") == ds).alias(f"n{i}") for i, ds in enumerate(datasets)]
-    observed = predictions.observe(obs, F.count(F.lit(1)).alias("total"), *counts)
+    observed = predictions.hint("rebalance", "dataset").observe(
+        obs, F.count(F.lit(1)).alias("total"), *counts)
     observed.write.mode("overwrite").partitionBy("dataset").json(root)
     got = obs.get
     spark = predictions.sparkSession

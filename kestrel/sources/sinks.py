@@ -15,6 +15,8 @@ def write_observed(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> int:
     """Write ``df`` to ``path`` (replacing it) and return the rows written."""
     obs = Observation()
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")
     if partition_by:

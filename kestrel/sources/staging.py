@@ -12,9 +12,17 @@ def stage_by_dataset(rows: DataFrame, name: str) -> DataFrame:
 
     Cuts lineage (a lost executor re-reads files rather than replaying the
     parse and de-duplication that produced the rows) and lets each
-    per-dataset job prune to its own partition.
+    per-dataset job prune to its own partition.  Rows are rebalanced by
+    dataset first, so each dataset is written by a few tasks instead of a
+    file per task and dataset; adaptive execution splits a hot dataset over
+    several tasks.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.mode("overwrite").partitionBy("dataset").parquet(path)
+    rebalanced(rows).write.mode("overwrite").partitionBy("dataset").parquet(path)
     return spark.read.parquet(path)
+
+
+def rebalanced(rows: DataFrame, column: str = "dataset") -> DataFrame:
+    """Cluster rows by ``column`` for a partitioned write, splitting skewed values."""
+    return rows.hint("rebalance", column)
