@@ -248,17 +248,19 @@ def predict_per_dataset(models: dict[str, PipelineModel], rows: DataFrame,
 
 def save_models(models: dict[str, PipelineModel], root: str) -> dict[str, str]:
     """Save each dataset's pipeline under ``root/<dataset>``, overwriting."""
-    paths = {}
-    for ds, model in models.items():
-        path = f"{root.rstrip('/')}/{ds}"
-        model.write().overwrite().save(path)
-        paths[ds] = path
+    paths = {ds: f"{root.rstrip('/')}/{ds}" for ds in models}
+    if models:
+        with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(models))) as pool:
+            list(pool.map(lambda ds: models[ds].write().overwrite().save(paths[ds]), models))
     return paths
 
 
 def load_models(paths: dict[str, str]) -> dict[str, PipelineModel]:
     """Load pipelines by path; the model type is read from the saved metadata."""
-    return {ds: PipelineModel.load(p) for ds, p in paths.items()}
+    if not paths:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(paths))) as pool:
+        return dict(pool.map(lambda kv: (kv[0], PipelineModel.load(kv[1])), paths.items()))
 
 
 def label_stats(rows: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def logistic_coefficients(models: dict) -> list[tuple]:
     for ds, m in sorted(models.items()):
         labels = M.labels_of(m)
         lr = M.predictor(m)
-        if lr.numClasses == 2 and not hasattr_multinomial(lr):
+        if lr.coefficientMatrix.numRows == 1:
             out.append((ds, labels[1], -1, float(lr.intercept)))
             out.extend((ds, labels[1], j, float(c)) for j, c in enumerate(lr.coefficients.toArray()))
         else:
@@ -92,10 +92,6 @@ def logistic_coefficients(models: dict) -> list[tuple]:
     return out
 
 
-def hasattr_multinomial(lr) -> bool:
-    return lr.coefficientMatrix.numRows > 1
-
-
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """L2-penalised logistic regression on class indices per classification dataset."""
     models, _ = train_models(spark, folder, "logistic_regression")

@@ -133,3 +133,59 @@ def test_vector_round_trip(spark):
     rows = _table(spark, [[1.5, -2.0]], [0])
     v = M.with_vector(rows).select(vector_to_array(M.FEATURES).alias("a")).first()["a"]
     assert list(v) == [1.5, -2.0]
+
+
+def _logistic_gradient(x, t, b, beta, lam, l1=False):
+    """Gradient of mean logistic loss plus the standardised penalty at (b, beta)."""
+    m = b + x @ beta
+    p = 1 / (1 + np.exp(-m))
+    sd = x.std(axis=0, ddof=1)
+    g_beta = x.T @ (p - t) / len(t)
+    g_b = np.mean(p - t)
+    if not l1:
+        g_beta = g_beta + lam * sd ** 2 * beta
+    return g_b, g_beta, sd
+
+
+def test_logistic_regression_is_optimal(spark):
+    rng = np.random.default_rng(11)
+    n, d = 300, 4
+    x = rng.normal(size=(n, d)) * [1, 3, 0.5, 2]
+    t = (x @ [1.0, -0.3, 2.0, 0.1] + rng.normal(size=n) > 0).astype(float)
+    rows = _table(spark, x.tolist(), t.tolist())
+    model = M.fit_one("logistic_regression", rows, {"tol": 1e-10, "maxIter": 500}, ["0.0", "1.0"])
+    labels = M.labels_of(model)
+    lr = M.predictor(model)
+    # Class index 1 is the less frequent label; flip the target to match.
+    target = (t == labels[1]).astype(float)
+    g_b, g_beta, _ = _logistic_gradient(x, target, lr.intercept, lr.coefficients.toArray(), 0.1)
+    assert abs(g_b) < 1e-5 and np.abs(g_beta).max() < 1e-5
+
+
+def test_lasso_fit_meets_subgradient_conditions(spark):
+    from kestrel.operators.lasso import L1Path, dense_rows, indexed
+
+    rng = np.random.default_rng(12)
+    n, d = 300, 6
+    x = rng.integers(0, 4, (n, d)).astype(float)
+    t = (x[:, 1] - x[:, 4] + rng.normal(size=n) > 0).astype(float)
+    rows = []
+    for yi, xi in zip(t, x):
+        idx = [j for j in range(d) if xi[j] != 0]
+        rows.append(("l", float(yi), idx, [float(xi[j]) for j in idx], d))
+    df = spark.createDataFrame(rows, "dataset string, label double, indices array<int>, "
+                                     "vals array<double>, n_features int")
+    data = indexed(dense_rows(df))
+    labels = [r["label"] for r in data.select("label", "label_index").distinct().orderBy("label_index").collect()]
+    target = (t == labels[1]).astype(float)
+    lam = 0.05
+    beta = L1Path(data).coefficients(lam)
+    from pyspark.ml.classification import LogisticRegression
+    fit = LogisticRegression(featuresCol="features_vec", labelCol="label_index", elasticNetParam=1.0,
+                             regParam=lam, family="binomial").fit(data)
+    g_b, g_beta, sd = _logistic_gradient(x, target, fit.intercept, beta, lam, l1=True)
+    assert abs(g_b) < 1e-4
+    active = beta != 0
+    # Active coordinates: gradient balances the penalty; others: within it.
+    assert np.allclose(g_beta[active], -lam * sd[active] * np.sign(beta[active]), atol=1e-4)
+    assert (np.abs(g_beta[~active]) <= lam * sd[~active] + 1e-4).all()
