@@ -61,7 +61,7 @@ SCORE_DECIMALS = 9
 
 # Extra candidates whose pairs are computed alongside each pick (see
 # ``_Path.runners_up``); a pass over the rows then often serves several rounds.
-SPECULATIVE_PICKS = 4
+SPECULATIVE_PICKS = 8
 
 _LOG2 = float(np.log(2.0))
 
