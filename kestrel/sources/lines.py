@@ -147,51 +147,66 @@ def _libsvm_values(trimmed: Column) -> Column:
     return F.regexp_extract_all(trimmed, F.lit(":([^ ]*)"), 1).try_cast("array<double>")
 
 
-def libsvm_reason(line: Column, n_features: Column) -> Column:
-    """First failing check of a non-comment LIBSVM line, or null when valid.
-
-    The trimmed line splits on runs of spaces into a label and ``i:v``
-    tokens; the label and each value are finite decimal numbers, each index
-    is a decimal integer in ``1..n_features`` and indices strictly ascend.
-    """
-    t = trim_space(line)
-    label = F.regexp_extract(t, r"^(\S*)", 1).try_cast("double")
-    index = _libsvm_indices(t)
+def _libsvm_checks(t: Column, label: Column, index: Column, values: Column,
+                   n_features: Column) -> Column:
     in_range = F.coalesce((F.array_min(index) >= 1) & (F.array_max(index) <= n_features), F.lit(True))
     ascending = F.array_sort(F.array_distinct(index)) == index
     return (
         F.when(n_features.isNull(), F.lit(UNKNOWN_DATASET))
         .when(~(t.rlike(LIBSVM_LABEL) & (F.abs(label) < _INF)), F.lit(BAD_LABEL))
-        .when(~(t.rlike(LIBSVM_LINE) & _finite(_libsvm_values(t))), F.lit(BAD_TOKEN))
+        .when(~(t.rlike(LIBSVM_LINE) & _finite(values)), F.lit(BAD_TOKEN))
         .when(~in_range, F.lit(INDEX_OUT_OF_RANGE))
         .when(~ascending, F.lit(UNSORTED))
     )
 
 
+def _libsvm_label(trimmed: Column) -> Column:
+    return F.regexp_extract(trimmed, r"^(\S*)", 1).try_cast("double")
+
+
+def libsvm_reason(line: Column, n_features: Column) -> Column:
+    """First failing check of a non-comment LIBSVM line, or null when valid.
+
+    The trimmed line splits on runs of spaces into a label and ``i:v``
+    tokens; the label and each value are finite decimal numbers, each index
+    is a decimal integer in ``1..n_features`` and indices strictly ascend.
+    """
+    t = trim_space(line)
+    return _libsvm_checks(t, _libsvm_label(t), _libsvm_indices(t), _libsvm_values(t), n_features)
+
+
 def parse_libsvm(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Validate and type LIBSVM lines.
 
     ``datasets`` lists the selection datasets (``dataset, n_features``).
     Adds ``n_features``, ``comment`` (bool), ``reason`` (null for valid rows
     and comments), and for valid rows ``label``, ``indices`` (0-based, in line
-    order) and ``vals``.
+    order) and ``vals``.  The trimmed line and its extracted arrays are
+    computed once, in their own projection, and shared by the checks and the
+    typed columns.
     """
-    df = _with_width(lines, datasets)
-    n = F.col("n_features")
-    comment = libsvm_is_comment(F.col("line"))
-    staged = df.select(
-        *lines.columns, "n_features",
-        comment.alias("comment"),
-        F.when(~comment, libsvm_reason(F.col("line"), n)).alias("reason"),
-        trim_space(F.col("line")).alias("_t"),
+    trimmed = _with_width(lines, datasets).select(
+        *lines.columns, "n_features", trim_space(F.col("line")).alias("_t"))
+    t = F.col("_t")
+    comment = (t == "") | t.startswith("#")
+    parts = trimmed.select(
+        *lines.columns, "n_features", "_t", comment.alias("comment"),
+        F.when(~comment, _libsvm_label(t)).alias("_label"),
+        F.when(~comment, _libsvm_indices(t)).alias("_index"),
+        F.when(~comment, _libsvm_values(t)).alias("_values"),
+    )
+    checked = parts.select(
+        *lines.columns, "n_features", "comment", "_label", "_index", "_values",
+        F.when(~F.col("comment"), _libsvm_checks(
+            F.col("_t"), F.col("_label"), F.col("_index"), F.col("_values"), F.col("n_features"),
+        )).alias("reason"),
     )
     valid = ~F.col("comment") & F.col("reason").isNull()
-    t = F.col("_t")
-    return staged.select(
+    return checked.select(
         *lines.columns, "n_features", "comment", "reason",
-        F.when(valid, F.regexp_extract(t, r"^(\S*)", 1).cast("double")).alias("label"),
-        F.when(valid, F.transform(_libsvm_indices(t), lambda i: i.cast("int") - 1)).alias("indices"),
-        F.when(valid, _libsvm_values(t)).alias("vals"),
+        F.when(valid, F.col("_label")).alias("label"),
+        F.when(valid, F.transform("_index", lambda i: i.cast("int") - 1)).alias("indices"),
+        F.when(valid, F.col("_values")).alias("vals"),
     )
 
 
