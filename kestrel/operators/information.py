@@ -401,6 +401,9 @@ def information_selection(rows: DataFrame, methods: list[str], k: int) -> DataFr
     Returns ``dataset, method, rank, feature, score``.  The input is read
     once, kept across rounds, and released at the end.
     """
+    unknown = [m for m in methods if m not in CRITERIA]
+    if unknown or not methods:
+        raise ValueError(f"unknown or missing criteria {unknown}; known: {list(CRITERIA)}")
     spark: SparkSession = rows.sparkSession
     staged = stage_by_dataset(
         rows.select("dataset", "label", "indices", "vals", "n_features"), "selection-rows")

@@ -55,6 +55,24 @@ def read_libsvm(spark: SparkSession, path: str, n_features: int | None = None) -
     return reader.load(path)
 
 
+def read_libsvm_rows(spark: SparkSession, path: str, n_features: int | None = None,
+                     dataset: str = "file") -> DataFrame:
+    """Valid rows of LIBSVM files in the sparse shape the selection operators take.
+
+    Returns ``dataset, label, indices, vals, n_features``.  Without
+    ``n_features`` the width is the largest index seen, as LIBSVM readers
+    infer it (one extra pass).
+    """
+    text = _text_lines(spark, path, dataset)
+    if n_features is None:
+        probe = L.parse_libsvm(text, _one_dataset(spark, dataset, 2 ** 31 - 1))
+        n_features = probe.where(F.col("reason").isNull() & ~F.col("comment")).select(
+            F.max(F.array_max("indices")) + 1).first()[0] or 0
+    parsed = L.parse_libsvm(text, _one_dataset(spark, dataset, n_features))
+    return parsed.where(~F.col("comment") & F.col("reason").isNull()).select(
+        "dataset", "label", "indices", "vals", "n_features")
+
+
 def write_labelled_tsv(rows: DataFrame, path: str) -> None:
     """Write ``features, label, weight`` rows as labelled TSV text (empty weight when null)."""
     line = F.concat_ws(

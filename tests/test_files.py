@@ -1,6 +1,7 @@
 """Plain landing files: write rows in the format, read them back, compare."""
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -42,3 +43,31 @@ def test_libsvm_round_trip_with_spark_reader(spark, sf0001, tmp_path):
     for r in back.collect():
         got.setdefault(r["label"], []).append(tuple(r["x"]))
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in dense.items()}
+
+
+def test_select_from_file_and_report(spark, tmp_path):
+    from kestrel.operators.selection import report_lines, select_features
+
+    # Made-up LIBSVM lines: label, then 1-based index:value pairs; a comment and a bad line.
+    path = tmp_path / "small.libsvm"
+    path.write_text("# exported\n0 1:2 2:1\n0 1:1 3:2\n1 2:1 3:1\n1 3:2\n1 2:2 3:1\nx 1:1\n")
+    rows = files.read_libsvm_rows(spark, str(path))
+    assert rows.count() == 5 and rows.first()["n_features"] == 3
+    methods = ["mim", "jmi", "mim"]
+    picked = select_features(rows, methods, 2).orderBy("method_pos", "rank").collect()
+    assert [(r["method_pos"], r["rank"]) for r in picked] == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2)]
+    assert picked[0]["feature"] == picked[4]["feature"]
+    lines = {r["method_pos"]: r["line"] for r in
+             report_lines(select_features(rows, methods, 2), methods, ["file"]).collect()}
+    assert lines[1].split("\t")[0] == "mim" and len(lines[1].split("\t")) == 3
+
+
+def test_unknown_method_fails_before_work(spark):
+    from kestrel.operators.selection import select_features
+
+    df = spark.createDataFrame([], "dataset string, label double, indices array<int>, "
+                                   "vals array<double>, n_features int")
+    with pytest.raises(ValueError):
+        select_features(df, ["mim", "MIM"], 3)
+    with pytest.raises(ValueError):
+        select_features(df, [], 3)
