@@ -302,3 +302,71 @@ def validation_counts(parsed: DataFrame) -> DataFrame:
 
 def catalogue_table(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue(spark, folder)
+
+
+def _write_split(parsed: DataFrame, good: DataFrame, root: str, datasets: list[str],
+                 partition: bool) -> dict[str, dict[str, int]]:
+    """Write valid rows and quarantined lines; per-dataset counts observed on the writes."""
+    from pyspark.sql import Observation
+
+    counts: dict[str, dict[str, int]] = {}
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        "line_id", "dataset", "file_name", "line", "reason")
+    for label, df, path, by in [("n_valid", good, f"{root}/table", partition),
+                                ("n_invalid", bad, f"{root}/quarantine", False)]:
+        obs = Observation()
+        exprs = [F.count_if(F.col("dataset") == ds).alias(f"d{i}") for i, ds in enumerate(datasets)]
+        observed = (df.hint("rebalance", "dataset") if by else df).observe(
+            obs, F.count(F.lit(1)).alias("all"), *exprs)
+        writer = observed.write.mode("overwrite")
+        (writer.partitionBy("dataset") if by else writer).parquet(path)
+        got = obs.get
+        for i, ds in enumerate(datasets):
+            counts.setdefault(ds, {})[label] = int(got[f"d{i}"])
+    return counts
+
+
+def _ingest_to(spark: SparkSession, folder: str, root: str, table: str, parse, cat) -> DataFrame:
+    from pyspark import StorageLevel
+
+    raw = L.distinct_lines(lines(spark, folder, table))
+    datasets = sorted(r["dataset"] for r in raw.select("dataset").distinct().collect())
+    parsed = parse(raw, cat).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if table == "libsvm_lines":
+            good = parsed.where(~F.col("comment") & F.col("reason").isNull()).select(
+                "line_id", "dataset", "label", "indices", "vals", "n_features")
+        elif table == "train_lines":
+            good = parsed.where(F.col("reason").isNull()).select(
+                "line_id", "dataset", "file_name", "features", "label", "weight", "ingested_at")
+        else:
+            good = parsed.where(F.col("reason").isNull()).select(
+                "line_id", "dataset", "file_name", "features", "ingested_at")
+        counts = _write_split(parsed, good, root, datasets, partition=True)
+        rows = [(ds, c.get("n_valid", 0), c.get("n_invalid", 0)) for ds, c in sorted(counts.items())]
+        report = spark.createDataFrame(rows, "dataset string, n_valid bigint, n_invalid bigint")
+        if table == "libsvm_lines":
+            comments = parsed.where(F.col("comment")).groupBy("dataset").agg(
+                F.count("*").cast("bigint").alias("n_comment"))
+            report = report.join(comments, "dataset", "left").fillna(0, ["n_comment"])
+        return report
+    finally:
+        parsed.unpersist()
+
+
+def ingest_labelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Parse labelled lines once; write the typed table partitioned by dataset and the
+    quarantine under ``root``; return valid and invalid counts per dataset."""
+    return _ingest_to(spark, folder, root, "train_lines", L.parse_labelled, tsv_catalogue(spark, folder))
+
+
+def ingest_unlabelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Parse scoring lines once; write typed rows and the quarantine; return counts."""
+    return _ingest_to(spark, folder, root, "score_lines", L.parse_unlabelled, tsv_catalogue(spark, folder))
+
+
+def ingest_libsvm_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Parse LIBSVM lines once; write sparse rows and the quarantine; return valid,
+    invalid and comment counts per dataset."""
+    return _ingest_to(spark, folder, root, "libsvm_lines", L.parse_libsvm,
+                      selection_catalogue(spark, folder))

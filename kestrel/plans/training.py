@@ -30,16 +30,33 @@ def _widths(spark: SparkSession, folder: str) -> dict[str, int]:
     return {r["dataset"]: int(r["n_features"]) for r in catalogue(spark, folder).collect()}
 
 
+def model_root(spark: SparkSession, name: str, params: dict | None = None) -> str:
+    """Where the models of one family (and override set) are saved, one folder per dataset."""
+    suffix = "".join(f"-{k}={v}" for k, v in sorted((params or {}).items()))
+    return f"{scratch_root(spark)}/models/{name}{suffix}"
+
+
 def train_models(spark: SparkSession, folder: str, name: str, params: dict | None = None,
-                 exclude_negative: bool = False) -> tuple[dict, DataFrame]:
-    """Fit ``name`` on every dataset of its task; returns ``(models, staged rows)``."""
+                 exclude_negative: bool = False, only: list[str] | None = None,
+                 save: bool = True) -> tuple[dict, DataFrame]:
+    """Fit ``name`` on every dataset of its task; returns ``(models, staged rows)``.
+
+    Each fitted pipeline (with its label dictionary, width and seed) is saved
+    under :func:`model_root`, replacing an earlier model of the same dataset;
+    a dictionary is only ever written together with a model that fitted.
+    """
     kind = M.model_kind(name)
-    rows = M.stage_by_dataset(_task_rows(spark, folder, kind.family), f"rows-{name}")
+    rows = _task_rows(spark, folder, kind.family)
+    if only is not None:
+        rows = rows.where(F.col("dataset").isin(*only))
+    rows = M.stage_by_dataset(rows, f"rows-{name}")
     datasets = sorted(r["dataset"] for r in rows.select("dataset").distinct().collect())
     if exclude_negative:
         refused = M.negative_datasets(rows)
         datasets = [d for d in datasets if d not in refused]
     models = M.fit_per_dataset(name, rows, datasets, params, staged=False)
+    if save:
+        M.save_models(models, model_root(spark, name, params))
     return models, rows
 
 
@@ -373,3 +390,32 @@ def label_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = _task_rows(spark, folder, M.CLASSIFICATION)
     return label_dictionary(rows, ["dataset"])
 
+
+
+def retrain_changed(spark: SparkSession, folder: str, name: str, state: str,
+                    first_run=None) -> DataFrame:
+    """Retrain ``name`` only for datasets with valid lines since the last run.
+
+    The last run time is read from the small table at ``state`` (or
+    ``first_run`` when there is none); after the models are saved, the run's
+    start time becomes the new mark.  Returns the decision per dataset.
+    """
+    import datetime as dt
+
+    from kestrel.plans.ingest import changed_datasets
+    from kestrel.session import path_exists
+
+    started = dt.datetime.now(dt.timezone.utc)
+    last = first_run
+    if path_exists(spark, state):
+        last = spark.read.parquet(state).agg(F.max("last_run")).first()[0]
+    if last is None:
+        last = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    decision = changed_datasets(spark, folder, last)
+    kind = M.model_kind(name)
+    task = {r["dataset"] for r in catalogue(spark, folder).where(F.col("task") == kind.family).collect()}
+    todo = sorted(r["dataset"] for r in decision.where(F.col("retrain")).collect() if r["dataset"] in task)
+    if todo:
+        train_models(spark, folder, name, only=todo, exclude_negative=(name == "naive_bayes"))
+    spark.createDataFrame([(started,)], "last_run timestamp").write.mode("overwrite").parquet(state)
+    return decision
