@@ -59,6 +59,11 @@ CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 # position.
 SCORE_DECIMALS = 9
 
+# Most distinct values a feature may take in the greedy criteria.  Values are
+# categories; this bound keeps every per-pick contingency table small (features
+# x values x values x labels) whatever the number of rows.
+MAX_VALUES = 256
+
 # Extra candidates whose pairs are computed alongside each pick (see
 # ``_Path.runners_up``); a pass over the rows then often serves several rounds.
 SPECULATIVE_PICKS = 8
@@ -313,8 +318,13 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
     rel: dict[str, dict[int, float]] = {}
     gx: dict[str, dict[int, float]] = {}
     gxy: dict[str, dict[int, float]] = {}
-    for r in relevance_table(rows).select("dataset", "feature", "mi", "g_x", "g_xy").collect():
+    for r in relevance_table(rows).select(
+            "dataset", "feature", "mi", "g_x", "g_xy", "n_values").collect():
         ds, j = r["dataset"], int(r["feature"])
+        if r["n_values"] > MAX_VALUES:
+            raise ValueError(
+                f"feature {j} of {ds!r} has {r['n_values']} distinct values; information "
+                f"criteria take categories (at most {MAX_VALUES}): bin it first")
         rel.setdefault(ds, {})[j] = float(r["mi"])
         gx.setdefault(ds, {})[j] = float(r["g_x"])
         gxy.setdefault(ds, {})[j] = float(r["g_xy"])

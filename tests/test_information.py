@@ -164,3 +164,12 @@ def test_k_is_clamped_to_width(spark, k):
     res = information_selection(df, ["mrmr"], k).toPandas()
     assert len(res) == min(k, 6)
     assert sorted(res.feature) == sorted(set(res.feature))
+
+
+def test_continuous_features_are_refused(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 2))      # continuous: nearly every value distinct
+    y = (x[:, 0] > 0).astype(float)
+    df = spark.createDataFrame(_sparse("cont", x, y), SCHEMA)
+    with pytest.raises(ValueError):
+        information_selection(df, ["jmi"], 2)

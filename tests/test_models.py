@@ -179,7 +179,7 @@ def test_lasso_fit_meets_subgradient_conditions(spark):
     labels = [r["label"] for r in data.select("label", "label_index").distinct().orderBy("label_index").collect()]
     target = (t == labels[1]).astype(float)
     lam = 0.05
-    beta = L1Path(data).coefficients(lam)
+    beta = L1Path(data, d).coefficients(lam)
     from pyspark.ml.classification import LogisticRegression
     fit = LogisticRegression(featuresCol="features_vec", labelCol="label_index", elasticNetParam=1.0,
                              regParam=lam, family="binomial").fit(data)
