@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from kestrel.sources import lines as L
 from kestrel.sources.tables import (
     LINE_TABLES,
-    catalogue,
     lines,
     lookup,
     selection_catalogue,
@@ -300,10 +299,6 @@ def validation_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_table(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue(spark, folder)
-
-
 def _write_split(parsed: DataFrame, good: DataFrame, root: str, datasets: list[str],
                  partition: bool) -> dict[str, dict[str, int]]:
     """Write valid rows and quarantined lines; per-dataset counts observed on the writes."""

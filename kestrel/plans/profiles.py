@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +71,27 @@ def _cells(rows: DataFrame) -> DataFrame:
 def feature_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spreads and range of every feature of every TSV dataset.
 
-    One grouped aggregate over (dataset, feature); partial aggregation keeps
-    the shuffle at one small record per task and group.
+    Spark ML's ``Summarizer`` aggregates whole feature vectors per dataset in
+    mergeable partial buffers, so no row per value is ever created and a hot
+    dataset is combined map-side before its one small merge.
     """
-    return _cells(training_rows(spark, folder)).groupBy("dataset", "feature").agg(
-        F.count("x").cast("bigint").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_pop("x").alias("std_pop"),
-        F.stddev_samp("x").alias("std_sample"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    ).select("dataset", F.col("feature").cast("int"), "n", "mean", "std_pop", "std_sample", "min", "max")
+    rows = training_rows(spark, folder).select("dataset", array_to_vector("features").alias("v"))
+    metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    per_dataset = rows.groupBy("dataset").agg(metrics.summary(F.col("v")).alias("m")).select(
+        "dataset", F.col("m.count").alias("n"),
+        F.arrays_zip(
+            vector_to_array("m.mean").alias("mean"), vector_to_array("m.variance").alias("var"),
+            vector_to_array("m.min").alias("lo"), vector_to_array("m.max").alias("hi"),
+        ).alias("z"),
+    )
+    n = F.col("n")
+    return per_dataset.select("dataset", "n", F.posexplode("z").alias("feature", "s")).select(
+        "dataset", F.col("feature").cast("int"), n.cast("bigint").alias("n"),
+        F.col("s.mean").alias("mean"),
+        F.sqrt(F.col("s.var") * (n - 1) / n).alias("std_pop"),
+        F.when(n > 1, F.sqrt(F.col("s.var"))).alias("std_sample"),
+        F.col("s.lo").alias("min"), F.col("s.hi").alias("max"),
+    )
 
 
 def feature_split_candidates(spark: SparkSession, folder: str) -> DataFrame:

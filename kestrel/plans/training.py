@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import models as M
-from kestrel.operators.labels import label_dictionary
 from kestrel.plans.ingest import scoring_rows, training_rows
 from kestrel.session import scratch_root
-from kestrel.sources.sinks import write_observed
 from kestrel.sources.tables import catalogue, lookup
 
 
@@ -192,10 +190,6 @@ def _regression_errors(models, rows, spark, folder) -> DataFrame:
     )
 
 
-def _n_classes(models) -> dict:
-    return {ds: len(M.labels_of(m)) for ds, m in models.items()}
-
-
 def train_decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Gini tree (depth 5, 32 bins) per classification dataset, with fit statistics."""
     models, rows = train_models(spark, folder, "decision_tree_classifier")
@@ -381,16 +375,6 @@ def write_predictions_json(spark: SparkSession, folder: str) -> DataFrame:
     return report.where(F.col("n_written") > 0)
 
 
-def write_prediction_folder(predictions: DataFrame, path: str) -> int:
-    """Write one model's predictions as JSON lines to ``path``; returns the count."""
-    return write_observed(predictions, path, fmt="json")
-
-
-def label_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _task_rows(spark, folder, M.CLASSIFICATION)
-    return label_dictionary(rows, ["dataset"])
-
-
 
 def retrain_changed(spark: SparkSession, folder: str, name: str, state: str,
                     first_run=None) -> DataFrame:
