@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest and line-report jobs.
+"""DuckDB statements that state what the ingest and line-report jobs return.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the Spark job of the same name returns.  The tests run both

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the mutual-information jobs.
+"""DuckDB statements that state what the mutual-information jobs return.
 
 Counts of (feature value, label) over valid LIBSVM rows, with the zero cell of
 every position derived from the label counts, give ``I(X;Y)`` in base 2.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs.
+"""DuckDB statements that state what the streaming jobs end with.
 
 Each stream, run over every file of a table, must end with the same table as
 a batch job; these statements state that table directly.

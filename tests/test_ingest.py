@@ -1,4 +1,4 @@
-"""Ingest jobs against their DuckDB reference statements at sf0.01."""
+"""Ingest jobs against DuckDB statements of their results at sf0.01."""
 
 import os
 
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_result_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 

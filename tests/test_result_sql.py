@@ -1,4 +1,4 @@
-"""Selection, request, merge and streaming jobs against their reference SQL at sf0.01."""
+"""Selection, request, merge and streaming jobs against DuckDB statements of their results."""
 
 import pytest
 
@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_result_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
