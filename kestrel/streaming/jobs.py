@@ -27,6 +27,7 @@ from kestrel.streaming.lines import (
     read_batches,
     run_available,
     start,
+    use_rocksdb_state,
 )
 
 TRAINING_SCHEMA = ("line_id bigint, dataset string, features array<double>, label double, "
@@ -169,6 +170,7 @@ def score_naive_bayes_stream(spark: SparkSession, landing: str, cat: DataFrame,
 def stream_ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every labelled line in ``folder`` into the training table; return it."""
     root = scratch_path(spark, "stream-ingest")
+    use_rocksdb_state(spark)
     run_available(ingest_labelled_stream(spark, folder, catalogue(spark, folder), root))
     return read_batches(spark, f"{root}/table", TRAINING_SCHEMA).select(
         "line_id", "dataset", "features", "label", "weight", "ingested_at")
@@ -177,6 +179,7 @@ def stream_ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream labelled lines and return the running label counts."""
     root = scratch_path(spark, "stream-label-counts")
+    use_rocksdb_state(spark)
     run_available(label_counts_stream(spark, folder, catalogue(spark, folder), root))
     return read_batches(spark, f"{root}/counts", "dataset string, label double, n_rows bigint").select(
         "dataset", "label", F.col("n_rows").cast("bigint"))
@@ -185,6 +188,7 @@ def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all three line tables and return valid / comment / invalid counts."""
     root = scratch_path(spark, "stream-validation")
+    use_rocksdb_state(spark)
     for q in validation_stream(spark, folder, catalogue(spark, folder), root):
         run_available(q)
     return read_batches(spark, f"{root}/counts").select(
@@ -194,6 +198,7 @@ def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_select_mim(spark: SparkSession, folder: str) -> DataFrame:
     """Stream LIBSVM lines, keep counts as state and return the top 10 per dataset."""
     root = scratch_path(spark, "stream-mim")
+    use_rocksdb_state(spark)
     cat = catalogue(spark, folder)
     run_available(select_mim_stream(spark, folder, cat, root))
     return published_top_features(spark, cat, f"{root}/cells", 10)
@@ -204,6 +209,7 @@ def stream_score_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     from kestrel.plans.training import train_models
 
     root = scratch_path(spark, "stream-nb")
+    use_rocksdb_state(spark)
     trained, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
     models = M.load_models(M.save_models(trained, f"{root}/models"))
     run_available(score_naive_bayes_stream(spark, folder, catalogue(spark, folder), models, root))

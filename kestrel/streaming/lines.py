@@ -90,3 +90,17 @@ def keep_latest(path: str):
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(path)
 
     return write
+
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk plus checkpointed snapshots).
+
+    The seen-id state of a de-duplicating stream grows with every line ever
+    delivered; RocksDB keeps it off the executor heap.  A query restarted
+    from an existing checkpoint keeps the provider it was started with.
+    """
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
