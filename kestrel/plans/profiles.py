@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from kestrel.operators.labels import encode_labels as attach_index
 from kestrel.operators.labels import label_dictionary as dictionary_of
 from kestrel.plans.ingest import training_rows
+from kestrel.session import scratch_root
 from kestrel.sources.embeddings import quality_labels
+from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import catalogue, lookup, read_table
 
 # Tree learners consider at most this many bins per continuous feature.
@@ -103,12 +105,15 @@ def feature_split_candidates(spark: SparkSession, folder: str) -> DataFrame:
     are ever sorted in one task.  A HyperLogLog estimate picks the branch;
     features near the boundary are counted exactly.
     """
-    cells = _cells(training_rows(spark, folder))
+    # Rows are parsed once and read twice (sketch, then exact values); the
+    # sketch, one row per feature, is checkpointed before it is size-checked.
+    cells = _cells(stage_by_dataset(training_rows(spark, folder), "split-rows"))
+    scratch_root(spark)
     sketch = cells.groupBy("dataset", "feature").agg(
         F.approx_count_distinct("x", rsd=0.01).alias("approx_distinct"),
         F.percentile_approx(
             "x", [i / MAX_BINS for i in range(1, MAX_BINS)], 10_000).alias("quantiles"),
-    )
+    ).checkpoint(eager=True)
     # Exact distinct values only where the estimate is near or below the limit.
     few = lookup(sketch.where(F.col("approx_distinct") <= 2 * MAX_BINS).select("dataset", "feature"))
     values = cells.join(few, ["dataset", "feature"], "left_semi").select(
