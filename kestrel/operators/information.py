@@ -371,7 +371,9 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
         if need:
             picks = spark.createDataFrame(need, "dataset string, s int")
             got = {key: ({}, {}) for key in need}
-            for r in pair_table(rows, picks).collect():
+            # Only datasets with open paths are read (partition pruning on the staged table).
+            active_rows = rows.where(F.col("dataset").isin(*sorted({ds for ds, _ in need})))
+            for r in pair_table(active_rows, picks).collect():
                 key = (r["dataset"], int(r["s"]))
                 got[key][0][int(r["feature"])] = float(r["g2"])
                 got[key][1][int(r["feature"])] = float(r["g3"])
