@@ -27,16 +27,21 @@ How the work is laid out:
   its stored entries plus one marker entry; zero cells are derived by
   subtracting the non-zero counts from row totals.  Features that never
   appear score 0 and still rank.
+* Entropies come from sums of ``c log2 c`` over marginals, so mutual
+  information needs no per-cell joins.
 * A greedy round needs only the pairs with the feature picked last, for
-  every dataset (and every criterion) at once: the picks are a small
-  broadcast table, each row looks up its value at the picked position, and
-  one grouped count over ``(dataset, s, j, x, x_s, y)`` -- map-side combined,
-  so a hot dataset shrinks before the shuffle -- yields ``red`` and ``cond``
-  for all candidates.  No feature pairs are materialised and no self-join of
-  rows is made.
+  every dataset and criterion at once: the picks are a small broadcast
+  table, each row looks up its value at the picked position, and one grouped
+  count over ``(dataset, s, j, x, x_s, y)`` -- combined map-side, so a hot
+  dataset shrinks before the shuffle -- leaves a contingency table per pick
+  whose size is features x values x values x labels, independent of rows.
+  That table is reduced per pick in one vectorised step.  No feature pairs
+  are materialised and rows are never joined to rows.
+* Each pass also computes the pairs of the best few runner-up candidates, so
+  one pass over the rows usually serves several greedy steps.
 * The running penalties are per-feature statistics (``d`` numbers per
   dataset), kept on the driver between rounds so the plan does not grow; a
-  pair already computed for one criterion is reused by the others.
+  pair computed for one criterion is reused by the others.
 """
 
 from __future__ import annotations
@@ -305,8 +310,8 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
     """Run greedy criteria; ``plan`` lists ``(dataset, method, k)`` paths.
 
     Returns ``(dataset, method, rank, feature, score)`` tuples, ranks from 1.
-    ``k`` is clamped to the dataset's width.  ``rows`` should be persisted by
-    the caller since every round reads it.
+    ``k`` is clamped to the dataset's width.  ``rows`` should be a staged
+    (materialised) table, since every pass reads it again.
     """
     wanted = sorted({ds for ds, _, _ in plan})
     rows = rows.where(F.col("dataset").isin(*wanted))

@@ -29,6 +29,12 @@ from kestrel.session import path_exists, scratch_root
 TABLE_COLUMNS = ("line_id", "dataset", "features", "label", "weight", "first_batch")
 
 
+def utc_day(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
+
+
 def _last_applied(spark: SparkSession, state: str) -> dt.date | None:
     if not path_exists(spark, state):
         return None
@@ -45,7 +51,7 @@ def apply_daily_batches(spark: SparkSession, rows: DataFrame, table: str,
     state = f"{table}/_state"
     data = f"{table}/data"
     done = _last_applied(spark, state)
-    dated = rows.withColumn("batch", F.to_date("ingested_at"))
+    dated = rows.withColumn("batch", utc_day(F.col("ingested_at")))
     pending = dated if done is None else dated.where(F.col("batch") > F.lit(done))
     days = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     if not days:

@@ -52,3 +52,14 @@ def test_rerun_is_a_no_op(spark, tmp_path):
     before = _snapshot(spark, table)
     b = apply_daily_batches(spark, rows, table)
     assert a == b and before == _snapshot(spark, table)
+
+
+def test_batches_are_utc_days_in_any_session_zone(spark, tmp_path):
+    rows = _rows(spark)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        apply_daily_batches(spark, rows, str(tmp_path / "la"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_daily_batches(spark, rows, str(tmp_path / "utc"))
+    assert _snapshot(spark, str(tmp_path / "la")) == _snapshot(spark, str(tmp_path / "utc"))
