@@ -57,6 +57,44 @@ def pair_terms(cells: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def relevance_terms(cells: pd.DataFrame) -> pd.DataFrame:
+    """Per-feature entropy terms of one dataset from its value-by-label counts.
+
+    ``cells`` holds ``(j, x, y, c)`` for the non-zero values of every feature
+    plus marker cells (``j = -1``) counting rows per label, and the dataset's
+    ``n_features``.  Returns one row per present feature with ``mi, g_x,
+    g_xy, n_values`` and one row with ``feature = -1`` carrying the
+    dataset-wide ``n`` and ``g_y`` (``G(A) = sum c log2 c`` over a marginal).
+    """
+    ds = cells["dataset"].iloc[0]
+    width = int(cells["n_features"].iloc[0])
+    n_y = cells[cells.j < 0].groupby("y", as_index=False)["c"].sum().rename(columns={"c": "n_y"})
+    n = float(n_y["n_y"].sum())
+    g_y = float(flogf(n_y["n_y"].to_numpy()).sum())
+    head = pd.DataFrame({"dataset": [ds], "n_features": [width], "feature": [-1], "mi": [0.0],
+                         "g_x": [0.0], "g_xy": [0.0], "n_values": [0], "n": [n], "g_y": [g_y]})
+    nz = cells[cells.j >= 0].copy()
+    if nz.empty:
+        return head
+    nz["f"] = flogf(nz["c"].to_numpy())
+    by_y = nz.groupby(["j", "y"], as_index=False).agg(s=("c", "sum"), fc=("f", "sum")).merge(n_y, on="y")
+    m = by_y["n_y"].to_numpy()
+    by_y["term"] = by_y["fc"] + flogf(m - by_y["s"].to_numpy()) - flogf(m)
+    g_xy = by_y.groupby("j")["term"].sum() + g_y
+    c_x = nz.groupby(["j", "x"], as_index=False)["c"].sum()
+    c_x["f"] = flogf(c_x["c"].to_numpy())
+    by_x = c_x.groupby("j").agg(g=("f", "sum"), s=("c", "sum"), k=("c", "size"))
+    g_x = by_x["g"] + flogf(n - by_x["s"].to_numpy())
+    n_values = by_x["k"] + (by_x["s"] < n).astype(int)
+    mi = np.log2(n) + (g_xy.reindex(g_x.index) - g_x - g_y) / n
+    body = pd.DataFrame({
+        "dataset": ds, "n_features": width, "feature": g_x.index.astype("int32"),
+        "mi": mi.to_numpy(), "g_x": g_x.to_numpy(), "g_xy": g_xy.reindex(g_x.index).to_numpy(),
+        "n_values": n_values.to_numpy(), "n": n, "g_y": g_y,
+    })
+    return pd.concat([head, body], ignore_index=True)
+
+
 def json_object_status(params: pd.Series) -> pd.Series:
     """``ok`` for null or a flat JSON object of numbers, strings and booleans, else ``bad_json``."""
 

@@ -53,7 +53,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.vectorized import pair_terms
+from kestrel.functions.vectorized import pair_terms, relevance_terms
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import lookup
@@ -195,6 +195,28 @@ def label_entropy(rows: DataFrame) -> DataFrame:
 
 PAIR_SCHEMA = "dataset string, s int, feature int, g2 double, g3 double"
 
+RELEVANCE_SCHEMA = ("dataset string, n_features int, feature int, mi double, g_x double, "
+                    "g_xy double, n_values bigint, n double, g_y double")
+
+
+def relevance_per_dataset(rows: DataFrame) -> DataFrame:
+    """Relevance terms of every present feature, one vectorised step per dataset.
+
+    One grouped count of value-by-label cells (combined map-side), then each
+    dataset's small table -- features x values x labels -- is reduced at
+    once.  Also returns, as ``feature = -1``, the dataset's row count, label
+    term and width.
+    """
+    cells = (
+        rows.select("dataset", "n_features", F.col("label").cast("double").alias("y"),
+                    F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"))
+        .where(_keep_entry(F.col("e")))
+        .select("dataset", "n_features", "y", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
+        .groupBy("dataset", "n_features", "j", "x", "y")
+        .agg(F.count("*").cast("double").alias("c"))
+    )
+    return cells.groupBy("dataset", "n_features").applyInPandas(relevance_terms, RELEVANCE_SCHEMA)
+
 
 def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """Entropy terms of every present feature jointly with each picked one.
@@ -316,16 +338,15 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
     wanted = sorted({ds for ds, _, _ in plan})
     rows = rows.where(F.col("dataset").isin(*wanted))
     spark = rows.sparkSession
-    base = {r["dataset"]: (int(r["n_features"]), float(r["n"]), float(r["g_y"]))
-            for r in label_entropy(rows).join(
-                rows.groupBy("dataset").agg(F.max("n_features").alias("n_features")), "dataset"
-            ).collect()}
+    base: dict[str, tuple[int, float, float]] = {}
     rel: dict[str, dict[int, float]] = {}
     gx: dict[str, dict[int, float]] = {}
     gxy: dict[str, dict[int, float]] = {}
-    for r in relevance_table(rows).select(
-            "dataset", "feature", "mi", "g_x", "g_xy", "n_values").collect():
+    for r in relevance_per_dataset(rows).collect():
         ds, j = r["dataset"], int(r["feature"])
+        if j < 0:
+            base[ds] = (int(r["n_features"]), float(r["n"]), float(r["g_y"]))
+            continue
         if r["n_values"] > MAX_VALUES:
             raise ValueError(
                 f"feature {j} of {ds!r} has {r['n_values']} distinct values; information "

@@ -173,3 +173,17 @@ def test_continuous_features_are_refused(spark):
     df = spark.createDataFrame(_sparse("cont", x, y), SCHEMA)
     with pytest.raises(ValueError):
         information_selection(df, ["jmi"], 2)
+
+
+def test_embedding_sign_criteria(spark, sf001):
+    from kestrel.plans.selection import embeddings_select_all_criteria
+
+    # Expected picks with k = 5 on the signs of the 64 embedding dimensions.
+    want = {
+        "mim": [55, 17, 52, 32, 4], "mifs": [55, 52, 19, 4, 39], "jmi": [55, 9, 17, 32, 52],
+        "mrmr": [55, 52, 4, 17, 32], "icap": [55, 17, 52, 32, 4], "if": [55, 9, 17, 32, 21],
+    }
+    got = {}
+    for r in embeddings_select_all_criteria(spark, sf001).orderBy("method", "rank").collect():
+        got.setdefault(r["method"], []).append(r["feature"])
+    assert got == want
