@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.labels import decode_columns, indexer_for, label_dictionary, label_text
+from kestrel.session import fit_parallelism
 from kestrel.sources.staging import stage_by_dataset
 
 log = logging.getLogger(__name__)
@@ -52,8 +53,6 @@ LABEL_INDEX = "label_index"
 # Seed of every randomised learner, so reruns on the same partitioning agree.
 SEED = 42
 
-# Concurrent per-dataset fits.
-FIT_PARALLELISM = 8
 
 
 @dataclass(frozen=True)
@@ -186,7 +185,7 @@ def fit_per_dataset(name: str, rows: DataFrame, datasets: list[str] | None = Non
 
     if not datasets:
         return {}
-    with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(datasets))) as pool:
+    with ThreadPoolExecutor(max_workers=min(fit_parallelism(rows.sparkSession), len(datasets))) as pool:
         return dict(pool.map(job, datasets))
 
 
@@ -250,7 +249,7 @@ def save_models(models: dict[str, PipelineModel], root: str) -> dict[str, str]:
     """Save each dataset's pipeline under ``root/<dataset>``, overwriting."""
     paths = {ds: f"{root.rstrip('/')}/{ds}" for ds in models}
     if models:
-        with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(models))) as pool:
+        with ThreadPoolExecutor(max_workers=min(8, len(models))) as pool:
             list(pool.map(lambda ds: models[ds].write().overwrite().save(paths[ds]), models))
     return paths
 
@@ -259,7 +258,7 @@ def load_models(paths: dict[str, str]) -> dict[str, PipelineModel]:
     """Load pipelines by path; the model type is read from the saved metadata."""
     if not paths:
         return {}
-    with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(paths))) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, len(paths))) as pool:
         return dict(pool.map(lambda kv: (kv[0], PipelineModel.load(kv[1])), paths.items()))
 
 

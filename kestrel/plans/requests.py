@@ -21,7 +21,7 @@ from kestrel.operators import models as M
 from kestrel.operators.information import CRITERIA, select_features
 from kestrel.operators.lasso import lasso_selection
 from kestrel.plans.ingest import scoring_rows, selection_rows, training_rows
-from kestrel.session import scratch_root
+from kestrel.session import fit_parallelism, scratch_root
 from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import catalogue, lookup, read_table
 
@@ -125,7 +125,7 @@ def train_specs(spark: SparkSession, folder: str):
             msg = str(exc).strip().splitlines()[0][:300] if str(exc).strip() else type(exc).__name__
             return (spec_id, ds, name, "failed", counts.get(ds, 0), None, msg), None
 
-    with ThreadPoolExecutor(max_workers=M.FIT_PARALLELISM) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(spark)) as pool:
         done = list(pool.map(job, specs))
     return [r for r, _ in done], {r[0]: m for r, m in done if m is not None}
 
@@ -209,7 +209,7 @@ def train_all_models_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
         except Exception as exc:  # reported per model; the other fits go on
             return (ds, name, "failed", counts[ds], None, str(exc).splitlines()[0][:300])
 
-    with ThreadPoolExecutor(max_workers=M.FIT_PARALLELISM) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(spark)) as pool:
         rows = list(pool.map(job, pairs))
     return spark.createDataFrame(
         rows, "dataset string, model_name string, status string, n_rows bigint, "

@@ -60,6 +60,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return spark
 
 
+FIT_PARALLELISM_KEY = "spark.kestrel.fitParallelism"
+
+
+def fit_parallelism(spark: SparkSession) -> int:
+    """How many independent model fits to run at once.
+
+    ``spark.kestrel.fitParallelism`` when set; otherwise one concurrent fit
+    per eight task slots, between 8 and 32, so a large cluster fits many
+    small datasets side by side while each fit stays distributed.
+    """
+    value = spark.conf.get(FIT_PARALLELISM_KEY, None)
+    if value:
+        return max(1, int(value))
+    return max(8, min(32, spark.sparkContext.defaultParallelism // 8))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
