@@ -189,6 +189,16 @@ def fit_per_dataset(name: str, rows: DataFrame, datasets: list[str] | None = Non
         return dict(pool.map(job, datasets))
 
 
+def detached(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline to ``path`` and return the reloaded unit.
+
+    The reloaded model has no training summary (which references the
+    driver's session), so it can be shipped to tasks from any session.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def labels_of(model: PipelineModel) -> list[float] | None:
     """The class labels of a fitted classifier pipeline, in class-index order."""
     first = model.stages[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import models as M
 from kestrel.operators.information import information_selection
+from kestrel.session import scratch_path
 from kestrel.sources.embeddings import clean_embeddings, sign_rows
 from kestrel.sources.tables import read_table
 
@@ -21,7 +22,8 @@ def _labelled_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def _fit_and_score(rows: DataFrame, name: str, params: dict | None = None) -> DataFrame:
     """Fit one classifier on all rows (``features`` array, ``label``) and score them."""
     texts = [t for t, _ in M.dictionaries(rows)["embeddings"]]
-    model = M.fit_one(name, rows, params, texts)
+    model = M.detached(M.fit_one(name, rows, params, texts),
+                       scratch_path(rows.sparkSession, f"embeddings-{name}"))
     return M.predict(model, rows, ["vec_id"])
 
 

@@ -41,7 +41,9 @@ def train_models(spark: SparkSession, folder: str, name: str, params: dict | Non
 
     Each fitted pipeline (with its label dictionary, width and seed) is saved
     under :func:`model_root`, replacing an earlier model of the same dataset;
-    a dictionary is only ever written together with a model that fitted.
+    a dictionary is only ever written together with a model that fitted.  The
+    reloaded pipelines are returned: they carry no training summary, which
+    would otherwise tie every scoring task to the driver's session.
     """
     kind = M.model_kind(name)
     rows = _task_rows(spark, folder, kind.family)
@@ -54,7 +56,8 @@ def train_models(spark: SparkSession, folder: str, name: str, params: dict | Non
         datasets = [d for d in datasets if d not in refused]
     models = M.fit_per_dataset(name, rows, datasets, params, staged=False)
     if save:
-        M.save_models(models, model_root(spark, name, params))
+        # Later steps use the saved units, as a separate scoring run would.
+        models = M.load_models(M.save_models(models, model_root(spark, name, params)))
     return models, rows
 
 
