@@ -36,14 +36,15 @@ def model_root(spark: SparkSession, name: str, params: dict | None = None) -> st
 
 def train_models(spark: SparkSession, folder: str, name: str, params: dict | None = None,
                  exclude_negative: bool = False, only: list[str] | None = None,
-                 save: bool = True) -> tuple[dict, DataFrame]:
+                 save: bool = True, reload: bool = True) -> tuple[dict, DataFrame]:
     """Fit ``name`` on every dataset of its task; returns ``(models, staged rows)``.
 
     Each fitted pipeline (with its label dictionary, width and seed) is saved
     under :func:`model_root`, replacing an earlier model of the same dataset;
     a dictionary is only ever written together with a model that fitted.  The
     reloaded pipelines are returned: they carry no training summary, which
-    would otherwise tie every scoring task to the driver's session.
+    would otherwise tie every scoring task to the driver's session.  Jobs that
+    only read fitted parameters pass ``reload=False``.
     """
     kind = M.model_kind(name)
     rows = _task_rows(spark, folder, kind.family)
@@ -56,8 +57,10 @@ def train_models(spark: SparkSession, folder: str, name: str, params: dict | Non
         datasets = [d for d in datasets if d not in refused]
     models = M.fit_per_dataset(name, rows, datasets, params, staged=False)
     if save:
-        # Later steps use the saved units, as a separate scoring run would.
-        models = M.load_models(M.save_models(models, model_root(spark, name, params)))
+        paths = M.save_models(models, model_root(spark, name, params))
+        if reload:
+            # Later steps use the saved units, as a separate scoring run would.
+            models = M.load_models(paths)
     return models, rows
 
 
@@ -82,14 +85,14 @@ def train_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are ``dataset, term, coefficient`` with term -1 the intercept.
     """
-    models, _ = train_models(spark, folder, "linear_regression", {"solver": "normal"})
+    models, _ = train_models(spark, folder, "linear_regression", {"solver": "normal"}, reload=False)
     return _df(spark, linear_coefficients(models), "dataset string, term int, coefficient double")
 
 
 def train_linear_regression_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge regression per regression dataset, each line weighted by its weight field."""
     models, _ = train_models(spark, folder, "linear_regression",
-                             {"solver": "normal", "weightCol": "weight"})
+                             {"solver": "normal", "weightCol": "weight"}, reload=False)
     return _df(spark, linear_coefficients(models), "dataset string, term int, coefficient double")
 
 
@@ -112,14 +115,14 @@ def logistic_coefficients(models: dict) -> list[tuple]:
 
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """L2-penalised logistic regression on class indices per classification dataset."""
-    models, _ = train_models(spark, folder, "logistic_regression")
+    models, _ = train_models(spark, folder, "logistic_regression", reload=False)
     return _df(spark, logistic_coefficients(models),
                "dataset string, label double, term int, coefficient double")
 
 
 def train_logistic_regression_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Penalised logistic regression per classification dataset with line weights."""
-    models, _ = train_models(spark, folder, "logistic_regression", {"weightCol": "weight"})
+    models, _ = train_models(spark, folder, "logistic_regression", {"weightCol": "weight"}, reload=False)
     return _df(spark, logistic_coefficients(models),
                "dataset string, label double, term int, coefficient double")
 
@@ -147,7 +150,8 @@ def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     Datasets with a negative feature value are refused; see
     :func:`naive_bayes_refusals`.
     """
-    models, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
+    models, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True,
+                             reload=False)
     return _df(spark, naive_bayes_parameters(models),
                "dataset string, label double, label_index int, feature int, "
                "log_prior double, log_likelihood double")
@@ -163,7 +167,7 @@ def naive_bayes_refusals(spark: SparkSession, folder: str) -> DataFrame:
 def train_naive_bayes_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes per classification dataset with line weights."""
     models, _ = train_models(spark, folder, "naive_bayes", {"weightCol": "weight"},
-                             exclude_negative=True)
+                             exclude_negative=True, reload=False)
     return _df(spark, naive_bayes_parameters(models, with_index=False),
                "dataset string, label double, feature int, log_prior double, log_likelihood double")
 
