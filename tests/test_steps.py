@@ -43,3 +43,21 @@ def test_retrain_only_changed_and_moves_the_mark(spark, sf0001, tmp_path):
     assert first.where("retrain").count() > 0
     again = training.retrain_changed(spark, sf0001, "linear_regression", state)
     assert again.where("retrain").count() == 0
+
+
+def test_scoring_ingest_writes_table_and_quarantine(spark, sf0001, tmp_path):
+    root = str(tmp_path / "score")
+    report = ingest.ingest_unlabelled_to_tables(spark, sf0001, root)
+    valid = sum(r["n_valid"] for r in report.collect())
+    assert valid == spark.read.parquet(f"{root}/table").count()
+    assert valid == ingest.ingest_unlabelled_tsv(spark, sf0001).count()
+
+
+def test_parameter_statuses_on_the_spec_table(spark, sf001):
+    from kestrel.plans.requests import validate_model_params
+
+    got = {(r["spec_id"], r["param"]): r["status"] for r in validate_model_params(spark, sf001).collect()}
+    assert got[(1000184149, "maxDepth")] == "rejected_value"      # 5.5 is not an integer
+    assert got[(1000021001, "maxDepth")] == "applied"             # 5.0 converts
+    assert got[(1008808395, "colour")] == "ignored_unknown"       # no such parameter
+    assert got[(1003509522, "regParam")] == "applied"             # an int for a double
