@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import exact_dedup, language_cnn, license_notices, mixing, packing, quality_qda, url_rules
+from kestrel.llm import (
+    context_mixing,
+    embedding_join,
+    exact_dedup,
+    language_cnn,
+    license_notices,
+    mixing,
+    packing,
+    quality_qda,
+    shingle_join,
+    url_rules,
+)
 from kestrel.llm.staging import staged
 from kestrel.sources.tables import read_table
 
@@ -91,3 +102,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts and whether it is the one that stays."""
     return exact_dedup.exact_copies(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's direct links at a cosine of 0.95 or more, and its group."""
+    return embedding_join.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, learnt from four fifths of the documents."""
+    return context_mixing.score_texts(read_table(spark, folder, "documents"), in_fold(1, 5))
