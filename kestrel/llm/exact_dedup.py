@@ -9,13 +9,16 @@ two texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.staging import staged
 from kestrel.session import scratch_path
 from kestrel.streaming.lines import batch_writer, read_batches, run_available, start, use_rocksdb_state
 
+# Many small stores: no space set aside on disk, and only changes uploaded after each batch.
+SMALL_STORES = {"allowFAllocate": "false", "changelogCheckpointing.enabled": "true"}
+
 FIRST = "struct<id:{id}, file:string>"
 
 
@@ -37,10 +40,10 @@ def first_seen(digests: str, schema, state: str, files_per_batch: int = 10_000)
     ``state``.  Called again after more files have landed, it reads only those
     and goes on from the stored state, as it does after a stop.
     """
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.active()
     use_rocksdb_state(spark)
+    for name, value in SMALL_STORES.items():
+        spark.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{name}", value)
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(digests)
     entries = rows.groupBy("digest").agg(
         F.min(F.struct("id", "file")).alias("first"), F.count(F.lit(1)).alias("group_size"))
