@@ -25,6 +25,13 @@ SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 REMEMBERED_WORDS = 600_000  # in each Python worker
 
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+# Byte-level vocabularies write bytes that do not print as the characters from
+# U+0100 on, in order; the bytes of Latin letters need no more than this.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
+
 
 class WordIds:
     """Token ids of texts, for tokenizers that never join words across white space.
@@ -40,6 +47,10 @@ class WordIds:
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65_536 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Whether the short way below gives this tokenizer's own pieces.
+        plain = self.tokenizer.normalizer.normalize_str("Ñandú,")
+        self.plain = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)] == [
+            "ñandú".encode().decode("latin-1").translate(BYTE_LETTERS), ","]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -53,9 +64,17 @@ class WordIds:
         return ids
 
     def word(self, word: str) -> bytes:
-        """Ids of one word."""
-        if word.isascii() and word.isalpha():
-            return self.piece(word.lower())
+        """Ids of one word.
+
+        Most words are Latin letters with at most some punctuation behind them;
+        these are the tokenizer's two pieces, and only the letters' case and
+        byte alphabet need its normal form.
+        """
+        letters = word.rstrip(PUNCTUATION)
+        if letters.isalpha() and max(letters) < "\u0130" and self.plain:
+            marks = word[len(letters):]
+            ids = self.piece(letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
+            return ids + self.piece(marks) if marks else ids
         if any(s in word for s in self.special):
             return self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         plain = self.tokenizer.normalizer.normalize_str(word)
