@@ -182,7 +182,7 @@ def training_windows(docs: DataFrame, per_language: int, pieces: int = 4,
     return ranked.where(F.col("place_in_language") <= per_language)
 
 
-def fit_languages(docs: DataFrame, windows_per_language: int = 1500, **columns: str) -> Network:
+def fit_languages(docs: DataFrame, windows_per_language: int = 1000, **columns: str) -> Network:
     """Train on a bounded sample: at most ``windows_per_language`` windows of each label."""
     rows = training_windows(docs, windows_per_language, **columns).orderBy("language", "place", "window").collect()
     return train_network([r["window"].encode() for r in rows], [r["language"] for r in rows])

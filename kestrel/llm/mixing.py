@@ -52,7 +52,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: i
     total size.  A target stops at ``most`` times its source's size and the
     excess is shared among the others by weight.  In the order of size by
     weight, the level that a source would reach if all before it had stopped
-    first rises and then falls, so its maximum is the common level.
+    first rises and then falls, so its maximum is the common level.  Blocks have
+    ``block_words`` words, fewer in sources of under ``least_blocks`` such blocks.
 
     The windows here run over one row per source.
     """
@@ -60,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: i
     by_room = Window.orderBy(F.col("source_size") / F.col("weight"), "place")
     before, after = by_room.rowsBetween(Window.unboundedPreceding, -1), by_room.rowsBetween(0, Window.unboundedFollowing)
     everywhere = Window.partitionBy(F.lit(0))
-    blocks = F.least("source_size", F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(least_blocks)))
+    words = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("source_size") / least_blocks)))
     listed = F.array(*[F.lit(w) for w in weights])
     return (
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -71,13 +72,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: i
                     / F.sum("weight").over(after))
         .withColumn("target", F.least(F.col("source_size") * float(most),
                                       F.greatest(F.max("level").over(everywhere), F.lit(0.0)) * F.col("weight")))
-        .withColumn("blocks", blocks.cast("long"))
-        .withColumn("wanted", F.when(F.col("blocks") > 0, F.col("target") / (F.col("source_size") / F.col("blocks")))
-                    .otherwise(0.0))
+        .withColumn("block_words", words.cast("long"))
+        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")).cast("long"))
+        .withColumn("wanted", F.col("target") / F.col("block_words"))
         .withColumn("high", F.sum("wanted").over(Window.orderBy("place")))
         .withColumn("slots", F.ceil(F.sum("wanted").over(everywhere)))
         .withColumn("low", F.col("high") - F.col("wanted"))
-        .select("source", "place", "source_size", "target", "blocks", "low", "high", "slots")
+        .select("source", "place", "source_size", "target", "block_words", "blocks", "low", "high", "slots")
     )
 
 
@@ -125,22 +126,16 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     order = F.xxhash64(F.col("id").cast("string"))
     placed = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "id", "size", "place", "source_size", "target", "blocks",
+        "id", "size", "place", "source_size", "target", "block_words",
         order.alias("hash"), F.shiftright(order, 64 - HASH_CHUNKS_LOG2).alias("chunk"))
     lined = staged(running_before(placed, ["place"], "chunk", ["hash", "id", "size"], F.col("size")), "source-lines")
 
-    # The first (source_size % blocks) blocks have one word more than the others.
-    whole = "source_size div blocks"
-    longer = "source_size % blocks"
-    block_of = lambda word: (f"IF({word} < ({longer}) * ({whole} + 1), ({word}) div ({whole} + 1), "
-                             f"({longer}) + ({word} - ({longer}) * ({whole} + 1)) div ({whole}))")
-    start_of = lambda block: f"({block} * ({whole}) + least({block}, {longer}))"
     parts = (
         lined.where("size > 0")
-        .selectExpr("id", "place", "before", "size", "source_size", "blocks",
-                    f"explode(sequence({block_of('before')}, {block_of('(before + size - 1)')})) AS block")
-        .selectExpr("id", "place", "before", "block", f"before >= {start_of('block')} AS begins",
-                    f"least(before + size, {start_of('(block + 1)')}) - greatest(before, {start_of('block')}) AS words")
+        .selectExpr("id", "place", "before", "before + size AS after", "block_words",
+                    "explode(sequence(before div block_words, (before + size - 1) div block_words)) AS block")
+        .selectExpr("id", "place", "before", "block", "before >= block * block_words AS begins",
+                    "least(after, (block + 1) * block_words) - greatest(before, block * block_words) AS words")
     )
     uses = slots.groupBy("place", "block").agg(F.count(F.lit(1)).alias("uses"))
     taken = parts.join(uses, ["place", "block"]).groupBy("place", "before").agg(F.sum(F.expr("words * uses")).alias("taken"))
