@@ -1,98 +1,20 @@
 """Pandas functions that run inside Spark tasks.
 
 They are shipped with the task by value (``register_pickle_by_value``), so
-executors need NumPy and pandas but not this package installed.
+executors need pandas but not this package installed.
 """
 
 from __future__ import annotations
 
 import json
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
 
-def flogf(c: np.ndarray) -> np.ndarray:
-    """``c * log2(c)`` elementwise, 0 where ``c`` is 0."""
-    out = np.zeros_like(c, dtype=float)
-    pos = c > 0
-    out[pos] = c[pos] * np.log2(c[pos])
-    return out
-
-
-def pair_terms(cells: pd.DataFrame) -> pd.DataFrame:
-    """``g2, g3`` of every candidate from one (dataset, pick) contingency table.
-
-    ``cells`` holds the non-zero cells ``(j, x, xs, y, c)`` of every candidate
-    plus the marker cells (``j = -1``) that count rows per ``(xs, y)``.  The
-    table is bounded by features x values x labels, whatever the row count.
-    ``g3`` is the candidate's share of ``sum c log2 c`` over ``(x, xs, y)``
-    and ``g2`` over ``(x, xs)``, each with its zero cell ``n - (non-zero)``.
-    """
-    marker = cells[cells.j < 0].groupby(["xs", "y"], as_index=False)["c"].sum()
-    n_xsy = marker.rename(columns={"c": "n_xsy"})
-    n_xs = marker.groupby("xs", as_index=False)["c"].sum().rename(columns={"c": "n_xs"})
-    nz = cells[cells.j >= 0].copy()
-    if nz.empty:
-        return pd.DataFrame({"dataset": pd.Series(dtype=str), "s": pd.Series(dtype="int32"),
-                             "feature": pd.Series(dtype="int32"), "g2": pd.Series(dtype=float),
-                             "g3": pd.Series(dtype=float)})
-    nz["f"] = flogf(nz["c"].to_numpy())
-    t3 = nz.groupby(["j", "xs", "y"], as_index=False).agg(s3=("c", "sum"), f3=("f", "sum"))
-    t3 = t3.merge(n_xsy, on=["xs", "y"])
-    n = t3["n_xsy"].to_numpy()
-    t3["term"] = t3["f3"] + flogf(n - t3["s3"].to_numpy()) - flogf(n)
-    c2 = nz.groupby(["j", "x", "xs"], as_index=False)["c"].sum()
-    c2["f"] = flogf(c2["c"].to_numpy())
-    t2 = c2.groupby(["j", "xs"], as_index=False).agg(s2=("c", "sum"), f2=("f", "sum"))
-    t2 = t2.merge(n_xs, on="xs")
-    m = t2["n_xs"].to_numpy()
-    t2["term"] = t2["f2"] + flogf(m - t2["s2"].to_numpy()) - flogf(m)
-    g = t2.groupby("j")["term"].sum().rename("g2").to_frame().join(
-        t3.groupby("j")["term"].sum().rename("g3"), how="outer").fillna(0.0).reset_index()
-    return pd.DataFrame({
-        "dataset": cells["dataset"].iloc[0], "s": int(cells["s"].iloc[0]),
-        "feature": g["j"].astype("int32"), "g2": g["g2"], "g3": g["g3"],
-    })
-
-
-def relevance_terms(cells: pd.DataFrame) -> pd.DataFrame:
-    """Per-feature entropy terms of one dataset from its value-by-label counts.
-
-    ``cells`` holds ``(j, x, y, c)`` for the non-zero values of every feature
-    plus marker cells (``j = -1``) counting rows per label, and the dataset's
-    ``n_features``.  Returns one row per present feature with ``mi, g_x,
-    g_xy, n_values`` and one row with ``feature = -1`` carrying the
-    dataset-wide ``n`` and ``g_y`` (``G(A) = sum c log2 c`` over a marginal).
-    """
-    ds = cells["dataset"].iloc[0]
-    width = int(cells["n_features"].iloc[0])
-    n_y = cells[cells.j < 0].groupby("y", as_index=False)["c"].sum().rename(columns={"c": "n_y"})
-    n = float(n_y["n_y"].sum())
-    g_y = float(flogf(n_y["n_y"].to_numpy()).sum())
-    head = pd.DataFrame({"dataset": [ds], "n_features": [width], "feature": [-1], "mi": [0.0],
-                         "g_x": [0.0], "g_xy": [0.0], "n_values": [0], "n": [n], "g_y": [g_y]})
-    nz = cells[cells.j >= 0].copy()
-    if nz.empty:
-        return head
-    nz["f"] = flogf(nz["c"].to_numpy())
-    by_y = nz.groupby(["j", "y"], as_index=False).agg(s=("c", "sum"), fc=("f", "sum")).merge(n_y, on="y")
-    m = by_y["n_y"].to_numpy()
-    by_y["term"] = by_y["fc"] + flogf(m - by_y["s"].to_numpy()) - flogf(m)
-    g_xy = by_y.groupby("j")["term"].sum() + g_y
-    c_x = nz.groupby(["j", "x"], as_index=False)["c"].sum()
-    c_x["f"] = flogf(c_x["c"].to_numpy())
-    by_x = c_x.groupby("j").agg(g=("f", "sum"), s=("c", "sum"), k=("c", "size"))
-    g_x = by_x["g"] + flogf(n - by_x["s"].to_numpy())
-    n_values = by_x["k"] + (by_x["s"] < n).astype(int)
-    mi = np.log2(n) + (g_xy.reindex(g_x.index) - g_x - g_y) / n
-    body = pd.DataFrame({
-        "dataset": ds, "n_features": width, "feature": g_x.index.astype("int32"),
-        "mi": mi.to_numpy(), "g_x": g_x.to_numpy(), "g_xy": g_xy.reindex(g_x.index).to_numpy(),
-        "n_values": n_values.to_numpy(), "n": n, "g_y": g_y,
-    })
-    return pd.concat([head, body], ignore_index=True)
+def float_word(word: str) -> float:
+    """Refuse ``NaN`` and ``Infinity``, which Python reads but JSON does not have."""
+    raise ValueError(word)
 
 
 def json_object_status(params: pd.Series) -> pd.Series:
@@ -102,7 +24,7 @@ def json_object_status(params: pd.Series) -> pd.Series:
         if text is None:
             return "ok"
         try:
-            value = json.loads(text.strip())
+            value = json.loads(text.strip(), parse_constant=float_word)
         except ValueError:
             return "bad_json"
         if not isinstance(value, dict):
@@ -113,4 +35,4 @@ def json_object_status(params: pd.Series) -> pd.Series:
     return params.map(check)
 
 
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["pair_terms"]))
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["json_object_status"]))

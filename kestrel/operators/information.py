@@ -53,7 +53,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.vectorized import pair_terms, relevance_terms
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import lookup
@@ -64,11 +63,6 @@ CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 # position.
 SCORE_DECIMALS = 9
 
-# Most distinct values a feature may take in the greedy criteria.  Values are
-# categories; this bound keeps every per-pick contingency table small (features
-# x values x values x labels) whatever the number of rows.
-MAX_VALUES = 256
-
 # Extra candidates whose pairs are computed alongside each pick (see
 # ``_Path.runners_up``); a pass over the rows then often serves several rounds.
 SPECULATIVE_PICKS = 8
@@ -184,38 +178,12 @@ def relevance_table(rows: DataFrame, cells: DataFrame | None = None) -> DataFram
     return result
 
 
-def label_entropy(rows: DataFrame) -> DataFrame:
-    """``dataset, n, g_y, h_label`` from the label counts alone."""
-    counts = rows.groupBy("dataset", F.col("label").cast("double").alias("y")).agg(
+def dataset_totals(rows: DataFrame) -> DataFrame:
+    """``dataset, n_features, n, g_y``: width, rows and label term of each dataset."""
+    counts = rows.groupBy("dataset", "n_features", F.col("label").cast("double").alias("y")).agg(
         F.count("*").cast("double").alias("n_y"))
-    return counts.groupBy("dataset").agg(
-        F.sum("n_y").alias("n"), F.sum(_f(F.col("n_y"))).alias("g_y"),
-    ).select("dataset", "n", "g_y", (_log2(F.col("n")) - F.col("g_y") / F.col("n")).alias("h_label"))
-
-
-PAIR_SCHEMA = "dataset string, s int, feature int, g2 double, g3 double"
-
-RELEVANCE_SCHEMA = ("dataset string, n_features int, feature int, mi double, g_x double, "
-                    "g_xy double, n_values bigint, n double, g_y double")
-
-
-def relevance_per_dataset(rows: DataFrame) -> DataFrame:
-    """Relevance terms of every present feature, one vectorised step per dataset.
-
-    One grouped count of value-by-label cells (combined map-side), then each
-    dataset's small table -- features x values x labels -- is reduced at
-    once.  Also returns, as ``feature = -1``, the dataset's row count, label
-    term and width.
-    """
-    cells = (
-        rows.select("dataset", "n_features", F.col("label").cast("double").alias("y"),
-                    F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"))
-        .where(_keep_entry(F.col("e")))
-        .select("dataset", "n_features", "y", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
-        .groupBy("dataset", "n_features", "j", "x", "y")
-        .agg(F.count("*").cast("double").alias("c"))
-    )
-    return cells.groupBy("dataset", "n_features").applyInPandas(relevance_terms, RELEVANCE_SCHEMA)
+    return counts.groupBy("dataset", "n_features").agg(
+        F.sum("n_y").alias("n"), F.sum(_f(F.col("n_y"))).alias("g_y"))
 
 
 def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
@@ -232,11 +200,11 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
     A feature without stored entries has ``g2 = g3 = 0`` and ``red = cond = 0``.
 
     The row pass is one grouped count over ``(dataset, s, j, x, x_s, y)``,
-    combined map-side; the small contingency table it leaves is then reduced
-    per (dataset, pick) in one vectorised step.
+    combined map-side.  Sums of ``c log2 c`` over those counts follow in
+    grouped aggregates, so a feature may have any number of values.
     """
     joined = rows.join(lookup(picks.select("dataset", F.col("s").cast("int"))), "dataset")
-    cells = (
+    cells = _checkpointed(
         joined.select(
             "dataset", "s",
             F.col("label").cast("double").alias("y"),
@@ -248,7 +216,21 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
         .groupBy("dataset", "s", "j", "x", "xs", "y")
         .agg(F.count("*").cast("double").alias("c"))
     )
-    return cells.groupBy("dataset", "s").applyInPandas(pair_terms, PAIR_SCHEMA)
+    pick, candidate = ["dataset", "s"], ["dataset", "s", "j"]
+    rows_xsy = cells.where("j < 0").select(*pick, "xs", "y", F.col("c").alias("m"))
+    rows_xs = rows_xsy.groupBy(*pick, "xs").agg(F.sum("m").alias("m"))
+    present = cells.where("j >= 0")
+
+    def beyond_pick(counts: DataFrame, totals: DataFrame, cell: list[str], name: str) -> DataFrame:
+        """Per candidate, the term that its values and its zeros add in every cell of the pick."""
+        by_cell = counts.groupBy(*candidate, *cell).agg(F.sum("c").alias("s_c"), F.sum(_f(F.col("c"))).alias("f_c"))
+        added = F.col("f_c") + _f(F.col("m") - F.col("s_c")) - _f(F.col("m"))
+        return by_cell.join(totals, [*pick, *cell]).groupBy(*candidate).agg(F.sum(added).alias(name))
+
+    g3 = beyond_pick(present, rows_xsy, ["xs", "y"], "g3")
+    without_label = present.groupBy(*candidate, "x", "xs").agg(F.sum("c").alias("c"))
+    g2 = beyond_pick(without_label, rows_xs, ["xs"], "g2")
+    return g2.join(g3, candidate).select("dataset", "s", F.col("j").alias("feature"), "g2", "g3")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -342,15 +324,10 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
     rel: dict[str, dict[int, float]] = {}
     gx: dict[str, dict[int, float]] = {}
     gxy: dict[str, dict[int, float]] = {}
-    for r in relevance_per_dataset(rows).collect():
+    for r in dataset_totals(rows).collect():
+        base[r["dataset"]] = (int(r["n_features"]), float(r["n"]), float(r["g_y"]))
+    for r in relevance_table(rows).select("dataset", "feature", "mi", "g_x", "g_xy").collect():
         ds, j = r["dataset"], int(r["feature"])
-        if j < 0:
-            base[ds] = (int(r["n_features"]), float(r["n"]), float(r["g_y"]))
-            continue
-        if r["n_values"] > MAX_VALUES:
-            raise ValueError(
-                f"feature {j} of {ds!r} has {r['n_values']} distinct values; information "
-                f"criteria take categories (at most {MAX_VALUES}): bin it first")
         rel.setdefault(ds, {})[j] = float(r["mi"])
         gx.setdefault(ds, {})[j] = float(r["g_x"])
         gxy.setdefault(ds, {})[j] = float(r["g_xy"])

@@ -6,13 +6,11 @@ ids unchanged, so applying days in date order keeps, for every id, the row of
 the first day it arrived (``first_batch``).
 
 The table lives in a folder partitioned by ``first_batch``; a small state
-table next to it records the last applied day.  A run applies every pending
-day after that mark: rows of pending days are reduced to their first day per
-id, ids already in the table are removed by an anti-join, the new partitions
-are written with dynamic partition overwrite (a rerun of an interrupted run
-rewrites the same partitions instead of duplicating them), and only then is
-the mark advanced.  ``max_days`` limits a run to the first few pending days,
-which is how an operator applies one day at a time.
+table next to it records the last applied day.  Each run removes ids that the
+table already holds by an anti-join, reduces the rest to their first day and
+appends it, and then moves the mark.  The table itself decides what is
+missing, so a stopped run can simply be repeated.  ``max_days`` limits a run to
+the first few pending days, which is how an operator applies one day at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans.ingest import training_rows
@@ -44,35 +42,32 @@ def _last_applied(spark: SparkSession, state: str) -> dt.date | None:
 
 def apply_daily_batches(spark: SparkSession, rows: DataFrame, table: str,
                         max_days: int | None = None) -> dt.date | None:
-    """Merge pending daily batches of valid training ``rows`` into ``table``.
+    """Merge the daily batches of valid training ``rows`` that ``table`` lacks.
 
-    Returns the last applied day after the run.
+    Rows whose id the table does not hold are appended, whatever their day, so a
+    run that stopped half-way loses and repeats nothing, and lines that
+    land after their day was applied are merged by the next run.  Rows already
+    in the table never change.  Returns the last applied day after the run.
     """
     state = f"{table}/_state"
     data = f"{table}/data"
     done = _last_applied(spark, state)
-    dated = rows.withColumn("batch", utc_day(F.col("ingested_at")))
-    pending = dated if done is None else dated.where(F.col("batch") > F.lit(done))
+    pending = rows.withColumn("batch", utc_day(F.col("ingested_at")))
+    if path_exists(spark, data):
+        pending = pending.join(spark.read.parquet(data).select("line_id"), "line_id", "left_anti")
     days = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     if not days:
         return done
     if max_days is not None:
         days = days[:max_days]
         pending = pending.where(F.col("batch") <= F.lit(days[-1]))
-    first = Window.partitionBy("line_id").orderBy("batch", "ingested_at")
-    candidates = (
-        pending.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-        .select("line_id", "dataset", "features", "label", "weight",
-                F.col("batch").alias("first_batch"))
-    )
-    if done is not None:
-        existing = spark.read.parquet(data).select("line_id")
-        candidates = candidates.join(existing, "line_id", "left_anti")
-    (candidates.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("first_batch").parquet(data))
-    spark.createDataFrame([(days[-1],)], "last_batch date").write.mode("overwrite").parquet(state)
-    return days[-1]
+    first = F.min_by(F.struct("dataset", "features", "label", "weight", "batch"), F.struct("batch", "ingested_at"))
+    new = pending.groupBy("line_id").agg(first.alias("row")).select(
+        "line_id", "row.dataset", "row.features", "row.label", "row.weight", F.col("row.batch").alias("first_batch"))
+    new.write.mode("append").partitionBy("first_batch").parquet(data)
+    last = max(days[-1], done) if done else days[-1]
+    spark.createDataFrame([(last,)], "last_batch date").write.mode("overwrite").parquet(state)
+    return last
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

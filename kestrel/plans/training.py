@@ -102,8 +102,9 @@ def logistic_coefficients(models: dict) -> list[tuple]:
         labels = M.labels_of(m)
         lr = M.predictor(m)
         if lr.coefficientMatrix.numRows == 1:
-            out.append((ds, labels[1], -1, float(lr.intercept)))
-            out.extend((ds, labels[1], j, float(c)) for j, c in enumerate(lr.coefficients.toArray()))
+            # Two classes have one row, for the second label; a single class is its own.
+            out.append((ds, labels[-1], -1, float(lr.intercept)))
+            out.extend((ds, labels[-1], j, float(c)) for j, c in enumerate(lr.coefficients.toArray()))
         else:
             coef = lr.coefficientMatrix.toArray()
             icpt = lr.interceptVector.toArray()

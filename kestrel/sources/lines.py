@@ -107,7 +107,7 @@ def parse_labelled(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     ``datasets`` lists the datasets that take TSV files (``dataset,
     n_features``).  Adds ``n_features, reason, features, label, weight``;
     the typed columns are null on invalid lines.  ``weight`` is null when the
-    last field is empty.
+    last field is empty; a label of ``-0`` is 0.
     """
     df = _with_width(lines, datasets).select(
         *lines.columns, "n_features",
@@ -118,7 +118,7 @@ def parse_labelled(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return df.select(
         *lines.columns, "n_features", "reason",
         F.when(valid, F.slice(values, 1, n)).alias("features"),
-        F.when(valid, F.element_at(values, n + 1)).alias("label"),
+        F.when(valid, F.element_at(values, n + 1) + 0.0).alias("label"),
         F.when(valid, F.element_at(values, -1)).alias("weight"),
     )
 
@@ -204,7 +204,7 @@ def parse_libsvm(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     valid = ~F.col("comment") & F.col("reason").isNull()
     return checked.select(
         *lines.columns, "n_features", "comment", "reason",
-        F.when(valid, F.col("_label")).alias("label"),
+        F.when(valid, F.col("_label") + 0.0).alias("label"),
         F.when(valid, F.transform("_index", lambda i: i.cast("int") - 1)).alias("indices"),
         F.when(valid, F.col("_values")).alias("vals"),
     )

@@ -1,7 +1,7 @@
 """Structured Streaming over landing line tables.
 
 A line table arrives as Parquet files in a landing folder; each stream reads
-the files of one table (``<table>*.parquet``) in arrival order, drops lines
+the files of one table (``<table>*.parquet``, or folders of that name) in arrival order, drops lines
 already seen (``dropDuplicates`` on ``line_id`` keeps the ids as state, so a
 redelivery is caught however late it arrives), and looks datasets up in the
 static catalogue by broadcast.
@@ -26,15 +26,21 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.session import path_exists
 
 
+FILES_PER_BATCH = 1000
+
+
 def line_stream(spark: SparkSession, landing: str, table: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of one line table."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing).select("line_id", "dataset", "file_name", "line", "ingested_at")
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A streaming DataFrame over one line table in a landing folder.
+
+    Reads everything named ``<table>*.parquet`` there: single files and
+    folders of part files alike.  A backlog is worked off in batches of at most
+    ``max_files_per_trigger`` files.
+    """
+    found = f"{landing.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(found).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(found).select("line_id", "dataset", "file_name", "line", "ingested_at")
 
 
 def new_lines(stream: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from kestrel.plans import batches
 from kestrel.plans.batches import apply_daily_batches, read_merged
 
 UTC = dt.timezone.utc
@@ -63,3 +64,24 @@ def test_batches_are_utc_days_in_any_session_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     apply_daily_batches(spark, rows, str(tmp_path / "utc"))
     assert _snapshot(spark, str(tmp_path / "la")) == _snapshot(spark, str(tmp_path / "utc"))
+
+
+def test_nothing_is_lost_when_a_run_stops_before_its_mark(spark, tmp_path, monkeypatch):
+    rows = _rows(spark)
+    table = str(tmp_path / "stopped")
+    monkeypatch.setattr(batches, "_last_applied", lambda *_: None)  # as if the mark had never been written
+    apply_daily_batches(spark, rows.where("line_id != 1"), table)
+    apply_daily_batches(spark, rows, table)
+    whole = str(tmp_path / "whole")
+    apply_daily_batches(spark, rows, whole)
+    assert _snapshot(spark, table) == _snapshot(spark, whole)
+
+
+def test_lines_that_land_after_their_day_was_applied_are_merged(spark, tmp_path):
+    rows = _rows(spark)
+    table = str(tmp_path / "late")
+    last = apply_daily_batches(spark, rows.where("line_id NOT IN (0, 7)"), table)
+    before = _snapshot(spark, table)
+    assert apply_daily_batches(spark, rows, table) == last
+    after = _snapshot(spark, table)
+    assert set(before) < set(after) and [i for i, _ in after] == list(range(40))

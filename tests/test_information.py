@@ -166,13 +166,36 @@ def test_k_is_clamped_to_width(spark, k):
     assert sorted(res.feature) == sorted(set(res.feature))
 
 
-def test_continuous_features_are_refused(spark):
+def _entropy(*columns):
+    counts = np.unique(np.column_stack(columns), axis=0, return_counts=True)[1]
+    return np.log2(len(columns[0])) - (counts * np.log2(counts)).sum() / len(columns[0])
+
+
+@pytest.mark.parametrize("method", ["mifs", "jmi"])
+def test_features_with_thousands_of_values(spark, method):
     rng = np.random.default_rng(2)
-    x = rng.normal(size=(400, 2))      # continuous: nearly every value distinct
-    y = (x[:, 0] > 0).astype(float)
-    df = spark.createDataFrame(_sparse("cont", x, y), SCHEMA)
-    with pytest.raises(ValueError):
-        information_selection(df, ["jmi"], 2)
+    n = 3000
+    y = rng.integers(0, 3, n).astype(float)
+    many = rng.permutation(n).astype(float)              # every value once, one of them 0
+    x = np.column_stack([many, np.round(rng.normal(y, 1), 3), (y + rng.integers(0, 2, n)) % 3, rng.integers(0, 4, n)])
+
+    def score(j, chosen):
+        a, total = x[:, j], 0.0
+        for c in chosen:
+            b = x[:, c]
+            red = _entropy(a) + _entropy(b) - _entropy(a, b)
+            cond = _entropy(a, y) + _entropy(b, y) - _entropy(a, b, y) - _entropy(y)
+            total += red if method == "mifs" else (red - cond) / len(chosen)
+        return _entropy(a) + _entropy(y) - _entropy(a, y) - total
+
+    chosen, scores = [], []
+    for _ in range(3):
+        best = max((j for j in range(4) if j not in chosen), key=lambda j: (round(score(j, chosen), 9), -j))
+        scores.append(score(best, chosen))
+        chosen.append(best)
+    got = information_selection(spark.createDataFrame(_sparse("many", x, y), SCHEMA), [method], 3).orderBy("rank").collect()
+    assert [r["feature"] for r in got] == chosen
+    assert np.allclose([r["score"] for r in got], scores, atol=1e-9)
 
 
 def test_embedding_sign_criteria(spark, sf001):

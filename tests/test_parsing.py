@@ -97,3 +97,20 @@ def test_copies_count_once(spark):
     df = _lines(spark, [("tsv2", "1\t2\t1\t1")])
     doubled = df.unionByName(df)
     assert L.labelled_rows(doubled, _cat(spark, CATALOGUE)).count() == 1
+
+
+def test_negative_zero_is_the_label_zero(spark):
+    from kestrel.sources.lines import parse_labelled
+
+    lines = spark.createDataFrame([(1, "d", "1\t-0\t1"), (2, "d", "1\t0\t1")], "line_id long, dataset string, line string")
+    datasets = spark.createDataFrame([("d", 1)], "dataset string, n_features int")
+    assert {str(r["label"]) for r in parse_labelled(lines, datasets).collect()} == {"0.0"}
+
+
+def test_json_without_plain_numbers_is_refused():
+    import pandas as pd
+
+    from kestrel.functions.vectorized import json_object_status
+
+    texts = pd.Series(['{"regParam": NaN}', '{"regParam": 1}', None])
+    assert json_object_status(texts).tolist() == ["bad_json", "ok", "ok"]

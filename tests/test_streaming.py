@@ -69,3 +69,11 @@ def test_stream_select_mim_equals_batch(spark, sf0001):
     got = sorted(map(tuple, S.stream_select_mim(spark, sf0001).select("dataset", "rank", "feature").collect()))
     want = sorted(map(tuple, select_mim(spark, sf0001).select("dataset", "rank", "feature").collect()))
     assert got == want
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf0001, landing, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/train_lines.parquet")
+    lines.repartition(4).write.parquet(f"{landing}/train_lines.parquet")
+    root = str(tmp_path / "parts")
+    run_available(S.ingest_labelled_stream(spark, landing, catalogue(spark, sf0001), root))
+    assert read_batches(spark, f"{root}/table").count() == training_rows(spark, sf0001).count()
