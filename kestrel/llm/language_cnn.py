@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.sharing import received, share
-from kestrel.llm.text import flat_bytes
+from kestrel.llm.text import flat_bytes, in_slices
 
 UNDETERMINED = "und"
 WINDOW = 256  # bytes in a window
@@ -208,7 +208,7 @@ def identify_languages(docs: DataFrame, network: Network, key: str | Column = "d
         net = received(shared)
         tables = net.tables()
         names = np.array([*net.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
+        for batch in in_slices(batches):
             data, bounds = flat_bytes(batch.column(1))
             windows, owner = cut_windows(data, bounds)
             letters = (windows >= 4).sum(axis=1)

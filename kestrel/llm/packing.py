@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.staging import staged
-from kestrel.llm.text import utf8
+from kestrel.llm.text import in_slices, utf8
 
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
@@ -116,7 +116,7 @@ def token_line(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT,
         ids = word_ids(shared.value)
         last, at = ids.packed([end]), 0
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens = [ids.text(t) + last for t in utf8(batch.column(1)).to_pylist()]
             sizes = np.array([len(t) for t in tokens], dtype=np.int64) // ids.dtype.itemsize
             starts = at + np.cumsum(sizes) - sizes

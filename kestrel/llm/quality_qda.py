@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.sharing import received, share
-from kestrel.llm.text import WHITE_SPACE, byte_class, flat_bytes, places_between
+from kestrel.llm.text import WHITE_SPACE, byte_class, flat_bytes, in_slices, places_between
 
 STATISTICS = (
     "log_bytes", "word_length", "letters", "upper_case", "digits", "marks",
@@ -69,7 +69,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``key, stats``: the statistics of every whole text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = statistics(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(rows), pa.list_(pa.float64()))], ["key", "stats"])

@@ -7,6 +7,8 @@ everything here works on UTF-8 bytes without decoding them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,3 +48,18 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def places_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set in each stretch ``bounds[i]:bounds[i + 1]``; best for sparse flags."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches of ``id, text, ...`` rows cut so that each holds about ``size`` bytes of text.
+
+    Arrays with an entry or more for every byte then stay small; a longer text
+    comes alone.
+    """
+    for batch in batches:
+        _, bounds = flat_bytes(batch.column(1))
+        at = 0
+        while at < batch.num_rows:
+            stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
