@@ -30,9 +30,3 @@ def is_blank(col: Column) -> Column:
 def tab_fields(line: Column) -> Column:
     """Split on every tab, keeping trailing empty fields (an empty line has one)."""
     return F.split(line, "\t", -1)
-
-
-def is_number(field: Column) -> Column:
-    """A single trimmed field is a finite decimal number."""
-    as_double = field.try_cast("double")
-    return field.rlike(NUMBER_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))

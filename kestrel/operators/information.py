@@ -55,7 +55,6 @@ from pyspark.sql import types as T
 
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
-from kestrel.sources.tables import lookup
 
 CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 
@@ -203,7 +202,7 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
     combined map-side.  Sums of ``c log2 c`` over those counts follow in
     grouped aggregates, so a feature may have any number of values.
     """
-    joined = rows.join(lookup(picks.select("dataset", F.col("s").cast("int"))), "dataset")
+    joined = rows.join(picks.select("dataset", F.col("s").cast("int")), "dataset")
     cells = _checkpointed(
         joined.select(
             "dataset", "s",

@@ -13,7 +13,6 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.sources.tables import lookup
 
 
 def label_text(label: Column) -> Column:
@@ -45,11 +44,10 @@ def label_dictionary(rows: DataFrame, by: list[str] | None = None,
 def encode_labels(rows: DataFrame, dictionary: DataFrame, by: list[str]) -> DataFrame:
     """Attach ``label_index`` to each row by joining its group's dictionary.
 
-    The dictionary has one row per (group, label), bounded by the catalogue
-    times the label count, so it is broadcast after a size check.
+    The dictionary has one row per (group, label); adaptive execution
+    broadcasts it while it is small.
     """
-    d = lookup(dictionary.select(*by, "label", "label_index"))
-    return rows.join(d, [*by, "label"])
+    return rows.join(dictionary.select(*by, "label", "label_index"), [*by, "label"])
 
 
 def indexer_for(label_texts: list[str], input_col: str = "label",

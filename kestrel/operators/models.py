@@ -34,10 +34,11 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.vectorized import judged_params
 from kestrel.operators.labels import decode_columns, indexer_for, label_dictionary, label_text
 from kestrel.session import fit_parallelism
 from kestrel.sources.staging import stage_by_dataset
@@ -53,6 +54,8 @@ LABEL_INDEX = "label_index"
 # Seed of every randomised learner, so reruns on the same partitioning agree.
 SEED = 42
 
+# Stands for 0 in a weighted naive Bayes fit, far below any rounding of its results.
+LEAST_WEIGHT = 1e-15
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,6 @@ MODELS: dict[str, ModelKind] = {
 CLASSIFIERS = [k for k, v in MODELS.items() if v.family == CLASSIFICATION]
 REGRESSORS = [k for k, v in MODELS.items() if v.family == REGRESSION]
 
-APPLIED = "applied"
-IGNORED = "ignored_unknown"
-REJECTED = "rejected_value"
-
 
 def model_kind(name: str) -> ModelKind:
     """Look a model up by its exact name; any other name is an error."""
@@ -93,25 +92,14 @@ def model_kind(name: str) -> ModelKind:
         raise ValueError(f"unknown model {name!r}; known: {sorted(MODELS)}") from None
 
 
-def check_params(name: str, params: dict | None) -> list[tuple[str, str, str]]:
-    """Say, per override, whether it is applied, ignored as unknown or rejected.
+def converters(name: str) -> dict[str, Callable]:
+    """The converter of every parameter that the named model takes."""
+    return {p.name: p.typeConverter for p in model_kind(name).factory().params}
 
-    Values go through PySpark's parameter converters: ``1`` is accepted for a
-    double, ``5.0`` for an integer, ``False`` for a boolean; ``5.5`` for an
-    integer or ``"four"`` for a number is rejected.
-    """
-    est = model_kind(name).factory()
-    out = []
-    for key, value in (params or {}).items():
-        if not est.hasParam(key):
-            out.append((key, IGNORED, "no such parameter"))
-            continue
-        try:
-            est._set(**{key: value})
-            out.append((key, APPLIED, repr(value)))
-        except (TypeError, ValueError) as exc:
-            out.append((key, REJECTED, str(exc).splitlines()[0][:200]))
-    return out
+
+def check_params(name: str, params: dict | None) -> list[tuple[str, str, str]]:
+    """:func:`judged_params` for the overrides of one model."""
+    return judged_params(converters(name), params or {})
 
 
 def build_estimator(name: str, params: dict | None = None, label_col: str | None = None):
@@ -164,7 +152,9 @@ def fit_one(name: str, rows: DataFrame, params: dict | None = None,
     weight = est.getOrDefault("weightCol") if est.hasParam("weightCol") and est.isSet("weightCol") else None
     data = with_vector(rows)
     if weight:
-        data = data.withColumn(weight, F.coalesce(F.col(weight), F.lit(1.0)))
+        value = F.coalesce(F.col(weight), F.lit(1.0))
+        # Naive Bayes cannot fit a label of no weight at all.
+        data = data.withColumn(weight, F.greatest(value, F.lit(LEAST_WEIGHT)) if name == "naive_bayes" else value)
     return Pipeline(stages=[*stages, est]).fit(data)
 
 
@@ -256,14 +246,31 @@ def predict_per_dataset(models: dict[str, PipelineModel], rows: DataFrame,
 
 
 def save_models(models: dict[str, PipelineModel], root: str) -> dict[str, str]:
-    """Save each dataset's pipeline under ``root/<dataset>``, overwriting."""
+    """Save each dataset's pipeline under ``root/<dataset>``, overwriting.
+
+    The label dictionaries of classifiers (``dataset, label_index, label``)
+    are also a table, ``root/_labels``.
+    """
     paths = {ds: f"{root.rstrip('/')}/{ds}" for ds in models}
+
+    def save(ds: str) -> None:
+        models[ds].write().overwrite().save(paths[ds])
+        if labels_of(models[ds]) is not None:
+            write_dictionary(models[ds], f"{root.rstrip('/')}/_labels/dataset={ds}")
+
     if models:
         with ThreadPoolExecutor(max_workers=min(8, len(models))) as pool:
-            list(pool.map(lambda ds: models[ds].write().overwrite().save(paths[ds]), models))
+            list(pool.map(save, models))
     return paths
 
 
+def write_dictionary(model: PipelineModel, path: str) -> None:
+    """Write a classifier's labels as the table ``label_index, label``."""
+    spark = SparkSession.active()
+    spark.createDataFrame(list(enumerate(labels_of(model))), "label_index int, label double").coalesce(
+        1).write.mode("overwrite").parquet(path)
+
+
 def load_models(paths: dict[str, str]) -> dict[str, PipelineModel]:
     """Load pipelines by path; the model type is read from the saved metadata."""
     if not paths:

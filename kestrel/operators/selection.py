@@ -67,23 +67,21 @@ def select_features(rows: DataFrame, methods: list[str], k: int) -> DataFrame:
     return spark.createDataFrame(out, RESULT)
 
 
-def report_lines(selected: DataFrame, methods: list[str], datasets: list[str]) -> DataFrame:
-    """One line per dataset and method: the name, then the positions, tab-separated.
+def report_of(selected: DataFrame, slots: DataFrame, key: str) -> DataFrame:
+    """One line per slot (``key, method_pos, method``): the name, then the positions, tab-separated.
 
-    A method that chose nothing still gets its line (the name alone).  The
-    slots (datasets x requested methods) are a small table built up front.
+    A method that chose nothing still gets its line (the name alone).
     """
-    spark = selected.sparkSession
-    slots = spark.createDataFrame(
+    per_slot = selected.groupBy(key, "method_pos").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "feature"))).alias("picks"))
+    positions = F.coalesce(F.col("picks.feature").cast("array<string>"), F.array().cast("array<string>"))
+    return slots.join(per_slot, [key, "method_pos"], "left").select(
+        key, "method_pos", F.concat_ws("\t", "method", positions).alias("line"))
+
+
+def report_lines(selected: DataFrame, methods: list[str], datasets: list[str]) -> DataFrame:
+    """The report of :func:`select_features`: a line per dataset and method asked for."""
+    slots = selected.sparkSession.createDataFrame(
         [(ds, pos, m) for ds in datasets for pos, m in enumerate(methods, start=1)],
         "dataset string, method_pos int, method string")
-    per_slot = selected.groupBy("dataset", "method_pos").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "feature"))).alias("picks"))
-    empty = F.array().cast("array<struct<rank:int,feature:int>>")
-    return slots.join(per_slot, ["dataset", "method_pos"], "left").select(
-        "dataset", "method_pos",
-        F.concat_ws("\t", F.concat(
-            F.array(F.col("method")),
-            F.transform(F.coalesce("picks", empty), lambda p: p["feature"].cast("string")),
-        )).alias("line"),
-    )
+    return report_of(selected, slots, "dataset")

@@ -16,13 +16,12 @@ the first few pending days, which is how an operator applies one day at a time.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans.ingest import training_rows
-from kestrel.session import path_exists, scratch_root
+from kestrel.session import output_path, path_exists
 
 TABLE_COLUMNS = ("line_id", "dataset", "features", "label", "weight", "first_batch")
 
@@ -80,7 +79,6 @@ def merge_daily_training_batches(spark: SparkSession, folder: str) -> DataFrame:
     The table folder is stable under the scratch root, so a second run
     resumes after the last applied day and leaves earlier rows unchanged.
     """
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    table = f"{scratch_root(spark)}/merged/training-{digest}"
+    table = output_path(spark, folder, "merged-training")
     apply_daily_batches(spark, training_rows(spark, folder), table)
     return read_merged(spark, table)

@@ -2,7 +2,7 @@
 
 Every job is ``job(spark, folder) -> DataFrame`` over the landing tables in
 ``folder``.  Status of a line is computed map-side (one projection after a
-broadcast catalogue lookup); the only shuffles are the de-duplication by
+join with the catalogue); the only shuffles are the de-duplication by
 ``line_id`` and small grouped counts, all keyed so that a hot dataset is
 spread over many tasks (line ids, file names) before it is summed per
 dataset.
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import output_path
 from kestrel.sources import lines as L
+from kestrel.sources.staging import rebalanced
 from kestrel.sources.tables import (
     LINE_TABLES,
     lines,
-    lookup,
     selection_catalogue,
     tsv_catalogue,
 )
@@ -60,9 +62,20 @@ def selection_rows(spark: SparkSession, folder: str) -> DataFrame:
     return L.libsvm_rows(lines(spark, folder, "libsvm_lines"), selection_catalogue(spark, folder))
 
 
+def _written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed training rows: features, label and optional weight per valid line."""
-    return training_rows(spark, folder)
+    """Typed training rows: features, label and optional weight per valid line.
+
+    Writes the typed table, the quarantine and the counts per dataset (see
+    :func:`ingest_labelled_to_tables`), and returns the table.
+    """
+    root = output_path(spark, folder, "ingest-labelled")
+    ingest_labelled_to_tables(spark, folder, root)
+    return _written(spark, f"{root}/table", training_rows(spark, folder))
 
 
 def quarantine_labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +86,14 @@ def quarantine_labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_unlabelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed scoring rows per valid unlabelled line."""
-    return scoring_rows(spark, folder)
+    """Typed scoring rows per valid unlabelled line.
+
+    Writes the typed table, the quarantine and the counts per dataset (see
+    :func:`ingest_unlabelled_to_tables`), and returns the table.
+    """
+    root = output_path(spark, folder, "ingest-unlabelled")
+    ingest_unlabelled_to_tables(spark, folder, root)
+    return _written(spark, f"{root}/table", scoring_rows(spark, folder))
 
 
 def quarantine_unlabelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +104,14 @@ def quarantine_unlabelled_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_libsvm(spark: SparkSession, folder: str) -> DataFrame:
-    """Sparse labelled rows of selection datasets with 0-based positions."""
-    return selection_rows(spark, folder)
+    """Sparse labelled rows of selection datasets with 0-based positions.
+
+    Writes the typed table, the quarantine and the counts per dataset (see
+    :func:`ingest_libsvm_to_tables`), and returns the table.
+    """
+    root = output_path(spark, folder, "ingest-libsvm")
+    ingest_libsvm_to_tables(spark, folder, root)
+    return _written(spark, f"{root}/table", selection_rows(spark, folder))
 
 
 def quarantine_libsvm_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,14 +139,13 @@ def _line_status(spark: SparkSession, folder: str) -> DataFrame:
     """
     tsv = tsv_catalogue(spark, folder).select("dataset", F.col("n_features").cast("int"))
     sel = selection_catalogue(spark, folder).select("dataset", F.col("n_features").cast("int"))
-    tsv_b, sel_b = lookup(tsv), lookup(sel)
 
     def status_of(reason):
         return F.when(reason.isNull(), "valid").otherwise("invalid")
 
     train = (
         lines(spark, folder, "train_lines")
-        .join(tsv_b, "dataset", "left")
+        .join(tsv, "dataset", "left")
         .select(
             F.lit("train_lines").alias("source"), "dataset", "line_id", "file_name",
             status_of(L.labelled_reason(F.col("line"), F.col("n_features"))).alias("status"),
@@ -129,7 +153,7 @@ def _line_status(spark: SparkSession, folder: str) -> DataFrame:
     )
     score = (
         lines(spark, folder, "score_lines")
-        .join(tsv_b, "dataset", "left")
+        .join(tsv, "dataset", "left")
         .select(
             F.lit("score_lines").alias("source"), "dataset", "line_id", "file_name",
             status_of(L.unlabelled_reason(F.col("line"), F.col("n_features"))).alias("status"),
@@ -137,7 +161,7 @@ def _line_status(spark: SparkSession, folder: str) -> DataFrame:
     )
     libsvm = (
         lines(spark, folder, "libsvm_lines")
-        .join(sel_b, "dataset", "left")
+        .join(sel, "dataset", "left")
         .select(
             F.lit("libsvm_lines").alias("source"), "dataset", "line_id", "file_name",
             F.when(L.libsvm_is_comment(F.col("line")), "comment")
@@ -255,7 +279,7 @@ def changed_datasets(spark: SparkSession, folder: str, last_run: dt.datetime) ->
         F.count(F.when(F.col("ingested_at") < F.lit(last_run), 1)).alias("n_before"),
         F.count(F.when(F.col("ingested_at") >= F.lit(last_run), 1)).alias("n_new"),
     )
-    cat = lookup(tsv_catalogue(spark, folder).select("dataset"))
+    cat = tsv_catalogue(spark, folder).select("dataset")
     return cat.join(counts, "dataset", "left").select(
         "dataset",
         F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before"),
@@ -264,17 +288,12 @@ def changed_datasets(spark: SparkSession, folder: str, last_run: dt.datetime) ->
     )
 
 
-def retrain_changed_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Datasets with valid training lines since the last run (2026-10-01 UTC)."""
-    return changed_datasets(spark, folder, LAST_TRAINING_RUN)
-
-
 def scored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per TSV dataset with scoring rows: valid and rejected distinct line ids."""
     cat = tsv_catalogue(spark, folder).select("dataset", F.col("n_features").cast("int"))
     status = (
         lines(spark, folder, "score_lines")
-        .join(lookup(cat), "dataset")
+        .join(cat, "dataset")
         .select(
             "dataset", "line_id",
             L.unlabelled_reason(F.col("line"), F.col("n_features")).isNull().alias("ok"),
@@ -291,77 +310,40 @@ def scored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validation_counts(parsed: DataFrame) -> DataFrame:
-    """Valid and invalid counts per dataset of a parsed line table."""
-    return parsed.groupBy("dataset").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"),
-    )
-
-
-def _write_split(parsed: DataFrame, good: DataFrame, root: str, datasets: list[str],
-                 partition: bool) -> dict[str, dict[str, int]]:
-    """Write valid rows and quarantined lines; per-dataset counts observed on the writes."""
-    from pyspark.sql import Observation
-
-    counts: dict[str, dict[str, int]] = {}
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "dataset", "file_name", "line", "reason")
-    for label, df, path, by in [("n_valid", good, f"{root}/table", partition),
-                                ("n_invalid", bad, f"{root}/quarantine", False)]:
-        obs = Observation()
-        exprs = [F.count_if(F.col("dataset") == ds).alias(f"d{i}") for i, ds in enumerate(datasets)]
-        observed = (df.hint("rebalance", "dataset") if by else df).observe(
-            obs, F.count(F.lit(1)).alias("all"), *exprs)
-        writer = observed.write.mode("overwrite")
-        (writer.partitionBy("dataset") if by else writer).parquet(path)
-        got = obs.get
-        for i, ds in enumerate(datasets):
-            counts.setdefault(ds, {})[label] = int(got[f"d{i}"])
-    return counts
-
-
-def _ingest_to(spark: SparkSession, folder: str, root: str, table: str, parse, cat) -> DataFrame:
-    from pyspark import StorageLevel
-
-    raw = L.distinct_lines(lines(spark, folder, table))
-    datasets = sorted(r["dataset"] for r in raw.select("dataset").distinct().collect())
-    parsed = parse(raw, cat).persist(StorageLevel.MEMORY_AND_DISK)
+def _ingest_to(parsed: DataFrame, columns: list[str], root: str) -> DataFrame:
+    """Write the valid rows, the quarantine and the counts of a parsed line table."""
+    comment = F.col("comment") if "comment" in parsed.columns else F.lit(False)
+    valid, invalid = ~comment & F.col("reason").isNull(), F.col("reason").isNotNull()
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if table == "libsvm_lines":
-            good = parsed.where(~F.col("comment") & F.col("reason").isNull()).select(
-                "line_id", "dataset", "label", "indices", "vals", "n_features")
-        elif table == "train_lines":
-            good = parsed.where(F.col("reason").isNull()).select(
-                "line_id", "dataset", "file_name", "features", "label", "weight", "ingested_at")
-        else:
-            good = parsed.where(F.col("reason").isNull()).select(
-                "line_id", "dataset", "file_name", "features", "ingested_at")
-        counts = _write_split(parsed, good, root, datasets, partition=True)
-        rows = [(ds, c.get("n_valid", 0), c.get("n_invalid", 0)) for ds, c in sorted(counts.items())]
-        report = spark.createDataFrame(rows, "dataset string, n_valid bigint, n_invalid bigint")
-        if table == "libsvm_lines":
-            comments = parsed.where(F.col("comment")).groupBy("dataset").agg(
-                F.count("*").cast("bigint").alias("n_comment"))
-            report = report.join(comments, "dataset", "left").fillna(0, ["n_comment"])
-        return report
+        rebalanced(parsed.where(valid).select(*columns)).write.mode("overwrite").partitionBy(
+            "dataset").parquet(f"{root}/table")
+        parsed.where(invalid).select("line_id", "dataset", "file_name", "line", "reason").write.mode(
+            "overwrite").parquet(f"{root}/quarantine")
+        counts = parsed.groupBy("dataset").agg(
+            F.count_if(valid).alias("n_valid"), F.count_if(invalid).alias("n_invalid"),
+            F.count_if(comment).alias("n_comment"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts")
     finally:
         parsed.unpersist()
+    return parsed.sparkSession.read.schema(counts.schema).parquet(f"{root}/counts")
 
 
 def ingest_labelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Parse labelled lines once; write the typed table partitioned by dataset and the
-    quarantine under ``root``; return valid and invalid counts per dataset."""
-    return _ingest_to(spark, folder, root, "train_lines", L.parse_labelled, tsv_catalogue(spark, folder))
+    quarantine under ``root``; write and return valid and invalid counts per dataset."""
+    columns = ["line_id", "dataset", "file_name", "features", "label", "weight", "ingested_at"]
+    return _ingest_to(_labelled(spark, folder), columns, root)
 
 
 def ingest_unlabelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Parse scoring lines once; write typed rows and the quarantine; return counts."""
-    return _ingest_to(spark, folder, root, "score_lines", L.parse_unlabelled, tsv_catalogue(spark, folder))
+    columns = ["line_id", "dataset", "file_name", "features", "ingested_at"]
+    return _ingest_to(_unlabelled(spark, folder), columns, root)
 
 
 def ingest_libsvm_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Parse LIBSVM lines once; write sparse rows and the quarantine; return valid,
     invalid and comment counts per dataset."""
-    return _ingest_to(spark, folder, root, "libsvm_lines", L.parse_libsvm,
-                      selection_catalogue(spark, folder))
+    columns = ["line_id", "dataset", "label", "indices", "vals", "n_features"]
+    return _ingest_to(_libsvm(spark, folder), columns, root)

@@ -13,7 +13,7 @@ from kestrel.plans.ingest import training_rows
 from kestrel.session import scratch_root
 from kestrel.sources.embeddings import quality_labels
 from kestrel.sources.staging import stage_by_dataset
-from kestrel.sources.tables import catalogue, lookup, read_table
+from kestrel.sources.tables import catalogue, read_table
 
 # Tree learners consider at most this many bins per continuous feature.
 MAX_BINS = 32
@@ -36,7 +36,7 @@ FROM c
 
 
 def _classification_rows(spark: SparkSession, folder: str) -> DataFrame:
-    cls = lookup(catalogue(spark, folder).where(F.col("task") == "classification").select("dataset"))
+    cls = catalogue(spark, folder).where(F.col("task") == "classification").select("dataset")
     return training_rows(spark, folder).join(cls, "dataset", "left_semi")
 
 
@@ -48,7 +48,7 @@ def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each classification training row with its label's class index."""
-    rows = _classification_rows(spark, folder)
+    rows = stage_by_dataset(_classification_rows(spark, folder).select("line_id", "dataset", "label"), "labels")
     return attach_index(rows, dictionary_of(rows, ["dataset"]), ["dataset"]).select(
         "line_id", "dataset", "label", "label_index")
 
@@ -115,7 +115,7 @@ def feature_split_candidates(spark: SparkSession, folder: str) -> DataFrame:
             "x", [i / MAX_BINS for i in range(1, MAX_BINS)], 10_000).alias("quantiles"),
     ).checkpoint(eager=True)
     # Exact distinct values only where the estimate is near or below the limit.
-    few = lookup(sketch.where(F.col("approx_distinct") <= 2 * MAX_BINS).select("dataset", "feature"))
+    few = sketch.where(F.col("approx_distinct") <= 2 * MAX_BINS).select("dataset", "feature")
     values = cells.join(few, ["dataset", "feature"], "left_semi").select(
         "dataset", "feature", "x").distinct()
     n_values = values.groupBy("dataset", "feature").agg(F.count("*").alias("n_distinct"))

@@ -9,25 +9,22 @@ and criterion is computed once and cut to each request's ``k``.
 from __future__ import annotations
 
 import json
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.vectorized import json_object_status
+from kestrel.functions.vectorized import APPLIED, json_object_status, judged_params
 from kestrel.operators import models as M
-from kestrel.operators.information import CRITERIA, select_features
-from kestrel.operators.lasso import lasso_selection
+from kestrel.operators.information import select_features
+from kestrel.operators.lasso import lasso_searches
+from kestrel.operators.selection import METHODS, report_of
 from kestrel.plans.ingest import scoring_rows, selection_rows, training_rows
-from kestrel.session import fit_parallelism, scratch_root
+from kestrel.session import fit_parallelism, output_path
 from kestrel.sources.staging import stage_by_dataset
-from kestrel.sources.tables import catalogue, lookup, read_table
-
-log = logging.getLogger(__name__)
-
-METHODS = (*CRITERIA, "lasso")
+from kestrel.sources.tables import catalogue, read_table, selection_catalogue, tsv_catalogue
 
 VALIDATE_SELECTION_REQUESTS_SQL = """
 SELECT r.request_id,
@@ -56,8 +53,7 @@ _json_object_check = F.pandas_udf(json_object_status, T.StringType())
 def spec_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every spec with ``status`` (first failing check) and model ``family``."""
     specs = read_table(spark, folder, "model_specs")
-    tsv = lookup(catalogue(spark, folder).where(F.col("task").isin("classification", "regression"))
-                 .select("dataset", F.lit(True).alias("registered")))
+    tsv = tsv_catalogue(spark, folder).select("dataset", F.lit(True).alias("registered"))
     family = F.create_map(*[x for name, kind in M.MODELS.items() for x in (F.lit(name), F.lit(kind.family))])
     fam = F.element_at(family, F.col("model_name"))
     return specs.join(tsv, "dataset", "left").select(
@@ -83,20 +79,25 @@ def _ok_specs(spark: SparkSession, folder: str) -> list:
 def validate_model_params(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec and parameter: applied, ignored as unknown, or rejected for its value.
 
-    The spec table is a small, fixed request log; each override is checked
-    against the named estimator's parameter converters.
+    The parameters that each model takes are looked up once; tasks then put
+    every override through the converter of its parameter.
     """
-    out = []
-    for spec_id, _, name, params in _ok_specs(spark, folder):
-        for key, status, detail in M.check_params(name, params):
-            out.append((spec_id, name, key, status, detail))
-    return spark.createDataFrame(
-        out, "spec_id bigint, model_name string, param string, status string, detail string")
+    converters = {name: M.converters(name) for name in M.MODELS}
+
+    def check(batches):
+        for batch in batches:
+            rows = [(spec_id, name, *judged) for spec_id, name, params in batch.itertuples(index=False)
+                    for judged in judged_params(converters[name], json.loads(params))]
+            yield pd.DataFrame(rows, columns=["spec_id", "model_name", "param", "status", "detail"])
+
+    ok = spec_status(spark, folder).where((F.col("status") == "ok") & F.col("params").isNotNull())
+    return ok.select("spec_id", "model_name", "params").mapInPandas(
+        check, "spec_id bigint, model_name string, param string, status string, detail string")
 
 
 def _usable(name: str, params: dict) -> dict:
     """The overrides that convert; unknown names and bad values are left out."""
-    return {k: params[k] for k, s, _ in M.check_params(name, params) if s == M.APPLIED}
+    return {k: params[k] for k, s, _ in M.check_params(name, params) if s == APPLIED}
 
 
 SPEC_RESULT = ("spec_id bigint, dataset string, model_name string, status string, "
@@ -111,7 +112,7 @@ def train_specs(spark: SparkSession, folder: str):
     dicts = M.dictionaries(staged.where(F.col("dataset").isin(*needed))) if needed else {}
     counts = {r["dataset"]: int(r["n"]) for r in
               staged.groupBy("dataset").agg(F.count("*").alias("n")).collect()}
-    root = f"{scratch_root(spark)}/models/specs"
+    root = output_path(spark, folder, "models/specs")
 
     def job(spec):
         spec_id, ds, name, params = spec
@@ -168,7 +169,7 @@ def score_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     obs = Observation()
     observed = union.observe(obs, F.count(F.lit(1)).alias("total"),
                              *[F.count_if(F.col("spec_id") == s).alias(f"s{s}") for s in ids])
-    out = f"{scratch_root(spark)}/predictions/specs"
+    out = output_path(spark, folder, "predictions/specs")
     observed.write.mode("overwrite").partitionBy("spec_id").json(out)
     got = obs.get
     names = {r[0]: r[2] for r in results}
@@ -192,7 +193,7 @@ def train_all_models_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
     cls = [ds for ds in present if tasks[ds] == M.CLASSIFICATION]
     dicts = M.dictionaries(staged.where(F.col("dataset").isin(*cls))) if cls else {}
     negative = M.negative_datasets(staged.where(F.col("dataset").isin(*cls))) if cls else set()
-    root = f"{scratch_root(spark)}/models/all"
+    root = output_path(spark, folder, "models/all")
     pairs = [(ds, name) for ds in present
              for name in (M.CLASSIFIERS if tasks[ds] == M.CLASSIFICATION else M.REGRESSORS)]
 
@@ -222,8 +223,7 @@ def train_all_models_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every selection request with ``status`` and ``k_used``."""
     req = read_table(spark, folder, "selection_requests")
-    sel = lookup(catalogue(spark, folder).where(F.col("task") == "selection")
-                 .select("dataset", F.col("n_features").alias("width")))
+    sel = selection_catalogue(spark, folder).select("dataset", F.col("n_features").alias("width"))
     known = F.forall("methods", lambda m: m.isin(*METHODS))
     status = (
         F.when(F.col("width").isNull(), "unknown_dataset")
@@ -271,18 +271,10 @@ def run_requests(spark: SparkSession, folder: str) -> tuple[list, list]:
     paths: dict[tuple[str, str], list] = {}
     for ds, m, rank, j, s in ranked:
         paths.setdefault((ds, m), []).append((rank, j, s))
-    # Lasso searches depend on k; searches of different datasets run together.
-    pending = sorted({(ds, k) for _, _, m, ds, k in slots if m == "lasso"})
-    lasso: dict[tuple[str, int], list] = {}
-    while pending:
-        wave: dict[str, int] = {}
-        for ds, k in pending:
-            wave.setdefault(ds, k)
-        pending = [(ds, k) for ds, k in pending if wave.get(ds) != k]
-        for ds, k in wave.items():
-            lasso[(ds, k)] = []
-        for ds, r, j, s in lasso_selection(rows.where(F.col("dataset").isin(*wave)), wave):
-            lasso[(ds, wave[ds])].append((r, j, s))
+    asked: dict[str, list[int]] = {}
+    for ds, k in sorted({(ds, k) for _, _, m, ds, k in slots if m == "lasso"}):
+        asked.setdefault(ds, []).append(k)
+    lasso = lasso_searches(rows, asked) if asked else {}
     out = []
     for rid, pos, m, ds, k in slots:
         picked = lasso.get((ds, k), []) if m == "lasso" else paths.get((ds, m), [])[:k]
@@ -290,32 +282,25 @@ def run_requests(spark: SparkSession, folder: str) -> tuple[list, list]:
     return out, [(rid, pos, m) for rid, pos, m, _, _ in slots]
 
 
+def run_and_report(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Run every valid request and write the report as a text folder, replacing an earlier one.
+
+    Returns the chosen features and the report, one line per request and method.
+    """
+    out, slots = run_requests(spark, folder)
+    results = spark.createDataFrame(out, REQUEST_RESULT)
+    report = report_of(results, spark.createDataFrame(slots, "request_id bigint, method_pos int, method string"),
+                       "request_id")
+    report.orderBy("request_id", "method_pos").select("line").write.mode("overwrite").text(
+        output_path(spark, folder, "reports/selection"))
+    return results, report
+
+
 def select_by_request(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid request's methods, in order, on its dataset with its k."""
-    out, _ = run_requests(spark, folder)
-    return spark.createDataFrame(out, REQUEST_RESULT)
-
-
-def selection_report(results: DataFrame, slots: DataFrame) -> DataFrame:
-    """One tab-separated line per request and method: the name, then the positions."""
-    per_slot = results.groupBy("request_id", "method_pos").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "feature"))).alias("picks"))
-    return slots.join(per_slot, ["request_id", "method_pos"], "left").select(
-        "request_id", "method_pos",
-        F.concat_ws("\t", F.concat(
-            F.array(F.col("method")),
-            F.transform(F.coalesce("picks", F.array().cast("array<struct<rank:int,feature:int>>")),
-                        lambda p: p["feature"].cast("string")),
-        )).alias("line"),
-    )
+    """Every valid request's methods, in order, on its dataset with its k; also writes the report."""
+    return run_and_report(spark, folder)[0]
 
 
 def write_selection_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the selection report as a text folder (replacing it) and return its lines."""
-    out, slots = run_requests(spark, folder)
-    results = spark.createDataFrame(out, REQUEST_RESULT)
-    slot_df = spark.createDataFrame(slots, "request_id bigint, method_pos int, method string")
-    report = selection_report(results, slot_df)
-    path = f"{scratch_root(spark)}/reports/selection"
-    report.orderBy("request_id", "method_pos").select("line").write.mode("overwrite").text(path)
-    return report
+    """The lines of the selection report, after writing it."""
+    return run_and_report(spark, folder)[1]

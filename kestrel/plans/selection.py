@@ -15,7 +15,8 @@ from kestrel.operators.information import (
 from kestrel.operators.lasso import indexed, lasso_selection, penalty_path, select_dense
 from kestrel.plans.ingest import selection_rows
 from kestrel.sources.embeddings import clean_embeddings, sign_rows
-from kestrel.sources.tables import lookup, selection_catalogue
+from kestrel.sources.staging import stage_by_dataset
+from kestrel.sources.tables import selection_catalogue
 
 # Features picked per dataset by the catalogue-wide selection jobs.
 DEFAULT_K = 10
@@ -42,7 +43,7 @@ def select_mim(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("n_features") - 1)).alias("feature"))
     rows = selection_rows(spark, folder)
     rel = relevance_table(rows)
-    present = positions.join(lookup(rel.select("dataset").distinct()), "dataset", "left_semi")
+    present = positions.join(rel.select("dataset").distinct(), "dataset", "left_semi")
     return top_by_relevance(rel, present, DEFAULT_K)
 
 
@@ -84,7 +85,7 @@ def relevance_scores(spark: SparkSession, folder: str) -> DataFrame:
     h_label = rel.select("dataset", "h_label").distinct()
     return (
         _positions(spark, folder)
-        .join(lookup(h_label), "dataset")
+        .join(h_label, "dataset")
         .join(rel.drop("h_label", "n"), ["dataset", "feature"], "left")
         .select(
             "dataset",
@@ -103,7 +104,7 @@ def feature_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     A HyperLogLog sketch per position (1% relative error) merges map-side, so
     the cost does not depend on how many distinct values a feature has.
     """
-    rows = selection_rows(spark, folder)
+    rows = stage_by_dataset(selection_rows(spark, folder), "cardinality-rows")
     n_rows = rows.groupBy("dataset").agg(F.count("*").alias("n_rows"))
     entries = rows.select(
         "dataset",
@@ -116,7 +117,7 @@ def feature_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     has_zero = F.coalesce(F.col("n_nonzero_rows"), F.lit(0)) < F.col("n_rows")
     return (
         _positions(spark, folder)
-        .join(lookup(n_rows), "dataset")
+        .join(n_rows, "dataset")
         .join(nonzero, ["dataset", "feature"], "left")
         .select(
             "dataset",
@@ -145,7 +146,7 @@ def embeddings_select_all_criteria(spark: SparkSession, folder: str) -> DataFram
 
 def select_lasso(spark: SparkSession, folder: str) -> DataFrame:
     """About 10 features per two-label selection dataset by the L1 penalty search."""
-    rows = selection_rows(spark, folder)
+    rows = stage_by_dataset(selection_rows(spark, folder), "lasso-rows")
     widths = {r["dataset"]: int(r["n_features"])
               for r in selection_catalogue(spark, folder).collect()}
     found = lasso_selection(rows, {d: min(DEFAULT_K, w) for d, w in widths.items()})
@@ -154,7 +155,7 @@ def select_lasso(spark: SparkSession, folder: str) -> DataFrame:
 
 def lasso_penalty_path(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero L1 coefficients at a fixed penalty ladder per two-label dataset."""
-    found = penalty_path(selection_rows(spark, folder))
+    found = penalty_path(stage_by_dataset(selection_rows(spark, folder), "lasso-rows"))
     return spark.createDataFrame(found, "dataset string, reg_param double, nnz int, n_rows bigint")
 
 

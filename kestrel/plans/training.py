@@ -9,18 +9,25 @@ predictions in terms of the original labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import models as M
-from kestrel.plans.ingest import scoring_rows, training_rows
-from kestrel.session import scratch_root
-from kestrel.sources.tables import catalogue, lookup
+from kestrel.plans.ingest import LAST_TRAINING_RUN, changed_datasets, scoring_rows, training_rows
+from kestrel.session import output_path, path_exists
+from kestrel.sources.staging import rebalanced
+from kestrel.sources.tables import catalogue
+
+
+SAVED_SCORES = ("line_id bigint, dataset string, model_name string, model_version string, "
+                "prediction double, probability array<double>")
 
 
 def _task_rows(spark: SparkSession, folder: str, task: str, rows: DataFrame | None = None) -> DataFrame:
     rows = rows if rows is not None else training_rows(spark, folder)
-    cat = lookup(catalogue(spark, folder).where(F.col("task") == task).select("dataset"))
+    cat = catalogue(spark, folder).where(F.col("task") == task).select("dataset")
     return rows.join(cat, "dataset", "left_semi")
 
 
@@ -28,10 +35,10 @@ def _widths(spark: SparkSession, folder: str) -> dict[str, int]:
     return {r["dataset"]: int(r["n_features"]) for r in catalogue(spark, folder).collect()}
 
 
-def model_root(spark: SparkSession, name: str, params: dict | None = None) -> str:
-    """Where the models of one family (and override set) are saved, one folder per dataset."""
+def model_root(spark: SparkSession, folder: str, name: str, params: dict | None = None) -> str:
+    """Where the models of one kind (and override set) are saved, one folder per dataset."""
     suffix = "".join(f"-{k}={v}" for k, v in sorted((params or {}).items()))
-    return f"{scratch_root(spark)}/models/{name}{suffix}"
+    return output_path(spark, folder, f"models/{name}{suffix}")
 
 
 def train_models(spark: SparkSession, folder: str, name: str, params: dict | None = None,
@@ -45,7 +52,11 @@ def train_models(spark: SparkSession, folder: str, name: str, params: dict | Non
     reloaded pipelines are returned: they carry no training summary, which
     would otherwise tie every scoring task to the driver's session.  Jobs that
     only read fitted parameters pass ``reload=False``.
+
+    With ``exclude_negative``, datasets with negative features get no model and
+    are listed with the reason in ``<model root>/_refused``.
     """
+    root = model_root(spark, folder, name, params)
     kind = M.model_kind(name)
     rows = _task_rows(spark, folder, kind.family)
     if only is not None:
@@ -55,15 +66,25 @@ def train_models(spark: SparkSession, folder: str, name: str, params: dict | Non
     if exclude_negative:
         refused = M.negative_datasets(rows)
         datasets = [d for d in datasets if d not in refused]
+        if only is None:
+            _refusals(spark, refused).write.mode("overwrite").parquet(f"{root}/_refused")
     models = M.fit_per_dataset(name, rows, datasets, params, staged=False)
     if save:
-        paths = M.save_models(models, model_root(spark, name, params))
+        paths = M.save_models(models, root)
+        trained = f"{root}/_trained"  # made by a full training, extended by later ones of some datasets
+        if only is None or path_exists(spark, trained):
+            _df(spark, [(ds,) for ds in models], "dataset string").write.mode(
+                "overwrite" if only is None else "append").parquet(trained)
         if reload:
             # Later steps use the saved units, as a separate scoring run would.
             models = M.load_models(paths)
     return models, rows
 
 
+def _refusals(spark: SparkSession, datasets: set[str]) -> DataFrame:
+    return _df(spark, [(d, "negative features") for d in sorted(datasets)], "dataset string, reason string")
+
+
 def _df(spark: SparkSession, data: list, schema: str) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
@@ -85,14 +106,14 @@ def train_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are ``dataset, term, coefficient`` with term -1 the intercept.
     """
-    models, _ = train_models(spark, folder, "linear_regression", {"solver": "normal"}, reload=False)
+    models, _ = train_models(spark, folder, "linear_regression", reload=False)
     return _df(spark, linear_coefficients(models), "dataset string, term int, coefficient double")
 
 
 def train_linear_regression_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge regression per regression dataset, each line weighted by its weight field."""
     models, _ = train_models(spark, folder, "linear_regression",
-                             {"solver": "normal", "weightCol": "weight"}, reload=False)
+                             {"weightCol": "weight"}, reload=False)
     return _df(spark, linear_coefficients(models), "dataset string, term int, coefficient double")
 
 
@@ -148,8 +169,8 @@ def naive_bayes_parameters(models: dict, with_index: bool = True) -> list[tuple]
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) per classification dataset.
 
-    Datasets with a negative feature value are refused; see
-    :func:`naive_bayes_refusals`.
+    Datasets with a negative feature value are refused and listed beside the
+    models; :func:`naive_bayes_refusals` returns them.
     """
     models, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True,
                              reload=False)
@@ -161,8 +182,7 @@ def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_refusals(spark: SparkSession, folder: str) -> DataFrame:
     """Classification datasets refused by naive Bayes, with the reason."""
     rows = _task_rows(spark, folder, M.CLASSIFICATION)
-    refused = sorted(M.negative_datasets(rows))
-    return _df(spark, [(d, "negative features") for d in refused], "dataset string, reason string")
+    return _refusals(spark, M.negative_datasets(rows))
 
 
 def train_naive_bayes_weighted(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,8 +279,8 @@ def train_gbt_regressor_absolute_loss(spark: SparkSession, folder: str) -> DataF
     shape = _df(spark, [(ds, len(M.predictor(m).trees)) for ds, m in models.items()],
                 "dataset string, n_trees int")
     med = rows.groupBy("dataset").agg(
-        F.percentile_approx("label", 0.5, 1_000_000).alias("median"))
-    mad = rows.join(lookup(med), "dataset").groupBy("dataset").agg(
+        F.percentile_approx("label", 0.5, 10_000).alias("median"))
+    mad = rows.join(med, "dataset").groupBy("dataset").agg(
         F.avg(F.abs(F.col("label") - F.col("median"))).alias("label_mad"))
     return (
         M.label_stats(rows).join(shape, "dataset").join(mad, "dataset")
@@ -285,22 +305,40 @@ def train_random_forest_regressor(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- scoring
 
 
-def score_with(spark: SparkSession, folder: str, name: str, params: dict | None = None,
-               nonnegative_only: bool = False) -> DataFrame:
-    """Train ``name`` per dataset, then score that dataset's scoring rows."""
+def score_rows(spark: SparkSession, folder: str, name: str, models: dict) -> DataFrame:
+    """Score every valid scoring row of the datasets that have a model."""
     kind = M.model_kind(name)
-    models, _ = train_models(spark, folder, name, params, exclude_negative=nonnegative_only)
     rows = _task_rows(spark, folder, kind.family, scoring_rows(spark, folder))
-    if nonnegative_only:
+    if name == "naive_bayes":
         rows = rows.where(F.array_min("features") >= 0)
     staged = M.stage_by_dataset(rows.select("line_id", "dataset", "features"), f"score-{name}")
-    return M.predict_per_dataset(models, staged, _widths(spark, folder),
-                                 kind.family == M.CLASSIFICATION)
+    return M.predict_per_dataset(models, staged, _widths(spark, folder), kind.family == M.CLASSIFICATION)
+
+
+def score_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Train ``name`` per dataset, then score that dataset's scoring rows.
+
+    The predictions are written as JSON lines per dataset, replacing earlier
+    ones, with the number of rows written beside them, and returned as written.
+    """
+    models, _ = train_models(spark, folder, name, exclude_negative=name == "naive_bayes")
+    return delivered(score_rows(spark, folder, name, models), sorted(models), prediction_root(spark, folder, name))
+
+
+def prediction_root(spark: SparkSession, folder: str, name: str) -> str:
+    return output_path(spark, folder, f"predictions/{name}")
+
+
+def delivered(predictions: DataFrame, datasets: list[str], root: str) -> DataFrame:
+    """Write predictions to ``root/rows`` and their counts to ``root/counts``; return the rows."""
+    spark = predictions.sparkSession
+    write_predictions(predictions, f"{root}/rows", datasets).write.mode("overwrite").parquet(f"{root}/counts")
+    return spark.read.schema(predictions.schema).json(f"{root}/rows").select(*predictions.columns)
 
 
 def score_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes scores per scoring line: original label, probabilities by label."""
-    return score_with(spark, folder, "naive_bayes", nonnegative_only=True)
+    return score_with(spark, folder, "naive_bayes")
 
 
 def score_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +348,7 @@ def score_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge regression predictions per scoring line of every regression dataset."""
-    return score_with(spark, folder, "linear_regression", {"solver": "normal"})
+    return score_with(spark, folder, "linear_regression")
 
 
 def score_decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,13 +381,56 @@ def score_random_forest_regressor(spark: SparkSession, folder: str) -> DataFrame
 
 def model_round_trip_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Save every naive Bayes pipeline, load it back by path and score with it."""
-    models, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
-    root = f"{scratch_root(spark)}/models/naive_bayes"
-    loaded = M.load_models(M.save_models(models, root))
-    rows = _task_rows(spark, folder, M.CLASSIFICATION, scoring_rows(spark, folder)).where(
-        F.array_min("features") >= 0)
-    staged = M.stage_by_dataset(rows.select("line_id", "dataset", "features"), "score-nb-loaded")
-    return M.predict_per_dataset(loaded, staged, _widths(spark, folder), True)
+    loaded, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
+    return score_rows(spark, folder, "naive_bayes", loaded)
+
+
+def saved_models(spark: SparkSession, folder: str, name: str) -> dict:
+    """The models of one kind that the last training left, by dataset.
+
+    They are trained only when that has never been done for this folder.
+    """
+    root = model_root(spark, folder, name)
+    if not path_exists(spark, f"{root}/_trained"):
+        train_models(spark, folder, name, exclude_negative=name == "naive_bayes", reload=False)
+    datasets = [r["dataset"] for r in spark.read.parquet(f"{root}/_trained").distinct().collect()]
+    return M.load_models({ds: f"{root}/{ds}" for ds in datasets})
+
+
+def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every dataset with all of its saved models, without fitting any.
+
+    One row per scoring row and model.  ``model_version`` is the identity of the
+    saved pipeline: it stays until the model is trained again.  The predictions
+    are written as JSON lines with the rows scored per dataset, model and
+    version beside them, and returned as written.
+    """
+    by_dataset: dict[str, dict] = {}
+    for name in M.MODELS:
+        for ds, model in saved_models(spark, folder, name).items():
+            by_dataset.setdefault(ds, {})[name] = model
+    rows = M.stage_by_dataset(scoring_rows(spark, folder).select("line_id", "dataset", "features"), "score-saved")
+    widths = _widths(spark, folder)
+    scored = _df(spark, [], SAVED_SCORES)
+    for ds, models in sorted(by_dataset.items()):
+        part = rows.where(F.col("dataset") == ds)
+        for name, model in models.items():
+            M.check_width(model, widths[ds], ds)
+            answers = M.predict(model, part, part.columns)
+            probability = F.col("probability") if "probability" in answers.columns else F.lit(None).cast("array<double>")
+            part = answers.select(*part.columns, F.struct(
+                F.lit(name).alias("model_name"), F.lit(model.uid).alias("model_version"),
+                "prediction", probability.alias("probability")).alias(f"by_{name}"))
+        scored = scored.unionByName(part.select(
+            "line_id", "dataset", F.array_min("features").alias("least"),
+            F.inline(F.array(*[f"by_{name}" for name in models])),
+        ).where((F.col("model_name") != "naive_bayes") | (F.col("least") >= 0)).drop("least"))
+    root = prediction_root(spark, folder, "saved-models")
+    rebalanced(scored).write.mode("overwrite").partitionBy("dataset").json(f"{root}/rows")
+    written = spark.read.schema(scored.schema).json(f"{root}/rows").select(*scored.columns)
+    written.groupBy("dataset", "model_name", "model_version").agg(F.count("*").alias("n_scored")).write.mode(
+        "overwrite").parquet(f"{root}/counts")
+    return written
 
 
 def write_predictions(predictions: DataFrame, root: str, datasets: list[str]) -> DataFrame:
@@ -358,11 +439,9 @@ def write_predictions(predictions: DataFrame, root: str, datasets: list[str]) ->
     One pass: the write is partitioned by dataset and the per-dataset row
     counts are observed on the same scan.  Returns ``dataset, n_written``.
     """
-    from pyspark.sql import Observation
-
     obs = Observation()
     counts = [F.count_if(F.col("dataset") == ds).alias(f"n{i}") for i, ds in enumerate(datasets)]
-    observed = predictions.hint("rebalance", "dataset").observe(
+    observed = rebalanced(predictions).observe(
         obs, F.count(F.lit(1)).alias("total"), *counts)
     observed.write.mode("overwrite").partitionBy("dataset").json(root)
     got = obs.get
@@ -375,39 +454,40 @@ def write_predictions(predictions: DataFrame, root: str, datasets: list[str]) ->
 
 def write_predictions_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write ridge predictions per regression dataset as JSON lines; count rows written."""
-    pred = score_linear_regression(spark, folder)
-    datasets = sorted(r["dataset"] for r in
-                      catalogue(spark, folder).where(F.col("task") == M.REGRESSION).collect())
-    root = f"{scratch_root(spark)}/predictions/linear_regression"
-    report = write_predictions(pred.select("dataset", "line_id", "prediction"), root, datasets)
-    return report.where(F.col("n_written") > 0)
+    score_linear_regression(spark, folder)
+    counts = spark.read.parquet(f"{prediction_root(spark, folder, 'linear_regression')}/counts")
+    return counts.where(F.col("n_written") > 0)
 
 
+# ---------------------------------------------------------------- retraining
 
-def retrain_changed(spark: SparkSession, folder: str, name: str, state: str,
-                    first_run=None) -> DataFrame:
-    """Retrain ``name`` only for datasets with valid lines since the last run.
-
-    The last run time is read from the small table at ``state`` (or
-    ``first_run`` when there is none); after the models are saved, the run's
-    start time becomes the new mark.  Returns the decision per dataset.
-    """
-    import datetime as dt
 
-    from kestrel.plans.ingest import changed_datasets
-    from kestrel.session import path_exists
+def retrain_changed(spark: SparkSession, folder: str, names: list[str], state: str,
+                    last_run: dt.datetime | None = None) -> DataFrame:
+    """Retrain the named models only for datasets with valid lines since the last run.
 
+    ``last_run`` is read from the small table at ``state`` unless given; after
+    the models are saved, the run's start time becomes the new mark.  Returns
+    the decision per dataset.
+    """
     started = dt.datetime.now(dt.timezone.utc)
-    last = first_run
-    if path_exists(spark, state):
-        last = spark.read.parquet(state).agg(F.max("last_run")).first()[0]
-    if last is None:
-        last = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    decision = changed_datasets(spark, folder, last)
-    kind = M.model_kind(name)
-    task = {r["dataset"] for r in catalogue(spark, folder).where(F.col("task") == kind.family).collect()}
-    todo = sorted(r["dataset"] for r in decision.where(F.col("retrain")).collect() if r["dataset"] in task)
-    if todo:
-        train_models(spark, folder, name, only=todo, exclude_negative=(name == "naive_bayes"))
-    spark.createDataFrame([(started,)], "last_run timestamp").write.mode("overwrite").parquet(state)
-    return decision
+    if last_run is None and path_exists(spark, state):
+        last_run = spark.read.parquet(state).first()["last_run"]
+    decision = changed_datasets(spark, folder, last_run or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+    decided = decision.collect()  # one row per dataset of the catalogue
+    tasks = {r["dataset"]: r["task"] for r in catalogue(spark, folder).collect()}
+    for name in names:
+        todo = sorted(r["dataset"] for r in decided if r["retrain"] and tasks[r["dataset"]] == M.model_kind(name).family)
+        if todo:
+            train_models(spark, folder, name, only=todo, exclude_negative=name == "naive_bayes", reload=False)
+    _df(spark, [(started,)], "last_run timestamp").write.mode("overwrite").parquet(state)
+    return _df(spark, decided, decision.schema)
+
+
+def retrain_changed_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain the linear models of datasets with valid lines since 2026-10-01 UTC.
+
+    Returns the decision for every dataset and records the time of this run.
+    """
+    return retrain_changed(spark, folder, ["logistic_regression", "linear_regression"],
+                           output_path(spark, folder, "last-run"), LAST_TRAINING_RUN)

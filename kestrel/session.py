@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -37,6 +38,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/kestrel-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job keeps output ``name`` made from the tables in ``folder``.
+
+    The same for every run on that folder, and different for another one.
+    """
+    return f"{scratch_root(spark)}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}/{name}"
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder of this run when the application ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the library expects.
 

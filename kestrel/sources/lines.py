@@ -3,8 +3,8 @@
 Each parser takes a raw line table (``line_id, dataset, file_name, line,
 ingested_at``) and the catalogue, and adds a ``reason`` column (null for a
 valid line, else the first check that fails) plus typed columns that are
-filled only for valid lines.  Everything is one projection after a broadcast
-lookup of the catalogue, so parsing runs map-side in a single stage.
+filled only for valid lines.  Everything is one projection after a join with
+the catalogue, which Spark broadcasts while it is small.
 
 Copies of a line (equal ``line_id``) are full copies of the row, so dropping
 them by ``line_id`` keeps exactly one.  That is the one shuffle of an ingest,
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import is_blank, tab_fields, trim_space
-from kestrel.sources.tables import lookup
 
 # Reasons, in the order the checks are applied.
 UNKNOWN_DATASET = "unknown_dataset"
@@ -57,7 +56,7 @@ def _line_values(line: Column) -> Column:
 
 
 def _with_width(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    cat = lookup(datasets.select("dataset", F.col("n_features").cast("int")))
+    cat = datasets.select("dataset", F.col("n_features").cast("int"))
     return lines.join(cat, "dataset", "left")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kestrel.session import scratch_path
+from kestrel.session import remove_at_exit, scratch_path
 
 
 def stage_by_dataset(rows: DataFrame, name: str) -> DataFrame:
@@ -15,12 +15,13 @@ def stage_by_dataset(rows: DataFrame, name: str) -> DataFrame:
     per-dataset job prune to its own partition.  Rows are rebalanced by
     dataset first, so each dataset is written by a few tasks instead of a
     file per task and dataset; adaptive execution splits a hot dataset over
-    several tasks.
+    several tasks.  The copy is deleted when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rebalanced(rows).write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return spark.read.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def rebalanced(rows: DataFrame, column: str = "dataset") -> DataFrame:

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound, in rows, on a lookup table that is shipped whole to every task.
-# The dataset catalogue, model specs and selection requests are a few dozen
-# rows; anything beyond this bound is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
-
 TSV_TASKS = ("classification", "regression")
 SELECTION_TASK = "selection"
 
@@ -21,16 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def lookup(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast once its row count is proven small.
-
-    Beyond ``limit`` the table is returned unmarked and the join falls back to
-    a shuffle, where adaptive execution splits skewed keys.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
-
-
 def catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset catalogue: ``dataset, task, n_features``."""
     return read_table(spark, folder, "datasets").select("dataset", "task", "n_features")

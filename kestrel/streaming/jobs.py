@@ -18,7 +18,7 @@ from kestrel.operators import models as M
 from kestrel.operators.information import relevance_cells, relevance_table, top_by_relevance
 from kestrel.session import scratch_path
 from kestrel.sources import lines as L
-from kestrel.sources.tables import catalogue, lookup
+from kestrel.sources.tables import catalogue
 from kestrel.streaming.lines import (
     batch_writer,
     keep_latest,
@@ -80,8 +80,8 @@ def label_counts_stream(spark: SparkSession, landing: str, cat: DataFrame, root:
 
 
 def _status_stream(spark: SparkSession, landing: str, cat: DataFrame) -> DataFrame:
-    tsv = lookup(_tsv(cat).select("dataset", F.col("n_features").cast("int")))
-    sel = lookup(_sel(cat).select("dataset", F.col("n_features").cast("int")))
+    tsv = _tsv(cat).select("dataset", F.col("n_features").cast("int"))
+    sel = _sel(cat).select("dataset", F.col("n_features").cast("int"))
 
     def tagged(table, lookup_df, reason):
         s = new_lines(line_stream(spark, landing, table)).join(lookup_df, "dataset", "left")

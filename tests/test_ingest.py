@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kestrel.plans import ingest, ingest_sql, profiles
+from kestrel.plans import ingest, ingest_sql, profiles, training
 from tests.frames import assert_same, duck
 
 CASES = [
@@ -19,7 +19,7 @@ CASES = [
     (ingest.dedupe_redelivered_lines, ingest_sql.DEDUPE_REDELIVERED_LINES_SQL),
     (ingest.late_lines_report, ingest_sql.LATE_LINES_REPORT_SQL),
     (ingest.training_snapshot_as_of, ingest_sql.TRAINING_SNAPSHOT_AS_OF_SQL),
-    (ingest.retrain_changed_datasets, ingest_sql.RETRAIN_CHANGED_DATASETS_SQL),
+    (training.retrain_changed_datasets, ingest_sql.RETRAIN_CHANGED_DATASETS_SQL),
     (ingest.scored_row_counts, ingest_sql.SCORED_ROW_COUNTS_SQL),
     (profiles.label_dictionary, ingest_sql.LABEL_DICTIONARY_SQL),
     (profiles.encode_labels, ingest_sql.ENCODE_LABELS_SQL),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from kestrel.functions import vectorized as V
 from kestrel.operators import models as M
 from kestrel.operators.labels import decode_columns, label_dictionary
 
@@ -114,10 +115,10 @@ def test_parameter_checks():
     got = {k: s for k, s, _ in M.check_params(
         "decision_tree_classifier",
         {"maxDepth": 5.0, "seed": 11, "colour": "red", "maxBins": 5.5, "impurity": "entropy"})}
-    assert got == {"maxDepth": M.APPLIED, "seed": M.APPLIED, "colour": M.IGNORED,
-                   "maxBins": M.REJECTED, "impurity": M.APPLIED}
+    assert got == {"maxDepth": V.APPLIED, "seed": V.APPLIED, "colour": V.IGNORED,
+                   "maxBins": V.REJECTED, "impurity": V.APPLIED}
     lr = {k: s for k, s, _ in M.check_params("logistic_regression", {"regParam": 1, "fitIntercept": False})}
-    assert lr == {"regParam": M.APPLIED, "fitIntercept": M.APPLIED}
+    assert lr == {"regParam": V.APPLIED, "fitIntercept": V.APPLIED}
 
 
 def test_weights_change_the_fit(spark):
@@ -189,3 +190,12 @@ def test_lasso_fit_meets_subgradient_conditions(spark):
     # Active coordinates: gradient balances the penalty; others: within it.
     assert np.allclose(g_beta[active], -lam * sd[active] * np.sign(beta[active]), atol=1e-4)
     assert (np.abs(g_beta[~active]) <= lam * sd[~active] + 1e-4).all()
+
+
+def test_weighted_naive_bayes_with_a_label_of_no_weight(spark):
+    rows = spark.createDataFrame(
+        [("d", [1.0, 2.0], 0.0, 2.0), ("d", [3.0, 0.0], 0.0, 1.0), ("d", [5.0, 1.0], 1.0, 0.0)],
+        "dataset string, features array<double>, label double, weight double")
+    nb = M.predictor(M.fit_one("naive_bayes", rows, {"weightCol": "weight"}, ["0.0", "1.0"]))
+    assert np.allclose(nb.pi.toArray(), np.log([4 / 5, 1 / 5]))
+    assert np.allclose(nb.theta.toArray(), np.log([[6 / 11, 5 / 11], [1 / 2, 1 / 2]]))

@@ -5,7 +5,9 @@ import os
 
 from pyspark.ml import PipelineModel
 
+from kestrel.operators import models as M
 from kestrel.plans import ingest, training
+from kestrel.session import output_path
 
 
 def test_ingest_writes_table_quarantine_and_counts(spark, sf0001, tmp_path):
@@ -30,7 +32,7 @@ def test_libsvm_ingest_counts_comments(spark, sf0001, tmp_path):
 
 def test_training_saves_models_with_dictionaries(spark, sf0001):
     models, _ = training.train_models(spark, sf0001, "naive_bayes", exclude_negative=True)
-    root = training.model_root(spark, "naive_bayes")
+    root = training.model_root(spark, sf0001, "naive_bayes")
     for ds, model in models.items():
         loaded = PipelineModel.load(f"{root}/{ds}")
         assert loaded.stages[0].labels == model.stages[0].labels
@@ -38,10 +40,10 @@ def test_training_saves_models_with_dictionaries(spark, sf0001):
 
 def test_retrain_only_changed_and_moves_the_mark(spark, sf0001, tmp_path):
     state = str(tmp_path / "state")
-    first = training.retrain_changed(spark, sf0001, "linear_regression", state,
-                                     first_run=dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc))
+    first = training.retrain_changed(spark, sf0001, ["linear_regression"], state,
+                                     last_run=dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc))
     assert first.where("retrain").count() > 0
-    again = training.retrain_changed(spark, sf0001, "linear_regression", state)
+    again = training.retrain_changed(spark, sf0001, ["linear_regression"], state)
     assert again.where("retrain").count() == 0
 
 
@@ -61,3 +63,44 @@ def test_parameter_statuses_on_the_spec_table(spark, sf001):
     assert got[(1000021001, "maxDepth")] == "applied"             # 5.0 converts
     assert got[(1008808395, "colour")] == "ignored_unknown"       # no such parameter
     assert got[(1003509522, "regParam")] == "applied"             # an int for a double
+
+
+def test_ingest_jobs_leave_their_tables(spark, sf0001):
+    rows = ingest.ingest_libsvm(spark, sf0001)
+    root = output_path(spark, sf0001, "ingest-libsvm")
+    assert spark.read.parquet(f"{root}/table").count() == rows.count() > 0
+    assert spark.read.parquet(f"{root}/quarantine").count() == ingest.quarantine_libsvm_lines(spark, sf0001).count()
+    assert spark.read.parquet(f"{root}/counts").agg({"n_valid": "sum"}).first()[0] == rows.count()
+
+
+def test_scoring_writes_json_lines_and_counts(spark, sf0001):
+    scores = training.score_naive_bayes(spark, sf0001)
+    root = training.prediction_root(spark, sf0001, "naive_bayes")
+    assert spark.read.json(f"{root}/rows").count() == scores.count() > 0
+    assert spark.read.parquet(f"{root}/counts").agg({"n_written": "sum"}).first()[0] == scores.count()
+    refused = spark.read.parquet(f"{training.model_root(spark, sf0001, 'naive_bayes')}/_refused")
+    assert set(refused.collect()) == set(training.naive_bayes_refusals(spark, sf0001).collect())
+
+
+def test_saved_models_score_without_fitting(spark, sf0001, monkeypatch):
+    first = {(r["line_id"], r["model_name"]): r for r in training.score_with_saved_models(spark, sf0001).collect()}
+    monkeypatch.setattr(M, "fit_one", None)  # any fit would fail now
+    again = training.score_with_saved_models(spark, sf0001).collect()
+    assert {(r["line_id"], r["model_name"]): r for r in again} == first and len(again) == len(first)
+    assert {name for _, name in first} == set(M.MODELS)
+    versions = {(r["dataset"], r["model_name"]): r["model_version"] for r in again}
+    assert len(set(versions.values())) == len(versions)
+    monkeypatch.undo()
+    for r in training.score_linear_regression(spark, sf0001).collect():
+        assert abs(first[r["line_id"], "linear_regression"]["prediction"] - r["prediction"]) < 1e-9
+    retrained = {r["model_version"] for r in training.score_with_saved_models(spark, sf0001).where(
+        "model_name = 'linear_regression'").select("model_version").distinct().collect()}
+    assert retrained.isdisjoint(versions.values())
+
+
+def test_dictionary_is_a_table_beside_the_models(spark, sf0001):
+    models, _ = training.train_models(spark, sf0001, "naive_bayes", exclude_negative=True)
+    table = spark.read.parquet(f"{training.model_root(spark, sf0001, 'naive_bayes')}/_labels")
+    for ds, model in models.items():
+        rows = table.where(table.dataset == ds).orderBy("label_index").collect()
+        assert [r["label"] for r in rows] == M.labels_of(model)
