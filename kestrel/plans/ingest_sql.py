@@ -310,3 +310,23 @@ SELECT s.spec_id,
 FROM s JOIN flat USING (spec_id)
 LEFT JOIN (SELECT dataset FROM datasets WHERE task IN ('classification', 'regression')) d USING (dataset)
 """
+
+SCORING_FEATURE_DRIFT_SQL = f"""
+WITH {_TSV}, {_LABELLED}, {_UNLABELLED},
+cells AS (
+  SELECT dataset, unnest(range(len(features))) AS feature, unnest(features) + 0.0 AS x, 1 AS t, 0 AS s FROM labv
+  UNION ALL
+  SELECT dataset, unnest(range(n)), unnest(list_transform(fl, lambda f: CAST(f AS DOUBLE))) + 0.0, 0, 1
+  FROM unlr WHERE reason IS NULL
+),
+upto AS (
+  SELECT dataset, feature, sum(t) OVER upto_x AS t, sum(s) OVER upto_x AS s,
+         sum(t) OVER whole AS n_train, sum(s) OVER whole AS n_score
+  FROM cells
+  WINDOW upto_x AS (PARTITION BY dataset, feature ORDER BY x RANGE UNBOUNDED PRECEDING),
+         whole AS (PARTITION BY dataset, feature)
+)
+SELECT dataset, CAST(feature AS INTEGER) AS feature, CAST(n_train AS BIGINT) AS n_train,
+       CAST(n_score AS BIGINT) AS n_score, max(abs(t / n_train - s / n_score)) AS distance
+FROM upto WHERE n_train > 0 AND n_score > 0 GROUP BY ALL
+"""

@@ -7,9 +7,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.distributions import distribution_distance, split_thresholds
 from kestrel.operators.labels import encode_labels as attach_index
 from kestrel.operators.labels import label_dictionary as dictionary_of
-from kestrel.plans.ingest import training_rows
+from kestrel.plans.ingest import scoring_rows, training_rows
 from kestrel.session import scratch_root
 from kestrel.sources.embeddings import quality_labels
 from kestrel.sources.staging import stage_by_dataset
@@ -135,3 +136,19 @@ def feature_split_candidates(spark: SparkSession, folder: str) -> DataFrame:
         F.row_number().over(order).cast("int").alias("bin"),
         "threshold",
     )
+
+
+def feature_split_candidates_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Thresholds of trees with 32 bins, from every training row instead of a sketch."""
+    found = split_thresholds(training_rows(spark, folder), MAX_BINS)
+    return found.select("dataset", F.col("feature").cast("int"), F.col("bin").cast("int"), "threshold")
+
+
+def scoring_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's values in the scoring rows lie from those in the training rows.
+
+    ``distance`` is 0 for equal distributions and 1 for ranges that do not overlap.
+    """
+    found = distribution_distance(training_rows(spark, folder), scoring_rows(spark, folder))
+    return found.select("dataset", F.col("feature").cast("int"), F.col("n_left").alias("n_train"),
+                        F.col("n_right").alias("n_score"), "distance")

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from kestrel.operators.distributions import split_thresholds
 from kestrel.plans.ingest import selection_rows, training_rows
 from kestrel.plans.profiles import feature_split_candidates
 from kestrel.plans.selection import feature_cardinality
@@ -50,3 +51,31 @@ def test_split_candidates_laws(spark, sf001):
                     assert np.abs(frac - target).max() <= 0.02, (ds, j)
             checked += 1
     assert checked > 100
+
+
+def thresholds(x, bins=32):
+    """One pass over the sorted values, as a tree learner makes it."""
+    values, counts = np.unique(x, return_counts=True)
+    upto, middle = np.cumsum(counts), (values[:-1] + values[1:]) / 2
+    if len(values) <= bins:
+        return middle.tolist()
+    out, target = [], len(x) / bins
+    for below, at, threshold in zip(upto, upto[1:], middle):
+        if abs(below - target) < abs(at - target):
+            out.append(threshold)
+            target += len(x) / bins
+    return out
+
+
+def test_exact_thresholds_with_ties_and_few_values(spark):
+    rng = np.random.default_rng(4)
+    n = 600
+    ties = np.where(rng.random(n) < 0.5, 7.0, rng.normal(size=n))
+    x = np.column_stack([rng.normal(size=n), ties, rng.integers(0, 33, n), rng.integers(0, 5, n), np.ones(n)])
+    rows = spark.createDataFrame([("a", r) for r in x.tolist()], "dataset string, features array<double>")
+    got = split_thresholds(rows).toPandas().sort_values("bin")
+    for j in range(x.shape[1]):
+        mine = got[got.feature == j]
+        assert mine.threshold.tolist() == thresholds(x[:, j]), j
+        assert mine.bin.tolist() == list(range(1, len(mine) + 1))
+    assert split_thresholds(rows.limit(0)).count() == 0

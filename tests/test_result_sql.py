@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import batches, ingest, ingest_sql, requests, selection, selection_sql
+from kestrel.plans import batches, ingest, ingest_sql, profiles, requests, selection, selection_sql
 from kestrel.streaming import jobs, jobs_sql
 from tests.frames import assert_same, duck
 
@@ -10,6 +10,7 @@ CASES = [
     (selection.select_mim, selection_sql.SELECT_MIM_SQL),
     (selection.relevance_scores, selection_sql.RELEVANCE_SCORES_SQL),
     (selection.embeddings_select_mim, selection_sql.EMBEDDINGS_SELECT_MIM_SQL),
+    (profiles.scoring_feature_drift, ingest_sql.SCORING_FEATURE_DRIFT_SQL),
     (ingest.libsvm_comment_counts, ingest_sql.LIBSVM_COMMENT_COUNTS_SQL),
     (batches.merge_daily_training_batches, ingest_sql.MERGE_DAILY_TRAINING_BATCHES_SQL),
     (requests.validate_model_specs, ingest_sql.VALIDATE_MODEL_SPECS_SQL),
