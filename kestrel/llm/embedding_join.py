@@ -7,9 +7,9 @@ pairs from their distances to a pivot alone:
   cells whose members may lie within reach of it;
 * within a cell, vectors are dealt into shells as wide as the reach around the
   pivot, and only neighbouring shells are compared;
-* vectors within half the reach of a pivot are all linked to each other and
-  need no comparison, so a large group of near copies costs no more than its
-  size.
+* vectors within half the reach of a pivot, its core, are all linked to each
+  other and need no comparison, wherever they live, so a large group of near
+  copies costs no more than its size.
 
 Cells, shells and their stripes are compared in independent tasks of bounded
 size.  Equal vectors are joined as one, with a count.
@@ -208,28 +208,32 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, key: str = "vec_id", vec
         known = received(shared)
         for batch in batches:
             raw, same = batch.column(1).to_pylist(), batch.column(3).to_pylist()
-            core = [None] * len(raw)
+            cores: list[list[dict]] = [[] for _ in raw]
             targets: list[list[dict]] = [[] for _ in raw]
             for row, cell, shell, home in known.places(unit_rows(raw, known.width)) if raw else ():
-                if home and shell == 0:
-                    core[row] = cell
+                if shell == 0:
+                    cores[row].append({"cell": cell, "home": home})
                 for side, units in enumerate(known.units(cell, shell, home, int.from_bytes(same[row][:6], "little"))):
                     targets[row] += [{"unit": u, "side": side, "home": home} for u in units]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(core, pa.int32()),
+                [*batch.columns[:3], pa.array(cores, pa.list_(pa.struct([("cell", pa.int32()), ("home", pa.bool_())]))),
                  pa.array(targets, pa.list_(pa.struct([("unit", pa.int64()), ("side", pa.int32()), ("home", pa.bool_())])))],
-                ["id", "vector", "copies", "core", "targets"])
+                ["id", "vector", "copies", "cores", "targets"])
 
     dealt = vectors.select("id", "vector", "copies", "same").mapInArrow(
-        deal, f"id {kind}, vector binary, copies bigint, core int, targets array<struct<unit:bigint, side:int, home:boolean>>")
+        deal, f"id {kind}, vector binary, copies bigint, cores array<struct<cell:int, home:boolean>>, "
+              "targets array<struct<unit:bigint, side:int, home:boolean>>")
     tasks = dealt.select("id", "vector", "copies", F.explode("targets").alias("t")).select("id", "vector", "copies", "t.*")
     found = staged(tasks.groupBy("unit").applyInArrow(
         lambda t: compared(t, cosine, width), f"a {kind}, b {kind}, n bigint"), "vector-links")
 
-    # All vectors of one core are linked: count them by the core's total.
-    cores = staged(dealt.where("core IS NOT NULL").select("id", "copies", "core"), "vector-cores")
-    totals = F.broadcast(cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("b")))  # one row a pivot
-    in_core = cores.join(totals, "core").select(F.col("id").alias("a"), "b", (F.col("total") - F.col("copies")).alias("n"))
+    # All vectors of one core are linked: count them by the core's totals.  Two
+    # visitors meet in another cell, so a visitor counts the home vectors only.
+    cores = staged(dealt.select("id", "copies", F.explode("cores").alias("c")).select("id", "copies", "c.*"), "vector-cores")
+    totals = F.broadcast(cores.groupBy("cell").agg(  # one row a pivot
+        F.sum("copies").alias("all"), F.sum(F.when(F.col("home"), F.col("copies"))).alias("at_home"), F.min("id").alias("b")))
+    in_core = cores.join(totals, "cell").select(
+        F.col("id").alias("a"), "b", F.when(F.col("home"), F.col("all") - F.col("copies")).otherwise(F.col("at_home")).alias("n"))
     found = found.unionByName(in_core)
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
     labels = components(found.select("a", "b")).withColumnRenamed("id", "first")

@@ -67,6 +67,14 @@ def test_near_vectors(spark):
     assert near_vectors(rows.limit(0)).count() == 0
 
 
+def test_links_between_dense_groups_of_neighbouring_pivots(spark):
+    degrees = [-8, -6, -4, 0, 4, 7, 12]  # pivots are 0 and 12; 7 lives with 12 but is as near to 0 as the others
+    vectors = [[float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))] for d in degrees]
+    rows = spark.createDataFrame(list(zip(degrees, vectors)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(rows).collect()}
+    assert got == {d: (sum(0 < abs(d - e) <= 18 for e in degrees), -8) for d in degrees}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionByName(spark.createDataFrame([(900, 800), (7, 7)], "a long, b long"))
     got = {r["id"]: r["component"] for r in components(links).collect()}
