@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import queries
-from kestrel.llm.context_mixing import score_texts
+from kestrel.llm.context_mixing import score_texts, vocabulary_part
 from kestrel.llm.language_cnn import fit_languages, identify_languages
 from kestrel.llm.license_notices import find_notices
 from kestrel.llm.url_rules import RuleTrie, judge_urls, split_url
@@ -90,3 +92,9 @@ def test_text_probabilities(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ws), sum(counts[w] > 0 for w in ws), n)
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and math.isfinite(r["score"]) and r["score"] < 0
     assert score_texts(docs.limit(0), held_out).count() == 0
+
+
+def test_word_counts_beyond_32_bits():
+    batch = {"words": b"the of", "counts": np.array([3_000_000_000, 1], np.uint32).tobytes()}
+    part = vocabulary_part(pa.Table.from_pylist([batch, batch])).to_pylist()[0]
+    assert part["words"] == b"the of" and np.frombuffer(part["counts"], np.uint64).tolist() == [6_000_000_000, 2]
