@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import queries
-from kestrel.llm.context_mixing import score_texts, vocabulary_part
+from kestrel.llm.context_mixing import count_beginnings, score_texts, vocabulary_part
 from kestrel.llm.language_cnn import fit_languages, identify_languages
 from kestrel.llm.license_notices import find_notices
 from kestrel.llm.url_rules import RuleTrie, judge_urls, split_url
@@ -98,3 +98,19 @@ def test_word_counts_beyond_32_bits():
     batch = {"words": b"the of", "counts": np.array([3_000_000_000, 1], np.uint32).tobytes()}
     part = vocabulary_part(pa.Table.from_pylist([batch, batch])).to_pylist()[0]
     assert part["words"] == b"the of" and np.frombuffer(part["counts"], np.uint64).tolist() == [6_000_000_000, 2]
+
+
+def test_beginnings_of_words_are_counted_exactly():
+    rng = random.Random(4)
+    words = list({bytes(rng.choices(b"ab\x01\xc3", k=rng.randint(0, 9))) for _ in range(3000)})
+    counts = np.array([rng.randint(0, 5) for _ in words])
+    bits = ["".join(f"{b:08b}" for b in w + b" ") for w in words]
+    seen = Counter()
+    for b, n in zip(bits, counts.tolist()):
+        for k in range(24, len(b)):
+            seen[b[:k + 1]] += n
+    found = count_beginnings(words, counts)
+    for i in rng.sample(range(len(words)), 300):
+        zeros, ones = found.of(np.array([i]))
+        wanted = [(seen[bits[i][:k] + "0"], seen[bits[i][:k] + "1"]) for k in range(24, len(bits[i]))]
+        assert list(zip(zeros[24:], ones[24:])) == wanted
