@@ -5,8 +5,8 @@ pairs from their distances to a pivot alone:
 
 * every vector lives in the cell of its nearest pivot, and is also sent to the
   cells whose members may lie within reach of it;
-* within a cell, vectors are dealt into shells as wide as the reach around the
-  pivot, and only neighbouring shells are compared;
+* within a cell, vectors are dealt into shells at least as wide as the reach
+  around the pivot, and only neighbouring shells are compared;
 * vectors within half the reach of a pivot, its core, are all linked to each
   other and need no comparison, wherever they live, so a large group of near
   copies costs no more than its size.
@@ -35,7 +35,7 @@ PIVOTS = 16
 PIVOT_SAMPLE = 2000  # vectors among which pivots are chosen
 STRIPE_VALUES = 500_000  # numbers in one side of a task's comparison
 MARGIN = 1e-6  # radians; far above rounding errors of angles
-SHELLS, STRIPES = 16, 2**20
+SHELLS, STRIPES = 512, 2**20  # most of each; with 16 cells, a task's number stays below 2^62
 
 
 def unit_rows(vectors: list[bytes], width: int) -> np.ndarray:
@@ -99,7 +99,8 @@ class Cells:
         # A pair from two cells meets in the first of them.
         joins = (angle <= own[:, None] + 2 * reach) & (np.arange(len(self.pivots)) < home[:, None])
         joins[np.arange(len(x)), home] = True
-        shell = np.maximum(1, np.floor(angle / reach + 0.5)).astype(int)
+        wide = max(reach, math.pi / (SHELLS - 2))  # the farthest vectors are in the last shell but one
+        shell = np.maximum(1, np.floor(angle / wide + 0.5)).astype(int)
         shell[angle < self.reach / 2 - MARGIN] = 0
         for row, cell in zip(*np.nonzero(joins)):
             yield int(row), int(cell), int(shell[row, cell]), bool(cell == home[row])

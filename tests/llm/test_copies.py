@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.embedding_join import near_vectors
+from kestrel.llm.embedding_join import Cells, near_vectors
 from kestrel.llm.exact_dedup import exact_copies
 from kestrel.llm.shingle_join import similar_documents
 from tests.llm.rows import documents, linked_groups, texts, words_of
@@ -75,6 +75,16 @@ def test_links_between_dense_groups_of_neighbouring_pivots(spark):
     assert got == {d: (sum(0 < abs(d - e) <= 18 for e in degrees), -8) for d in degrees}
 
 
+def test_tasks_of_narrow_shells_have_numbers_of_their_own():
+    for cosine in (0.95, 0.999, 1 - 1e-9, 1.0):
+        angles = np.linspace(0, np.pi, 5000)
+        cells = Cells(np.array([[1.0, 0.0], [-1.0, 0.0]]), float(np.arccos(cosine)), 8, {})
+        places = {(cell, shell) for _, cell, shell, _ in cells.places(np.stack([np.cos(angles), np.sin(angles)], axis=1))}
+        tasks = [(cell, shell, other) for cell, shell in places for other in (shell - 1, shell, shell + 1) if other >= 0]
+        assert len({cells.unit(cell, shell, 0, other, 0) for cell, shell, other in tasks}) == len(tasks)
+        assert max(cells.unit(15, shell, 2**20 - 1, shell + 1, 2**20 - 1) for _, shell in places) < 2**63
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionByName(spark.createDataFrame([(900, 800), (7, 7)], "a long, b long"))
     got = {r["id"]: r["component"] for r in components(links).collect()}
