@@ -18,8 +18,14 @@ from kestrel.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are in some language; a missing label is filled in."""
+    """Documents that are in some language; a missing label is filled in.
+
+    Without any label to learn from, every text with a letter stays.
+    """
     network = language_cnn.fit_languages(docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(
+            "lang", F.coalesce("lang", F.lit(language_cnn.UNDETERMINED))).select(docs.columns)
     found = language_cnn.identify_languages(docs, network).where(F.col("lang_pred") != language_cnn.UNDETERMINED)
     return docs.join(found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"]), "doc_id").withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)

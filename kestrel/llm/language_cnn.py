@@ -228,5 +228,7 @@ def identify_languages(docs: DataFrame, network: Network, key: str | Column = "d
 
     name = key if isinstance(key, str) else "key"
     rows = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
+    if not network.languages:
+        return rows.select(F.col("key").alias(name), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(identify, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", name)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import queries
 from kestrel.llm.context_mixing import count_beginnings, score_texts, vocabulary_part
 from kestrel.llm.language_cnn import fit_languages, identify_languages
@@ -65,6 +66,14 @@ def test_languages_of_new_texts(spark):
     assert right >= 101 and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_texts_without_any_language_label(spark):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    found = identify_languages(docs, fit_languages(docs)).collect()
+    assert len(found) == docs.count() and {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert kept == {i: "und" for i, t in texts(docs).items() if any(c.isalpha() for c in t or "")}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_held_out_quality_and_languages(spark, data_root, folder):
     path = f"{data_root}/{folder}"
