@@ -13,6 +13,7 @@ from kestrel.llm import (
     exact_dedup,
     language_cnn,
     license_notices,
+    line_dedup,
     mixing,
     packing,
     quality_qda,
@@ -117,3 +118,14 @@ def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability, learnt from four fifths of the documents."""
     return context_mixing.score_texts(read_table(spark, folder, "documents"), in_fold(1, 5))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses, and the checksum of the rest.
+
+    A line goes when ten documents or more have it, apart from white space
+    around it and the case of A-Z; empty lines stay.
+    """
+    docs = read_table(spark, folder, "documents")
+    kept = line_dedup.without_dropped_lines(docs, line_dedup.keep_bitmaps(docs, least_documents=10))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
