@@ -3,6 +3,10 @@
 Each stage works on what the one before it kept: texts without a language go,
 exact and near copies go, sources are mixed to their weights in reading order,
 and the result is packed into sequences of tokens.
+
+Stages tell documents apart by ``doc_id``.  A row without one can't be traced
+and goes in the first stage; of several rows with one id, one stays after the
+exact copies, even if their texts differ.
 """
 
 from __future__ import annotations

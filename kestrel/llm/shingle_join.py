@@ -32,6 +32,7 @@ from kestrel.llm.text import LOWER_ASCII, WHITE_SPACE, byte_class, flat_bytes
 SHINGLE = 5  # words
 SIMILAR = (75, 100)  # shared by joint shingles, as a fraction
 BATCH_BYTES = 8_000_000  # text whose shingles are handled at once
+SLICE_BYTES = 500_000  # text whose words are hashed at once
 GROUP_SHINGLES = 400_000  # about how many shingles a group of documents holds
 
 _LOWER = np.frombuffer(LOWER_ASCII, dtype=np.uint8)
@@ -58,8 +59,33 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and the number of words before each text."""
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
+    hashes, firsts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    at = 0
+    while at < len(data):
+        stop = slice_end(data, bounds, at)
+        inner = bounds[np.searchsorted(bounds, at):np.searchsorted(bounds, stop, "right")] - at
+        found, first = slice_hashes(data[at:stop], inner)
+        hashes.append(found)
+        firsts.append(first + at)
+        at = stop
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), bounds)
+
+
+def slice_end(data: np.ndarray, bounds: np.ndarray, at: int) -> int:
+    """Where a slice of about ``SLICE_BYTES`` ends so that no word lies in two slices."""
+    near = at + SLICE_BYTES
+    if near >= len(data):
+        return len(data)
+    spaces = np.flatnonzero(_SPACE[data[at:near]])
+    if len(spaces):
+        return at + int(spaces[-1]) + 1
+    text_end = int(bounds[np.searchsorted(bounds, near)])
+    spaces = np.flatnonzero(_SPACE[data[near:text_end]])
+    return near + int(spaces[0]) + 1 if len(spaces) else text_end
+
+
+def slice_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word; takes several 8-byte numbers for each byte."""
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)  # where a word may begin or end
     edge[bounds] = True
@@ -71,7 +97,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
     hashes = (sums[last + 1] - sums[first]) * powers(_INVERSE, len(data))[first]
-    return scrambled(hashes), np.searchsorted(first, bounds)
+    return scrambled(hashes), first
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +178,7 @@ def shingle_messages(docs: DataFrame, parts: int) -> DataFrame:
                     out.write_batch(described)
                 rows = [(batch_id % parts, batch_id, 2, token[shared].tobytes(), b"", owner[shared].tobytes()),
                         (batch_id % parts, batch_id, 3, digests, size.astype(np.uint32).tobytes(), sink.getvalue().to_pybytes())]
-                for p in range(parts):
+                for p in np.flatnonzero(np.diff(cuts) | np.diff(common_cuts)).tolist():
                     a, b = cuts[p:p + 2]
                     if b > a:
                         per_doc = np.bincount(single_owner[a:b], minlength=len(size)).astype(np.uint32)
