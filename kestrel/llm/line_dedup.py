@@ -55,9 +55,10 @@ def keep_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     document; null is an id like any other.  Other columns are ignored.
     """
     within = Window.partitionBy(*HASH, *DOCUMENT).orderBy("place")
+    # Ranges are found from a sample, which then reads hashes and no texts.
+    hashed = staged(hashed_lines(docs, key, text, least_length), "hashed-lines")
     lines = staged(
-        hashed_lines(docs, key, text, least_length)
-        .repartitionByRange(*HASH, *DOCUMENT)
+        hashed.repartitionByRange(*HASH, *DOCUMENT)
         .sortWithinPartitions(*HASH, *DOCUMENT, "place")
         .withColumn("opens", F.row_number().over(within) == 1), "ordered-lines")
     repeated = lines.where("opens").groupBy(*HASH).agg(
