@@ -61,9 +61,10 @@ def keep_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text", least
         hashed.repartitionByRange(*HASH, *DOCUMENT)
         .sortWithinPartitions(*HASH, *DOCUMENT, "place")
         .withColumn("opens", F.row_number().over(within) == 1), "ordered-lines")
-    repeated = lines.where("opens").groupBy(*HASH).agg(
+    # Read from files, so that the join can split the rows of a very common line over tasks.
+    repeated = staged(lines.where("opens").groupBy(*HASH).agg(
         F.count(F.lit(1)).alias("documents"), F.min(F.struct(*DOCUMENT, "place")).alias("first"),
-    ).where(F.col("documents") >= least_documents)
+    ).where(F.col("documents") >= least_documents), "repeated-lines")
     dropped = lines.join(repeated, HASH)
     if keep_first:
         dropped = dropped.where(~F.struct(*DOCUMENT, "place").eqNullSafe(F.col("first")))
