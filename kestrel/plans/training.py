@@ -10,19 +10,21 @@ predictions in terms of the original labels.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import models as M
+from kestrel.operators.scoring import CLASSES, LINEAR_KINDS, classes_of, model_table, score_linear
+from kestrel.operators.sums import column_products, label_sums, naive_bayes_models, ridge_models
 from kestrel.plans.ingest import LAST_TRAINING_RUN, changed_datasets, scoring_rows, training_rows
 from kestrel.session import output_path, path_exists
 from kestrel.sources.staging import rebalanced
 from kestrel.sources.tables import catalogue
 
 
-SAVED_SCORES = ("line_id bigint, dataset string, model_name string, model_version string, "
-                "prediction double, probability array<double>")
+log = logging.getLogger(__name__)
 
 
 def _task_rows(spark: SparkSession, folder: str, task: str, rows: DataFrame | None = None) -> DataFrame:
@@ -43,20 +45,20 @@ def model_root(spark: SparkSession, folder: str, name: str, params: dict | None
 
 def train_models(spark: SparkSession, folder: str, name: str, params: dict | None = None,
                  exclude_negative: bool = False, only: list[str] | None = None,
-                 save: bool = True, reload: bool = True) -> tuple[dict, DataFrame]:
+                 save: bool = True, reload: bool = True, root: str | None = None) -> tuple[dict, DataFrame]:
     """Fit ``name`` on every dataset of its task; returns ``(models, staged rows)``.
 
     Each fitted pipeline (with its label dictionary, width and seed) is saved
-    under :func:`model_root`, replacing an earlier model of the same dataset;
+    under ``root``, by default :func:`model_root`, replacing an earlier model of the same dataset;
     a dictionary is only ever written together with a model that fitted.  The
     reloaded pipelines are returned: they carry no training summary, which
     would otherwise tie every scoring task to the driver's session.  Jobs that
     only read fitted parameters pass ``reload=False``.
 
     With ``exclude_negative``, datasets with negative features get no model and
-    are listed with the reason in ``<model root>/_refused``.
+    are listed with the reason in ``<root>/_refused``.
     """
-    root = model_root(spark, folder, name, params)
+    root = root or model_root(spark, folder, name, params)
     kind = M.model_kind(name)
     rows = _task_rows(spark, folder, kind.family)
     if only is not None:
@@ -305,14 +307,24 @@ def train_random_forest_regressor(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- scoring
 
 
-def score_rows(spark: SparkSession, folder: str, name: str, models: dict) -> DataFrame:
-    """Score every valid scoring row of the datasets that have a model."""
-    kind = M.model_kind(name)
-    rows = _task_rows(spark, folder, kind.family, scoring_rows(spark, folder))
+def rows_to_score(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Valid scoring rows of the datasets that the named model is for."""
+    rows = _task_rows(spark, folder, M.model_kind(name).family, scoring_rows(spark, folder))
     if name == "naive_bayes":
         rows = rows.where(F.array_min("features") >= 0)
-    staged = M.stage_by_dataset(rows.select("line_id", "dataset", "features"), f"score-{name}")
-    return M.predict_per_dataset(models, staged, _widths(spark, folder), kind.family == M.CLASSIFICATION)
+    return rows.select("line_id", "dataset", "features")
+
+
+def score_rows(spark: SparkSession, folder: str, name: str, models: dict) -> DataFrame:
+    """Score every valid scoring row of the datasets that have a model."""
+    staged = M.stage_by_dataset(rows_to_score(spark, folder, name), f"score-{name}")
+    return M.predict_per_dataset(models, staged, _widths(spark, folder),
+                                 M.model_kind(name).family == M.CLASSIFICATION)
+
+
+def scoring_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a scoring job keeps the models that it fits for itself, apart from the trained ones."""
+    return output_path(spark, folder, f"models-of-scoring/{name}")
 
 
 def score_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -320,35 +332,53 @@ def score_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The predictions are written as JSON lines per dataset, replacing earlier
     ones, with the number of rows written beside them, and returned as written.
+    Models that training jobs have saved stay as they are.
     """
-    models, _ = train_models(spark, folder, name, exclude_negative=name == "naive_bayes")
-    return delivered(score_rows(spark, folder, name, models), sorted(models), prediction_root(spark, folder, name))
+    models, _ = train_models(spark, folder, name, root=scoring_root(spark, folder, name))
+    return delivered(score_rows(spark, folder, name, models), prediction_root(spark, folder, name))
 
 
 def prediction_root(spark: SparkSession, folder: str, name: str) -> str:
     return output_path(spark, folder, f"predictions/{name}")
 
 
-def delivered(predictions: DataFrame, datasets: list[str], root: str) -> DataFrame:
-    """Write predictions to ``root/rows`` and their counts to ``root/counts``; return the rows."""
+def delivered(predictions: DataFrame, root: str, by: tuple[str, ...] = ("dataset",)) -> DataFrame:
+    """Write predictions to ``root/rows``, a folder for each dataset, and their counts to ``root/counts``.
+
+    Returns the rows as written.
+    """
     spark = predictions.sparkSession
-    write_predictions(predictions, f"{root}/rows", datasets).write.mode("overwrite").parquet(f"{root}/counts")
-    return spark.read.schema(predictions.schema).json(f"{root}/rows").select(*predictions.columns)
+    rebalanced(predictions).write.mode("overwrite").partitionBy("dataset").json(f"{root}/rows")
+    written = spark.read.schema(predictions.schema).json(f"{root}/rows").select(*predictions.columns)
+    written.groupBy(*by).agg(F.count(F.lit(1)).alias("n_written")).write.mode("overwrite").parquet(f"{root}/counts")
+    return written
 
 
 def score_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    """Naive Bayes scores per scoring line: original label, probabilities by label."""
-    return score_with(spark, folder, "naive_bayes")
+    """Naive Bayes scores per scoring line: original label, probabilities by label.
+
+    All models come from one table of label counts and feature sums.
+    """
+    sums = label_sums(_task_rows(spark, folder, M.CLASSIFICATION))
+    scores = score_linear(rows_to_score(spark, folder, "naive_bayes"), naive_bayes_models(sums), ["line_id", "dataset"])
+    return delivered(scores, prediction_root(spark, folder, "naive_bayes"))
 
 
 def score_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression scores per scoring line of every classification dataset."""
-    return score_with(spark, folder, "logistic_regression")
+    models, _ = train_models(spark, folder, "logistic_regression", save=False)
+    scores = score_linear(rows_to_score(spark, folder, "logistic_regression"), model_table(spark, models), ["line_id", "dataset"])
+    return delivered(scores, prediction_root(spark, folder, "logistic_regression"))
 
 
 def score_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Ridge regression predictions per scoring line of every regression dataset."""
-    return score_with(spark, folder, "linear_regression")
+    """Ridge regression predictions per scoring line of every regression dataset.
+
+    All models come from one table of column products.
+    """
+    models = ridge_models(column_products(_task_rows(spark, folder, M.REGRESSION)))
+    scores = score_linear(rows_to_score(spark, folder, "linear_regression"), models, ["line_id", "dataset"])
+    return delivered(scores.drop("probability"), prediction_root(spark, folder, "linear_regression"))
 
 
 def score_decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,7 +411,8 @@ def score_random_forest_regressor(spark: SparkSession, folder: str) -> DataFrame
 
 def model_round_trip_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Save every naive Bayes pipeline, load it back by path and score with it."""
-    loaded, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
+    loaded, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True,
+                             root=scoring_root(spark, folder, "naive_bayes"))
     return score_rows(spark, folder, "naive_bayes", loaded)
 
 
@@ -403,53 +434,31 @@ def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     One row per scoring row and model.  ``model_version`` is the identity of the
     saved pipeline: it stays until the model is trained again.  The predictions
     are written as JSON lines with the rows scored per dataset, model and
-    version beside them, and returned as written.
+    version beside them, and returned as written.  A model of another width than
+    its dataset's lines is left out with a warning; the others go on.
     """
-    by_dataset: dict[str, dict] = {}
-    for name in M.MODELS:
-        for ds, model in saved_models(spark, folder, name).items():
-            by_dataset.setdefault(ds, {})[name] = model
     rows = M.stage_by_dataset(scoring_rows(spark, folder).select("line_id", "dataset", "features"), "score-saved")
     widths = _widths(spark, folder)
-    scored = _df(spark, [], SAVED_SCORES)
-    for ds, models in sorted(by_dataset.items()):
-        part = rows.where(F.col("dataset") == ds)
-        for name, model in models.items():
-            M.check_width(model, widths[ds], ds)
-            answers = M.predict(model, part, part.columns)
-            probability = F.col("probability") if "probability" in answers.columns else F.lit(None).cast("array<double>")
-            part = answers.select(*part.columns, F.struct(
-                F.lit(name).alias("model_name"), F.lit(model.uid).alias("model_version"),
-                "prediction", probability.alias("probability")).alias(f"by_{name}"))
-        scored = scored.unionByName(part.select(
-            "line_id", "dataset", F.array_min("features").alias("least"),
-            F.inline(F.array(*[f"by_{name}" for name in models])),
-        ).where((F.col("model_name") != "naive_bayes") | (F.col("least") >= 0)).drop("least"))
-    root = prediction_root(spark, folder, "saved-models")
-    rebalanced(scored).write.mode("overwrite").partitionBy("dataset").json(f"{root}/rows")
-    written = spark.read.schema(scored.schema).json(f"{root}/rows").select(*scored.columns)
-    written.groupBy("dataset", "model_name", "model_version").agg(F.count("*").alias("n_scored")).write.mode(
-        "overwrite").parquet(f"{root}/counts")
-    return written
-
-
-def write_predictions(predictions: DataFrame, root: str, datasets: list[str]) -> DataFrame:
-    """Write predictions as JSON lines, one folder per dataset, replacing old output.
-
-    One pass: the write is partitioned by dataset and the per-dataset row
-    counts are observed on the same scan.  Returns ``dataset, n_written``.
-    """
-    obs = Observation()
-    counts = [F.count_if(F.col("dataset") == ds).alias(f"n{i}") for i, ds in enumerate(datasets)]
-    observed = rebalanced(predictions).observe(
-        obs, F.count(F.lit(1)).alias("total"), *counts)
-    observed.write.mode("overwrite").partitionBy("dataset").json(root)
-    got = obs.get
-    spark = predictions.sparkSession
-    return spark.createDataFrame(
-        [(ds, int(got[f"n{i}"])) for i, ds in enumerate(datasets)],
-        "dataset string, n_written bigint",
-    )
+    tables, parts = [], []
+    for name in M.MODELS:
+        for ds, model in sorted(saved_models(spark, folder, name).items()):
+            if M.predictor(model).numFeatures != widths.get(ds):
+                log.warning("%s of dataset %s has %d features, its lines have %s; not scored",
+                            name, ds, M.predictor(model).numFeatures, widths.get(ds))
+            elif name in LINEAR_KINDS:
+                tables.append((ds, name, model.uid, classes_of(model)))
+            else:
+                answers = M.predict(model, rows.where(F.col("dataset") == ds), ["line_id", "dataset"])
+                parts.append(answers.select(
+                    "line_id", "dataset", F.lit(name).alias("model_name"), F.lit(model.uid).alias("model_version"), "prediction",
+                    (F.col("probability") if "probability" in answers.columns else F.lit(None).cast("array<double>")).alias("probability")))
+    linear = _df(spark, tables, f"dataset string, model_name string, model_version string, classes {CLASSES}")
+    scored = score_linear(rows.withColumn("least", F.array_min("features")), linear,
+                          ["line_id", "dataset", "model_name", "model_version", "least"])
+    scored = scored.where((F.col("model_name") != "naive_bayes") | (F.col("least") >= 0)).drop("least")
+    for part in parts:
+        scored = scored.unionByName(part)
+    return delivered(scored, prediction_root(spark, folder, "saved-models"), ("dataset", "model_name", "model_version"))
 
 
 def write_predictions_json(spark: SparkSession, folder: str) -> DataFrame:

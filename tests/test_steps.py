@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from kestrel.operators import models as M
@@ -36,6 +37,8 @@ def test_training_saves_models_with_dictionaries(spark, sf0001):
     for ds, model in models.items():
         loaded = PipelineModel.load(f"{root}/{ds}")
         assert loaded.stages[0].labels == model.stages[0].labels
+    refused = spark.read.parquet(f"{root}/_refused")
+    assert set(refused.collect()) == set(training.naive_bayes_refusals(spark, sf0001).collect())
 
 
 def test_retrain_only_changed_and_moves_the_mark(spark, sf0001, tmp_path):
@@ -78,8 +81,6 @@ def test_scoring_writes_json_lines_and_counts(spark, sf0001):
     root = training.prediction_root(spark, sf0001, "naive_bayes")
     assert spark.read.json(f"{root}/rows").count() == scores.count() > 0
     assert spark.read.parquet(f"{root}/counts").agg({"n_written": "sum"}).first()[0] == scores.count()
-    refused = spark.read.parquet(f"{training.model_root(spark, sf0001, 'naive_bayes')}/_refused")
-    assert set(refused.collect()) == set(training.naive_bayes_refusals(spark, sf0001).collect())
 
 
 def test_saved_models_score_without_fitting(spark, sf0001, monkeypatch):
@@ -92,10 +93,18 @@ def test_saved_models_score_without_fitting(spark, sf0001, monkeypatch):
     assert len(set(versions.values())) == len(versions)
     monkeypatch.undo()
     for r in training.score_linear_regression(spark, sf0001).collect():
-        assert abs(first[r["line_id"], "linear_regression"]["prediction"] - r["prediction"]) < 1e-9
-    retrained = {r["model_version"] for r in training.score_with_saved_models(spark, sf0001).where(
-        "model_name = 'linear_regression'").select("model_version").distinct().collect()}
-    assert retrained.isdisjoint(versions.values())
+        assert r["prediction"] == pytest.approx(first[r["line_id"], "linear_regression"]["prediction"], rel=1e-8, abs=1e-8)
+    training.score_decision_tree_regressor(spark, sf0001)
+    training.model_round_trip_naive_bayes(spark, sf0001)
+
+    def saved_versions():
+        scored = training.score_with_saved_models(spark, sf0001).select("dataset", "model_name", "model_version").distinct()
+        return {(r["dataset"], r["model_name"]): r["model_version"] for r in scored.collect()}
+
+    assert saved_versions() == versions  # scoring jobs leave them alone
+    training.train_linear_regression(spark, sf0001)
+    changed = {key for key, version in saved_versions().items() if version != versions[key]}
+    assert changed == {key for key in versions if key[1] == "linear_regression"}
 
 
 def test_dictionary_is_a_table_beside_the_models(spark, sf0001):
