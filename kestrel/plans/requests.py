@@ -9,6 +9,7 @@ and criterion is computed once and cut to each request's ``k``.
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.vectorized import APPLIED, json_object_status, judged_params
+from kestrel.functions.vectorized import REJECTED, json_object_status, judged_params
 from kestrel.operators import models as M
 from kestrel.operators.information import select_features
 from kestrel.operators.lasso import lasso_searches
@@ -26,6 +27,8 @@ from kestrel.session import fit_parallelism, output_path
 from kestrel.sources.staging import stage_by_dataset
 from kestrel.sources.tables import catalogue, read_table, selection_catalogue, tsv_catalogue
 
+log = logging.getLogger(__name__)
+
 VALIDATE_SELECTION_REQUESTS_SQL = """
 SELECT r.request_id,
   CASE
@@ -70,12 +73,6 @@ def validate_model_specs(spark: SparkSession, folder: str) -> DataFrame:
     return spec_status(spark, folder).select("spec_id", "status", "family")
 
 
-def _ok_specs(spark: SparkSession, folder: str) -> list:
-    rows = spec_status(spark, folder).where(F.col("status") == "ok").orderBy("spec_id").collect()
-    return [(int(r["spec_id"]), r["dataset"], r["model_name"],
-             json.loads(r["params"].strip()) if r["params"] else {}) for r in rows]
-
-
 def validate_model_params(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec and parameter: applied, ignored as unknown, or rejected for its value.
 
@@ -87,7 +84,7 @@ def validate_model_params(spark: SparkSession, folder: str) -> DataFrame:
     def check(batches):
         for batch in batches:
             rows = [(spec_id, name, *judged) for spec_id, name, params in batch.itertuples(index=False)
-                    for judged in judged_params(converters[name], json.loads(params))]
+                    for judged in judged_params(converters[name], json.loads(params.strip()))]
             yield pd.DataFrame(rows, columns=["spec_id", "model_name", "param", "status", "detail"])
 
     ok = spec_status(spark, folder).where((F.col("status") == "ok") & F.col("params").isNotNull())
@@ -95,87 +92,93 @@ def validate_model_params(spark: SparkSession, folder: str) -> DataFrame:
         check, "spec_id bigint, model_name string, param string, status string, detail string")
 
 
-def _usable(name: str, params: dict) -> dict:
-    """The overrides that convert; unknown names and bad values are left out."""
-    return {k: params[k] for k, s, _ in M.check_params(name, params) if s == APPLIED}
-
+REJECTED_VALUE = "rejected_value"
+CANNOT_FIT = "cannot_fit"
+TRAINED = "trained"
 
-SPEC_RESULT = ("spec_id bigint, dataset string, model_name string, status string, "
-               "n_rows bigint, model_path string, detail string")
 
+def checked_specs(spark: SparkSession, folder: str) -> list[dict]:
+    """Every spec with its parsed overrides and ``status``, before anything is fitted.
 
-def train_specs(spark: SparkSession, folder: str):
-    """Fit every valid spec; returns (result rows, fitted models by spec id)."""
-    specs = _ok_specs(spark, folder)
-    staged = M.stage_by_dataset(training_rows(spark, folder), "train-specs")
-    needed = sorted({ds for _, ds, name, _ in specs if M.model_kind(name).family == M.CLASSIFICATION})
-    dicts = M.dictionaries(staged.where(F.col("dataset").isin(*needed))) if needed else {}
-    counts = {r["dataset"]: int(r["n"]) for r in
-              staged.groupBy("dataset").agg(F.count("*").alias("n")).collect()}
-    root = output_path(spark, folder, "models/specs")
-
-    def job(spec):
-        spec_id, ds, name, params = spec
-        texts = [t for t, _ in dicts.get(ds, [])] or None
+    A spec with any override whose value does not convert is ``rejected_value``
+    as a whole; unknown parameter names are left to be ignored.
+    """
+    specs = []
+    for r in spec_status(spark, folder).orderBy("spec_id").collect():
+        spec = {"id": int(r["spec_id"]), "dataset": r["dataset"], "model": r["model_name"], "status": r["status"], "params": {}}
+        if r["status"] == "ok" and r["params"]:
+            spec["params"] = json.loads(r["params"].strip())
+            if any(status == REJECTED for _, status, _ in M.check_params(r["model_name"], spec["params"])):
+                spec["status"] = REJECTED_VALUE
+        specs.append(spec)
+    return specs
+
+
+def spec_root(spark: SparkSession, folder: str) -> str:
+    """Where the models of specs are saved, one folder per spec id."""
+    return output_path(spark, folder, "models/specs")
+
+
+def train_specs(spark: SparkSession, folder: str) -> list[dict]:
+    """Fit and save a model for every sound spec; adds ``n_rows`` and the final status to each."""
+    specs = checked_specs(spark, folder)
+    sound = [s for s in specs if s["status"] == "ok"]
+    rows = training_rows(spark, folder).where(F.col("dataset").isin(*{s["dataset"] for s in sound}))
+    staged = M.stage_by_dataset(rows, "train-specs")
+    dicts = M.dictionaries(staged) if any(M.model_kind(s["model"]).family == M.CLASSIFICATION for s in sound) else {}
+    counts = {r["dataset"]: int(r["n"]) for r in staged.groupBy("dataset").agg(F.count("*").alias("n")).collect()}
+    root = spec_root(spark, folder)
+
+    def job(spec: dict) -> None:
+        spec["status"] = CANNOT_FIT
+        if spec["dataset"] not in counts:
+            return
+        texts = [text for text, _ in dicts.get(spec["dataset"], [])] or None
         try:
-            model = M.fit_one(name, staged.where(F.col("dataset") == ds), _usable(name, params), texts)
-            path = f"{root}/{spec_id}"
-            model.write().overwrite().save(path)
-            return (spec_id, ds, name, "trained", counts.get(ds, 0), path, ""), model
-        except Exception as exc:  # a failed fit is reported, not fatal to the other specs
-            msg = str(exc).strip().splitlines()[0][:300] if str(exc).strip() else type(exc).__name__
-            return (spec_id, ds, name, "failed", counts.get(ds, 0), None, msg), None
+            model = M.fit_one(spec["model"], staged.where(F.col("dataset") == spec["dataset"]), spec["params"], texts)
+            model.write().overwrite().save(f"{root}/{spec['id']}")
+            if M.labels_of(model) is not None:
+                M.write_dictionary(model, f"{root}/_labels/spec_id={spec['id']}")
+        except Exception as exc:  # a spec that can't be fitted must not stop the others
+            log.warning("spec %d (%s on %s) can't be fitted: %s", spec["id"], spec["model"], spec["dataset"], exc)
+            return
+        spec.update(status=TRAINED, n_rows=counts[spec["dataset"]])
 
     with ThreadPoolExecutor(max_workers=fit_parallelism(spark)) as pool:
-        done = list(pool.map(job, specs))
-    return [r for r, _ in done], {r[0]: m for r, m in done if m is not None}
+        list(pool.map(job, sound))
+    return specs
 
 
 def train_by_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Train each valid spec with its overrides over the defaults and save the model."""
-    rows, _ = train_specs(spark, folder)
-    return spark.createDataFrame(rows, SPEC_RESULT)
+    """Train each sound spec with its overrides over the defaults, save the model, and report every spec.
+
+    ``status`` is the first that applies: ``unknown_model``, ``unknown_dataset``,
+    ``bad_json``, ``rejected_value``, ``cannot_fit`` or ``trained``; ``n_rows``
+    counts the training rows of trained specs.
+    """
+    return spark.createDataFrame(
+        [(s["id"], s["dataset"], s["model"], s["status"], s.get("n_rows")) for s in train_specs(spark, folder)],
+        "spec_id bigint, dataset string, model_name string, status string, n_rows bigint")
 
 
 def score_by_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each dataset's scoring rows with every spec model; one JSON folder per spec.
+    """Score each dataset's scoring rows with every spec's saved model; one JSON folder per spec.
 
-    All specs are written in one partitioned pass whose per-spec row counts
-    are observed on the same scan.
+    Returns ``spec_id, dataset, model_name, n_written`` for every trained spec.
     """
-    from pyspark.sql import Observation
-
-    results, _ = train_specs(spark, folder)
-    # Score with the saved units, as a later scoring run would load them.
-    models = M.load_models({r[0]: r[5] for r in results if r[5]})
-    widths = {r["dataset"]: int(r["n_features"]) for r in catalogue(spark, folder).collect()}
-    staged = M.stage_by_dataset(scoring_rows(spark, folder).select("line_id", "dataset", "features"),
-                                "score-specs")
-    parts = []
-    spec_ds = {r[0]: r[1] for r in results}
-    for spec_id, model in sorted(models.items()):
-        ds = spec_ds[spec_id]
-        M.check_width(model, widths[ds], ds)
-        pred = M.predict(model, staged.where(F.col("dataset") == ds), ["line_id", "dataset"])
-        if "probability" not in pred.columns:
-            pred = pred.withColumn("probability", F.lit(None).cast("array<double>"))
-        parts.append(pred.withColumn("spec_id", F.lit(spec_id).cast("bigint")))
-    if not parts:
-        return spark.createDataFrame([], "spec_id bigint, dataset string, model_name string, n_written bigint")
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    ids = sorted(models)
-    obs = Observation()
-    observed = union.observe(obs, F.count(F.lit(1)).alias("total"),
-                             *[F.count_if(F.col("spec_id") == s).alias(f"s{s}") for s in ids])
+    trained = {s["id"]: s for s in train_specs(spark, folder) if s["status"] == TRAINED}
+    models = M.load_models({i: f"{spec_root(spark, folder)}/{i}" for i in trained})
+    staged = M.stage_by_dataset(scoring_rows(spark, folder).select("line_id", "dataset", "features"), "score-specs")
+    scored = spark.createDataFrame([], "line_id bigint, dataset string, prediction double, probability array<double>, spec_id bigint")
+    for i, model in sorted(models.items()):
+        part = M.predict(model, staged.where(F.col("dataset") == trained[i]["dataset"]), ["line_id", "dataset"])
+        scored = scored.unionByName(part.withColumn("spec_id", F.lit(i).cast("bigint")), allowMissingColumns=True)
     out = output_path(spark, folder, "predictions/specs")
-    observed.write.mode("overwrite").partitionBy("spec_id").json(out)
-    got = obs.get
-    names = {r[0]: r[2] for r in results}
-    return spark.createDataFrame(
-        [(s, spec_ds[s], names[s], int(got[f"s{s}"])) for s in ids],
-        "spec_id bigint, dataset string, model_name string, n_written bigint")
+    scored.write.mode("overwrite").partitionBy("spec_id").json(out)
+    written = spark.read.schema(scored.schema).json(out).groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_written"))
+    about = spark.createDataFrame([(i, s["dataset"], s["model"]) for i, s in trained.items()],
+                                  "spec_id bigint, dataset string, model_name string")
+    return about.join(written, "spec_id", "left").fillna(0, ["n_written"])
 
 
 def train_all_models_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
