@@ -7,6 +7,8 @@ for the line tables apply (``reason`` says why a line was refused).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def _one_dataset(spark: SparkSession, dataset: str, n_features: int) -> DataFram
     return spark.createDataFrame([(dataset, int(n_features))], "dataset string, n_features int")
 
 
+def common_width(spark: SparkSession, path: str) -> int:
+    """The number of tab-separated fields that most lines have."""
+    widths = spark.read.text(path).groupBy(F.size(F.split("value", "\t")).alias("fields")).count()
+    found = widths.orderBy(F.desc("count"), F.desc("fields")).first()
+    if found is None:
+        raise ValueError(f"{path} has no lines")
+    return found["fields"]
+
+
 def read_labelled_tsv(spark: SparkSession, path: str, n_features: int,
                       dataset: str = "file") -> DataFrame:
     """Parse labelled TSV files (features, label, weight) with their check results.
@@ -73,6 +84,24 @@ def read_libsvm_rows(spark: SparkSession, path: str, n_features: int | None = No
         "dataset", "label", "indices", "vals", "n_features")
 
 
+def read_libsvm_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows of all LIBSVM files below ``root``, each entry of it a dataset of its own.
+
+    Returns ``dataset, label, indices, vals, n_features``.  The dataset is
+    named after the entry, a file or a folder of part files (``x`` for one
+    called ``dataset=x``); its width is the largest index in its valid lines.
+    """
+    folder = root.rstrip("/").rsplit("/", 1)[-1]
+    text = spark.read.option("recursiveFileLookup", "true").text(root).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract("_metadata.file_path", f"/{re.escape(folder)}/(?:[^/=]+=)?([^/]+)", 1).alias("dataset"),
+        F.col("value").alias("line"))
+    any_width = text.select("dataset").distinct().withColumn("n_features", F.lit(2**31 - 1))
+    valid = L.parse_libsvm(text, any_width).where(~F.col("comment") & F.col("reason").isNull())
+    widths = valid.groupBy("dataset").agg(F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("int").alias("n_features"))
+    return valid.drop("n_features").join(widths, "dataset").select("dataset", "label", "indices", "vals", "n_features")
+
+
 def write_labelled_tsv(rows: DataFrame, path: str) -> None:
     """Write ``features, label, weight`` rows as labelled TSV text (empty weight when null)."""
     line = F.concat_ws(
