@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.cut_points import binned, supervised_cuts
 from kestrel.operators.information import (
     CRITERIA,
     information_selection,
@@ -13,10 +14,12 @@ from kestrel.operators.information import (
     top_by_relevance,
 )
 from kestrel.operators.lasso import indexed, lasso_selection, penalty_path, select_dense
-from kestrel.plans.ingest import selection_rows
+from kestrel.operators.selection import report_lines, select_features
+from kestrel.plans.ingest import selection_rows, training_rows
+from kestrel.session import output_path
 from kestrel.sources.embeddings import clean_embeddings, sign_rows
 from kestrel.sources.staging import stage_by_dataset
-from kestrel.sources.tables import selection_catalogue
+from kestrel.sources.tables import catalogue, selection_catalogue
 
 # Features picked per dataset by the catalogue-wide selection jobs.
 DEFAULT_K = 10
@@ -170,3 +173,33 @@ def embeddings_select_lasso(spark: SparkSession, folder: str) -> DataFrame:
     found = select_dense(indexed(e), {"embeddings": DEFAULT_K})
     return spark.createDataFrame([(r, j, s) for _, r, j, s in found],
                                  "rank int, feature int, score double")
+
+
+# ---------------------------------------------------------------- continuous features
+
+
+def classification_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``dataset, features, label`` of every valid training row of the classification datasets."""
+    wanted = catalogue(spark, folder).where("task = 'classification'").select("dataset")
+    return training_rows(spark, folder).join(wanted, "dataset", "left_semi").select("dataset", "features", "label")
+
+
+def supervised_cut_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The thresholds that cut each continuous feature into the bins that tell most about the label."""
+    cuts = supervised_cuts(stage_by_dataset(classification_rows(spark, folder), "cut-rows"))
+    order = Window.partitionBy("dataset", "feature").orderBy("threshold")
+    return cuts.select("dataset", "feature", F.row_number().over(order).alias("bin"), "threshold")
+
+
+def select_features_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best features of each classification dataset by all six information criteria.
+
+    Continuous features enter by the bins of :func:`supervised_cut_points`.
+    Also writes the selection report, a line for each dataset and method.
+    """
+    rows = stage_by_dataset(classification_rows(spark, folder), "cut-rows")
+    picked = select_features(binned(rows, supervised_cuts(rows)), list(CRITERIA), 10)
+    datasets = sorted(r["dataset"] for r in picked.select("dataset").distinct().collect())
+    report_lines(picked, list(CRITERIA), datasets).orderBy("dataset", "method_pos").select("dataset", "line").coalesce(1).write.mode(
+        "overwrite").partitionBy("dataset").text(output_path(spark, folder, "reports/continuous"))
+    return picked.drop("method_pos")
