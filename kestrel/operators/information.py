@@ -39,31 +39,26 @@ How the work is laid out:
   are materialised and rows are never joined to rows.
 * Each pass also computes the pairs of the best few runner-up candidates, so
   one pass over the rows usually serves several greedy steps.
-* The running penalties are per-feature statistics (``d`` numbers per
-  dataset), kept on the driver between rounds so the plan does not grow; a
-  pair computed for one criterion is reused by the others.
+* The running penalties never leave the executors: a task per dataset takes all
+  its criteria as far as the computed pairs reach.  It holds a few numbers for
+  every feature and computed pick, whatever the number of rows; the driver
+  sees the picks alone.  A pair computed for one criterion serves the others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.greedy import SCORE_DECIMALS, advance
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
 
 CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 
-# Scores compare after rounding to this many decimals; ties go to the lower
-# position.
-SCORE_DECIMALS = 9
-
-# Extra candidates whose pairs are computed alongside each pick (see
-# ``_Path.runners_up``); a pass over the rows then often serves several rounds.
+# Extra candidates whose pairs are computed alongside each pick; a pass over the rows then often serves several rounds.
 SPECULATIVE_PICKS = 8
 
 _LOG2 = float(np.log(2.0))
@@ -238,77 +233,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-@dataclass
-class _Path:
-    """Greedy state of one criterion on one dataset."""
-
-    dataset: str
-    method: str
-    k: int
-    rel: np.ndarray
-    chosen: list = field(default_factory=list)
-    scores: list = field(default_factory=list)
-    sum_red: np.ndarray = None
-    sum_diff: np.ndarray = None
-    sum_capped: np.ndarray = None
-    max_diff: np.ndarray = None
-
-    def __post_init__(self):
-        d = len(self.rel)
-        self.sum_red = np.zeros(d)
-        self.sum_diff = np.zeros(d)
-        self.sum_capped = np.zeros(d)
-        self.max_diff = np.full(d, -np.inf)
-
-    @property
-    def done(self) -> bool:
-        return len(self.chosen) >= self.k
-
-    def objective(self) -> np.ndarray:
-        m = len(self.chosen)
-        if m == 0 or self.method == "mim":
-            return self.rel.copy()
-        if self.method == "mifs":
-            return self.rel - self.sum_red
-        if self.method == "jmi":
-            return self.rel - self.sum_diff / m
-        if self.method == "mrmr":
-            return self.rel - self.sum_red / m
-        if self.method == "icap":
-            return self.rel - self.sum_capped
-        if self.method == "if":
-            return self.rel - self.max_diff
-        raise ValueError(self.method)
-
-    def pick(self) -> None:
-        score = self.objective()
-        rounded = np.round(score, SCORE_DECIMALS)
-        rounded[self.chosen] = -np.inf
-        j = int(np.argmax(rounded))
-        self.chosen.append(j)
-        self.scores.append(float(score[j]))
-
-    def runners_up(self, m: int) -> list[int]:
-        """The ``m`` best unchosen candidates under the current objective.
-
-        Their pairs are computed in the same pass as the last pick's, so the
-        path can often take several steps per pass over the rows.
-        """
-        if m <= 0 or self.done or len(self.chosen) + 1 >= self.k:
-            return []
-        score = np.round(self.objective(), SCORE_DECIMALS)
-        score[self.chosen] = -np.inf
-        order = np.argsort(-score, kind="stable")
-        return [int(j) for j in order[:m]]
-
-    def absorb(self, red: np.ndarray, cond: np.ndarray) -> None:
-        diff = red - cond
-        self.sum_red += red
-        self.sum_diff += diff
-        self.sum_capped += np.maximum(0.0, diff)
-        self.max_diff = np.maximum(self.max_diff, diff)
-
-
 def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[tuple]:
     """Run greedy criteria; ``plan`` lists ``(dataset, method, k)`` paths.
 
@@ -316,89 +240,36 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
     ``k`` is clamped to the dataset's width.  ``rows`` should be a staged
     (materialised) table, since every pass reads it again.
     """
-    wanted = sorted({ds for ds, _, _ in plan})
-    rows = rows.where(F.col("dataset").isin(*wanted))
-    spark = rows.sparkSession
-    base: dict[str, tuple[int, float, float]] = {}
-    rel: dict[str, dict[int, float]] = {}
-    gx: dict[str, dict[int, float]] = {}
-    gxy: dict[str, dict[int, float]] = {}
-    for r in dataset_totals(rows).collect():
-        base[r["dataset"]] = (int(r["n_features"]), float(r["n"]), float(r["g_y"]))
-    for r in relevance_table(rows).select("dataset", "feature", "mi", "g_x", "g_xy").collect():
-        ds, j = r["dataset"], int(r["feature"])
-        rel.setdefault(ds, {})[j] = float(r["mi"])
-        gx.setdefault(ds, {})[j] = float(r["g_x"])
-        gxy.setdefault(ds, {})[j] = float(r["g_xy"])
-
-    def dense(values: dict, d: int, default: float) -> np.ndarray:
-        out = np.full(d, default)
-        for j, v in values.items():
-            if 0 <= j < d:
-                out[j] = v
-        return out
-
-    terms = {}
-    for ds, (d, n, g_y) in base.items():
-        f_n = n * np.log2(n)
-        terms[ds] = (
-            dense(gx.get(ds, {}), d, f_n),    # G(X); constant features: f(n)
-            dense(gxy.get(ds, {}), d, g_y),   # G(X, Y); constant features: G(Y)
-        )
-
-    paths = []
+    asked: dict[str, dict[str, int]] = {}
     for ds, method, k in plan:
         if method not in CRITERIA:
             raise ValueError(f"unknown criterion {method!r}")
-        if ds not in base:
-            continue
-        d = base[ds][0]
-        p = _Path(ds, method, min(int(k), d), dense(rel.get(ds, {}), d, 0.0))
-        if p.k > 0:
-            p.pick()
-        while p.method == "mim" and not p.done:
-            p.pick()
-        paths.append(p)
-
-    memo: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+        longest = asked.setdefault(ds, {})
+        longest[method] = max(longest.get(method, 0), int(k))
+    rows = rows.where(F.col("dataset").isin(*asked))
+    features = _checkpointed(dataset_totals(rows).join(
+        relevance_table(rows).select("dataset", "feature", "mi", "g_x", "g_xy"), "dataset", "left"))
+    spark = rows.sparkSession
+    pairs = spark.createDataFrame([], PAIRS)
+    computed: dict[str, list[int]] = {}
     while True:
-        active = [p for p in paths if not p.done]
-        if not active:
+        found = features.groupBy("dataset").cogroup(pairs.groupBy("dataset")).applyInPandas(
+            advance(asked, computed, SPECULATIVE_PICKS), SELECTION_SCHEMA).collect()
+        wanted = [(r["dataset"], r["feature"]) for r in found if r["method"] is None]
+        if not wanted:
             break
-        need = set()
-        for p in active:
-            need.add((p.dataset, p.chosen[-1]))
-            need.update((p.dataset, j) for j in p.runners_up(SPECULATIVE_PICKS))
-        need = sorted(need - set(memo))
-        if need:
-            picks = spark.createDataFrame(need, "dataset string, s int")
-            got = {key: ({}, {}) for key in need}
-            # Only datasets with open paths are read (partition pruning on the staged table).
-            active_rows = rows.where(F.col("dataset").isin(*sorted({ds for ds, _ in need})))
-            for r in pair_table(active_rows, picks).collect():
-                key = (r["dataset"], int(r["s"]))
-                got[key][0][int(r["feature"])] = float(r["g2"])
-                got[key][1][int(r["feature"])] = float(r["g3"])
-            for key, (g2, g3) in got.items():
-                ds = key[0]
-                d, n, g_y = base[ds]
-                g_x, g_xy = terms[ds]
-                red = np.log2(n) + (dense(g2, d, 0.0) - g_x) / n
-                cond = (dense(g3, d, 0.0) - g_xy + g_y) / n
-                memo[key] = (red, cond)
-        for p in active:
-            # Advance as far as the computed pairs allow.
-            while not p.done and (p.dataset, p.chosen[-1]) in memo:
-                red, cond = memo[(p.dataset, p.chosen[-1])]
-                p.absorb(red, cond)
-                p.pick()
-
-    out = []
-    for p in paths:
-        for rank, (j, s) in enumerate(zip(p.chosen, p.scores), start=1):
-            out.append((p.dataset, p.method, rank, j, s))
-    return out
-
+        for ds, s in wanted:
+            computed.setdefault(ds, []).append(s)
+        # Only datasets with open paths are read (partition pruning on the staged table).
+        active = rows.where(F.col("dataset").isin(*{ds for ds, _ in wanted}))
+        pairs = pairs.unionByName(_checkpointed(pair_table(active, spark.createDataFrame(wanted, "dataset string, s int"))))
+    picked: dict[tuple[str, str], list[tuple]] = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        picked.setdefault((r["dataset"], r["method"]), []).append(tuple(r))
+    return [row for ds, method, k in plan for row in picked.get((ds, method), [])[:max(0, int(k))]]
+
+
+PAIRS = "dataset string, s int, feature int, g2 double, g3 double"
 
 SELECTION_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
