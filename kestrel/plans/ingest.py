@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,20 +61,24 @@ def selection_rows(spark: SparkSession, folder: str) -> DataFrame:
     return L.libsvm_rows(lines(spark, folder, "libsvm_lines"), selection_catalogue(spark, folder))
 
 
-def _written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, with the columns of ``like``."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+VALID, REJECTED, COMMENT = "valid", "rejected", "comment"
+QUARANTINE = ["line_id", "dataset", "file_name", "line", "reason"]
+
+
+def ingested(spark: SparkSession, root: str, outcome: str = VALID) -> DataFrame:
+    """The lines of one outcome that an ingest job has written under ``root``."""
+    return spark.read.parquet(f"{root}/lines").where(F.col("outcome") == outcome)
 
 
 def ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed training rows: features, label and optional weight per valid line.
 
-    Writes the typed table, the quarantine and the counts per dataset (see
-    :func:`ingest_labelled_to_tables`), and returns the table.
+    Writes typed rows, rejected lines and the counts per dataset (see
+    :func:`ingest_labelled_to_tables`), and returns the rows.
     """
     root = output_path(spark, folder, "ingest-labelled")
     ingest_labelled_to_tables(spark, folder, root)
-    return _written(spark, f"{root}/table", training_rows(spark, folder))
+    return ingested(spark, root).select(*training_rows(spark, folder).columns)
 
 
 def quarantine_labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +91,12 @@ def quarantine_labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_unlabelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed scoring rows per valid unlabelled line.
 
-    Writes the typed table, the quarantine and the counts per dataset (see
-    :func:`ingest_unlabelled_to_tables`), and returns the table.
+    Writes typed rows, rejected lines and the counts per dataset (see
+    :func:`ingest_unlabelled_to_tables`), and returns the rows.
     """
     root = output_path(spark, folder, "ingest-unlabelled")
     ingest_unlabelled_to_tables(spark, folder, root)
-    return _written(spark, f"{root}/table", scoring_rows(spark, folder))
+    return ingested(spark, root).select(*scoring_rows(spark, folder).columns)
 
 
 def quarantine_unlabelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +109,12 @@ def quarantine_unlabelled_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse labelled rows of selection datasets with 0-based positions.
 
-    Writes the typed table, the quarantine and the counts per dataset (see
-    :func:`ingest_libsvm_to_tables`), and returns the table.
+    Writes typed rows, rejected lines and the counts per dataset (see
+    :func:`ingest_libsvm_to_tables`), and returns the rows.
     """
     root = output_path(spark, folder, "ingest-libsvm")
     ingest_libsvm_to_tables(spark, folder, root)
-    return _written(spark, f"{root}/table", selection_rows(spark, folder))
+    return ingested(spark, root).select(*selection_rows(spark, folder).columns)
 
 
 def quarantine_libsvm_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,39 +314,39 @@ def scored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_to(parsed: DataFrame, columns: list[str], root: str) -> DataFrame:
-    """Write the valid rows, the quarantine and the counts of a parsed line table."""
+    """Write a parsed line table once, by outcome and dataset, and count what was written.
+
+    ``root/lines`` has the typed ``columns`` of valid lines, and the text and
+    ``reason`` of rejected ones.
+    """
+    spark = parsed.sparkSession
     comment = F.col("comment") if "comment" in parsed.columns else F.lit(False)
-    valid, invalid = ~comment & F.col("reason").isNull(), F.col("reason").isNotNull()
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rebalanced(parsed.where(valid).select(*columns)).write.mode("overwrite").partitionBy(
-            "dataset").parquet(f"{root}/table")
-        parsed.where(invalid).select("line_id", "dataset", "file_name", "line", "reason").write.mode(
-            "overwrite").parquet(f"{root}/quarantine")
-        counts = parsed.groupBy("dataset").agg(
-            F.count_if(valid).alias("n_valid"), F.count_if(invalid).alias("n_invalid"),
-            F.count_if(comment).alias("n_comment"))
-        counts.write.mode("overwrite").parquet(f"{root}/counts")
-    finally:
-        parsed.unpersist()
-    return parsed.sparkSession.read.schema(counts.schema).parquet(f"{root}/counts")
+    outcome = F.when(comment, COMMENT).when(F.col("reason").isNull(), VALID).otherwise(REJECTED)
+    judged = parsed.withColumn("outcome", outcome).withColumn("line", F.when(F.col("outcome") == REJECTED, F.col("line")))
+    kept = list(dict.fromkeys([*columns, *QUARANTINE, "outcome"]))
+    rebalanced(judged.select(*kept)).write.mode("overwrite").partitionBy("outcome", "dataset").parquet(f"{root}/lines")
+    written = spark.read.schema(judged.select(*kept).schema).parquet(f"{root}/lines")
+    counts = written.groupBy("dataset").agg(*[
+        F.count_if(F.col("outcome") == o).alias(name) for o, name in ((VALID, "n_valid"), (REJECTED, "n_invalid"), (COMMENT, "n_comment"))])
+    counts.write.mode("overwrite").parquet(f"{root}/counts")
+    return spark.read.schema(counts.schema).parquet(f"{root}/counts")
 
 
 def ingest_labelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Parse labelled lines once; write the typed table partitioned by dataset and the
-    quarantine under ``root``; write and return valid and invalid counts per dataset."""
+    """Parse labelled lines once; write typed rows and rejected lines under ``root``
+    (read them with :func:`ingested`); write and return their counts per dataset."""
     columns = ["line_id", "dataset", "file_name", "features", "label", "weight", "ingested_at"]
     return _ingest_to(_labelled(spark, folder), columns, root)
 
 
 def ingest_unlabelled_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Parse scoring lines once; write typed rows and the quarantine; return counts."""
+    """Parse scoring lines once; write typed rows and rejected lines; return counts."""
     columns = ["line_id", "dataset", "file_name", "features", "ingested_at"]
     return _ingest_to(_unlabelled(spark, folder), columns, root)
 
 
 def ingest_libsvm_to_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Parse LIBSVM lines once; write sparse rows and the quarantine; return valid,
+    """Parse LIBSVM lines once; write sparse rows and rejected lines; return valid,
     invalid and comment counts per dataset."""
     columns = ["line_id", "dataset", "label", "indices", "vals", "n_features"]
     return _ingest_to(_libsvm(spark, folder), columns, root)

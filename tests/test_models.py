@@ -199,3 +199,31 @@ def test_weighted_naive_bayes_with_a_label_of_no_weight(spark):
     nb = M.predictor(M.fit_one("naive_bayes", rows, {"weightCol": "weight"}, ["0.0", "1.0"]))
     assert np.allclose(nb.pi.toArray(), np.log([4 / 5, 1 / 5]))
     assert np.allclose(nb.theta.toArray(), np.log([[6 / 11, 5 / 11], [1 / 2, 1 / 2]]))
+
+
+def _small_tables(spark, folder):
+    """Invented lines whose best splits are known: the label is a step of the first feature."""
+    from tests.tables import write_tables
+
+    steps = [f"{i // 2}\t{(i * 7) % 5}\t{[1, 2, 10][i // 20]}\t" for i in range(60)]
+    return write_tables(spark, folder, datasets=[("steps", "classification", 2), ("line", "regression", 2)], train={
+        "steps": steps, "line": [f"{i // 2}\t{(i * 7) % 5}\t{[5, 1, 3][i // 20]}\t2" for i in range(60)]})
+
+
+def test_figures_of_trees_and_forests(spark, tmp_path):
+    from kestrel.plans import training
+
+    folder = _small_tables(spark, str(tmp_path))
+    tree = training.train_decision_tree_classifier(spark, folder).collect()
+    assert [tuple(r) for r in tree] == [("steps", 60, 3, 2, 5, 1.0)]
+    tree = training.train_decision_tree_regressor(spark, folder).first()
+    assert tuple(tree)[:4] == ("line", 60, 2, 5) and tree["train_rmse"] == pytest.approx(0, abs=1e-9)
+    assert tree["label_std"] == pytest.approx(np.std([5.0, 1.0, 3.0]))
+    forest = training.train_random_forest_classifier(spark, folder).first()
+    assert (forest["dataset"], forest["n_rows"], forest["n_classes"], forest["n_trees"]) == ("steps", 60, 3, 20)
+    assert 1 <= forest["max_depth"] <= 5 and 0.9 <= forest["train_accuracy"] <= 1
+    forest = training.train_random_forest_regressor(spark, folder).first()
+    assert (forest["dataset"], forest["n_rows"], forest["n_trees"]) == ("line", 60, 20)
+    assert 1 <= forest["max_depth"] <= 5 and forest["train_rmse"] < forest["label_std"] / 2
+    saved = M.load_models({"c": f"{training.model_root(spark, folder, 'random_forest_classifier')}/steps"})["c"]
+    assert M.labels_of(saved) == [1.0, 10.0, 2.0] and M.predictor(saved).getSeed() == M.SEED

@@ -14,13 +14,13 @@ from kestrel.session import output_path
 def test_ingest_writes_table_quarantine_and_counts(spark, sf0001, tmp_path):
     root = str(tmp_path / "ingest")
     report = {r["dataset"]: r for r in ingest.ingest_labelled_to_tables(spark, sf0001, root).collect()}
-    table = spark.read.parquet(f"{root}/table")
-    quarantine = spark.read.parquet(f"{root}/quarantine")
+    table = ingest.ingested(spark, root)
+    quarantine = ingest.ingested(spark, root, ingest.REJECTED)
     assert table.count() == ingest.ingest_labelled_tsv(spark, sf0001).count()
     assert quarantine.count() == ingest.quarantine_labelled_lines(spark, sf0001).count()
     assert sum(r["n_valid"] for r in report.values()) == table.count()
     assert sum(r["n_invalid"] for r in report.values()) == quarantine.count()
-    assert os.path.isdir(f"{root}/table/dataset=retail_flags_v4")
+    assert os.path.isdir(f"{root}/lines/outcome=valid/dataset=retail_flags_v4")
 
 
 def test_libsvm_ingest_counts_comments(spark, sf0001, tmp_path):
@@ -54,7 +54,7 @@ def test_scoring_ingest_writes_table_and_quarantine(spark, sf0001, tmp_path):
     root = str(tmp_path / "score")
     report = ingest.ingest_unlabelled_to_tables(spark, sf0001, root)
     valid = sum(r["n_valid"] for r in report.collect())
-    assert valid == spark.read.parquet(f"{root}/table").count()
+    assert valid == ingest.ingested(spark, root).count()
     assert valid == ingest.ingest_unlabelled_tsv(spark, sf0001).count()
 
 
@@ -71,8 +71,8 @@ def test_parameter_statuses_on_the_spec_table(spark, sf001):
 def test_ingest_jobs_leave_their_tables(spark, sf0001):
     rows = ingest.ingest_libsvm(spark, sf0001)
     root = output_path(spark, sf0001, "ingest-libsvm")
-    assert spark.read.parquet(f"{root}/table").count() == rows.count() > 0
-    assert spark.read.parquet(f"{root}/quarantine").count() == ingest.quarantine_libsvm_lines(spark, sf0001).count()
+    assert ingest.ingested(spark, root).count() == rows.count() > 0
+    assert ingest.ingested(spark, root, ingest.REJECTED).count() == ingest.quarantine_libsvm_lines(spark, sf0001).count()
     assert spark.read.parquet(f"{root}/counts").agg({"n_valid": "sum"}).first()[0] == rows.count()
 
 
