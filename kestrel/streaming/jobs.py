@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import models as M
 from kestrel.operators.information import relevance_cells, relevance_table, top_by_relevance
-from kestrel.session import scratch_path
 from kestrel.sources import lines as L
-from kestrel.sources.tables import catalogue
+from kestrel.sources.tables import LINE_TABLES, catalogue
 from kestrel.streaming.lines import (
     batch_writer,
     keep_latest,
@@ -27,6 +26,7 @@ from kestrel.streaming.lines import (
     read_batches,
     run_available,
     start,
+    stream_root,
     use_rocksdb_state,
 )
 
@@ -101,21 +101,35 @@ def _status_stream(spark: SparkSession, landing: str, cat: DataFrame) -> DataFra
     return train.unionByName(score).unionByName(libsvm)
 
 
-def validation_stream(spark: SparkSession, landing: str, cat: DataFrame, root: str) -> list[StreamingQuery]:
-    """Running valid / comment / invalid counts per source and dataset, plus quarantine."""
-    status = _status_stream(spark, landing, cat)
-    counts = status.groupBy("source", "dataset").agg(
-        F.count(F.when(~F.col("comment") & F.col("reason").isNull(), 1)).cast("bigint").alias("n_valid"),
-        F.count(F.when(F.col("comment"), 1)).cast("bigint").alias("n_comment"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).cast("bigint").alias("n_invalid"),
-    )
-    q1 = start(counts, "validation_counts", f"{root}/checkpoint-counts", keep_latest(f"{root}/counts"),
-               mode="complete")
-    bad = _status_stream(spark, landing, cat).where(F.col("reason").isNotNull()).select(
-        "source", "line_id", "dataset", "file_name", "line", "reason")
-    q2 = start(bad, "validation_quarantine", f"{root}/checkpoint-quarantine",
-               batch_writer(f"{root}/quarantine"))
-    return [q1, q2]
+VALIDATION_COUNTS = "source string, dataset string, n_valid bigint, n_comment bigint, n_invalid bigint"
+
+
+def validation_stream(spark: SparkSession, landing: str, cat: DataFrame, root: str) -> StreamingQuery:
+    """Valid, comment and invalid counts per source and dataset of each batch, and the quarantine.
+
+    Each table is read once.  Batches hold new lines only, so their counts in
+    ``root/counts`` add up (see :func:`validation_totals`).
+    """
+    valid, comment, invalid = ~F.col("comment") & F.col("reason").isNull(), F.col("comment"), F.col("reason").isNotNull()
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = df.groupBy("source", "dataset").agg(
+                F.count_if(valid).alias("n_valid"), F.count_if(comment).alias("n_comment"), F.count_if(invalid).alias("n_invalid"))
+            batch_writer(f"{root}/counts")(counts, batch_id)
+            bad = df.where(invalid).select("source", "line_id", "dataset", "file_name", "line", "reason")
+            batch_writer(f"{root}/quarantine")(bad, batch_id)
+        finally:
+            df.unpersist()
+
+    return start(_status_stream(spark, landing, cat), "validation", f"{root}/checkpoint", sink)
+
+
+def validation_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all batches so far together."""
+    return read_batches(spark, f"{root}/counts", VALIDATION_COUNTS).groupBy("source", "dataset").agg(
+        *[F.sum(c).alias(c) for c in ("n_valid", "n_comment", "n_invalid")])
 
 
 def select_mim_stream(spark: SparkSession, landing: str, cat: DataFrame, root: str) -> StreamingQuery:
@@ -169,7 +183,7 @@ def score_naive_bayes_stream(spark: SparkSession, landing: str, cat: DataFrame,
 
 def stream_ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every labelled line in ``folder`` into the training table; return it."""
-    root = scratch_path(spark, "stream-ingest")
+    root = stream_root(spark, folder, "ingest", ["train_lines"])
     use_rocksdb_state(spark)
     run_available(ingest_labelled_stream(spark, folder, catalogue(spark, folder), root))
     return read_batches(spark, f"{root}/table", TRAINING_SCHEMA).select(
@@ -178,7 +192,7 @@ def stream_ingest_labelled_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream labelled lines and return the running label counts."""
-    root = scratch_path(spark, "stream-label-counts")
+    root = stream_root(spark, folder, "label-counts", ["train_lines"])
     use_rocksdb_state(spark)
     run_available(label_counts_stream(spark, folder, catalogue(spark, folder), root))
     return read_batches(spark, f"{root}/counts", "dataset string, label double, n_rows bigint").select(
@@ -187,17 +201,15 @@ def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all three line tables and return valid / comment / invalid counts."""
-    root = scratch_path(spark, "stream-validation")
+    root = stream_root(spark, folder, "validation", LINE_TABLES)
     use_rocksdb_state(spark)
-    for q in validation_stream(spark, folder, catalogue(spark, folder), root):
-        run_available(q)
-    return read_batches(spark, f"{root}/counts").select(
-        "source", "dataset", "n_valid", "n_comment", "n_invalid")
+    run_available(validation_stream(spark, folder, catalogue(spark, folder), root))
+    return validation_totals(spark, root)
 
 
 def stream_select_mim(spark: SparkSession, folder: str) -> DataFrame:
     """Stream LIBSVM lines, keep counts as state and return the top 10 per dataset."""
-    root = scratch_path(spark, "stream-mim")
+    root = stream_root(spark, folder, "select-mim", ["libsvm_lines"])
     use_rocksdb_state(spark)
     cat = catalogue(spark, folder)
     run_available(select_mim_stream(spark, folder, cat, root))
@@ -205,13 +217,12 @@ def stream_select_mim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    """Train naive Bayes once, save and load it, then score scoring lines as a stream."""
-    from kestrel.plans.training import train_models
+    """Score scoring lines as a stream with the naive Bayes models last saved (trained first if there are none)."""
+    from kestrel.plans.training import saved_models
 
-    root = scratch_path(spark, "stream-nb")
+    root = stream_root(spark, folder, "score-naive-bayes", ["score_lines"])
     use_rocksdb_state(spark)
-    trained, _ = train_models(spark, folder, "naive_bayes", exclude_negative=True)
-    models = M.load_models(M.save_models(trained, f"{root}/models"))
+    models = saved_models(spark, folder, "naive_bayes")
     run_available(score_naive_bayes_stream(spark, folder, catalogue(spark, folder), models, root))
     return read_batches(spark, f"{root}/predictions", M.PREDICTION_SCHEMA.simpleString()).select(
         "line_id", "dataset", "prediction", "probability")

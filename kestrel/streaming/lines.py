@@ -19,15 +19,53 @@ local disk with checkpointed snapshots instead of executor memory.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.session import path_exists
+from kestrel.session import output_path, path_exists
 
 
 FILES_PER_BATCH = 1000
 
+# Part of every job's folder: raise it when a stream's query changes, since old checkpoints can't go on then.
+STREAMS_VERSION = 1
+
+
+def landed_files(spark: SparkSession, landing: str, tables: Sequence[str]) -> dict[str, str]:
+    """Every file of the tables in a landing folder, with its size and time."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for table in tables:
+        found = jvm.org.apache.hadoop.fs.Path(f"{landing.rstrip('/')}/{table}*.parquet")
+        fs = found.getFileSystem(conf)
+        for entry in fs.globStatus(found) or []:
+            files = fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+            out |= {f.getPath().toString(): f"{f.getLen()} {f.getModificationTime()}" for f in files}
+    return out
+
+
+def stream_root(spark: SparkSession, landing: str, name: str, tables: Sequence[str]) -> str:
+    """Where the named stream over a landing folder keeps its checkpoint and output.
+
+    The same folder as before while files are only added, so that a stopped
+    job goes on.  A file that was replaced or removed can't be taken out of a
+    stream again: the job then starts anew in another folder.
+    """
+    base = output_path(spark, landing, f"streams-{STREAMS_VERSION}/{name}")
+    now = landed_files(spark, landing, tables)
+    run = uuid.uuid4().hex[:12]
+    if path_exists(spark, f"{base}/inputs"):
+        before = spark.read.parquet(f"{base}/inputs").collect()  # a row for each file, as in the stream's own log
+        if all(now.get(r["path"]) == r["stamp"] for r in before):
+            run = before[0]["run"] if before else run
+    rows = [(run, path, stamp) for path, stamp in now.items()]
+    spark.createDataFrame(rows, "run string, path string, stamp string").coalesce(1).write.mode("overwrite").parquet(f"{base}/inputs")
+    return f"{base}/{run}"
+
 
 def line_stream(spark: SparkSession, landing: str, table: str,
                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:

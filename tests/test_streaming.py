@@ -5,10 +5,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from kestrel.plans.ingest import training_rows
+from kestrel.plans.ingest import dataset_validation_report, training_rows
 from kestrel.sources.tables import catalogue
 from kestrel.streaming import jobs as S
-from kestrel.streaming.lines import read_batches, run_available
+from kestrel.streaming.lines import read_batches, run_available, stream_root
 
 
 def _land(folder, landing, table, parts):
@@ -77,3 +77,22 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001, landing, tmp_path):
     root = str(tmp_path / "parts")
     run_available(S.ingest_labelled_stream(spark, landing, catalogue(spark, sf0001), root))
     assert read_batches(spark, f"{root}/table").count() == training_rows(spark, sf0001).count()
+
+
+def test_jobs_go_on_after_a_stop(spark, sf0001, landing):
+    chunks = _land(sf0001, landing, "train_lines", 2)
+    for table in ("datasets", "score_lines", "libsvm_lines"):
+        pq.write_table(pq.read_table(f"{sf0001}/{table}.parquet"), f"{landing}/{table}.parquet")
+    put = lambda chunk, n: pq.write_table(chunk, f"{landing}/train_lines-{n}.parquet")
+    counted = lambda: {(r["source"], r["dataset"]): tuple(r)[2:] for r in S.stream_validation_report(spark, landing).collect()}
+    put(chunks[0], 0)
+    first = counted()
+    root = stream_root(spark, landing, "validation", ["train_lines", "score_lines", "libsvm_lines"])
+    batches = os.listdir(f"{root.removeprefix('file:')}/counts")
+    put(chunks[1], 1)
+    put(chunks[0].slice(0, 25), 2)
+    want = {(r["source"], r["dataset"]): (r["n_valid"], r["n_comment"], r["n_invalid"]) for r in dataset_validation_report(spark, sf0001).collect()}
+    assert first != want == counted()
+    assert set(batches) < set(os.listdir(f"{root.removeprefix('file:')}/counts"))  # earlier batches stay
+    put(chunks[0], 1)  # replaced: the stream has to start anew
+    assert counted() == first
