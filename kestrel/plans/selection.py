@@ -12,13 +12,15 @@ from kestrel.operators.information import (
     information_selection,
     relevance_table,
     top_by_relevance,
+    value_at,
 )
 from kestrel.operators.lasso import indexed, lasso_selection, penalty_path, select_dense
 from kestrel.operators.selection import report_lines, select_features
 from kestrel.plans.ingest import selection_rows, training_rows
 from kestrel.session import output_path
 from kestrel.sources.embeddings import clean_embeddings, sign_rows
-from kestrel.sources.staging import stage_by_dataset
+from kestrel.sources.files import labelled_line
+from kestrel.sources.staging import rebalanced, stage_by_dataset
 from kestrel.sources.tables import catalogue, selection_catalogue
 
 # Features picked per dataset by the catalogue-wide selection jobs.
@@ -175,6 +177,22 @@ def embeddings_select_lasso(spark: SparkSession, folder: str) -> DataFrame:
                                  "rank int, feature int, score double")
 
 
+def reduce_to_selected_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection dataset's rows with only the features that :func:`select_mim` picks, in rank order.
+
+    The same rows are written as labelled TSV files with an empty weight, a
+    folder for each dataset, so that the training jobs can read them.
+    """
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "feature")))
+    picked = select_mim(spark, folder).groupBy("dataset").agg(ranked.alias("picked"))
+    values = F.transform("picked.feature", lambda j: value_at(F.col("indices"), F.col("vals"), j))
+    rows = stage_by_dataset(selection_rows(spark, folder).join(picked, "dataset").select(
+        "line_id", "dataset", F.col("label").cast("double").alias("label"), values.alias("features")), "reduced-rows")
+    lines = rows.withColumn("weight", F.lit(None).cast("double")).select("dataset", labelled_line().alias("line"))
+    rebalanced(lines).write.mode("overwrite").partitionBy("dataset").text(output_path(spark, folder, "reduced"))
+    return rows.select("line_id", "dataset", "label", "features")
+
+
 # ---------------------------------------------------------------- continuous features
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources import lines as L
@@ -102,15 +102,19 @@ def read_libsvm_folder(spark: SparkSession, root: str) -> DataFrame:
     return valid.drop("n_features").join(widths, "dataset").select("dataset", "label", "indices", "vals", "n_features")
 
 
-def write_labelled_tsv(rows: DataFrame, path: str) -> None:
-    """Write ``features, label, weight`` rows as labelled TSV text (empty weight when null)."""
-    line = F.concat_ws(
+def labelled_line() -> Column:
+    """A row's ``features, label, weight`` as a labelled TSV line (empty weight when null)."""
+    return F.concat_ws(
         "\t",
         F.array_join(F.transform("features", lambda x: x.cast("string")), "\t"),
         F.col("label").cast("string"),
         F.coalesce(F.col("weight").cast("string"), F.lit("")),
     )
-    rows.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def write_labelled_tsv(rows: DataFrame, path: str) -> None:
+    """Write ``features, label, weight`` rows as labelled TSV text."""
+    rows.select(labelled_line().alias("value")).write.mode("overwrite").text(path)
 
 
 def write_libsvm(rows: DataFrame, path: str) -> None:

@@ -71,3 +71,24 @@ def test_unknown_method_fails_before_work(spark):
         select_features(df, ["mim", "MIM"], 3)
     with pytest.raises(ValueError):
         select_features(df, [], 3)
+
+
+def test_reduced_rows_are_training_files(spark, sf0001):
+    from kestrel.plans.ingest import selection_rows
+    from kestrel.plans.selection import reduce_to_selected_features, select_mim
+    from kestrel.session import output_path
+
+    picked = {}
+    for r in select_mim(spark, sf0001).orderBy("dataset", "rank").collect():
+        picked.setdefault(r["dataset"], []).append(r["feature"])
+    want = {}
+    for r in selection_rows(spark, sf0001).collect():
+        stored = dict(zip(r["indices"], r["vals"]))
+        want[r["line_id"]] = (r["dataset"], r["label"], [stored.get(j, 0.0) for j in picked[r["dataset"]]])
+    got = {r["line_id"]: tuple(r)[1:] for r in reduce_to_selected_features(spark, sf0001).collect()}
+    assert got == want
+    name = next(iter(picked))
+    rows = files.read_labelled_tsv(spark, f"{output_path(spark, sf0001, 'reduced')}/dataset={name}", len(picked[name]))
+    assert rows.where("reason IS NOT NULL").isEmpty()
+    assert sorted((r["label"], r["features"], r["weight"]) for r in rows.select("label", "features", "weight").collect()) == sorted(
+        (label, features, None) for ds, label, features in want.values() if ds == name)
