@@ -89,11 +89,11 @@ def search_words(words: bytes, wanted: Notice, seeds, pattern) -> dict[int, tupl
             if start > 0 and words[start - 1:start + size + 1] == b" " + wanted.text + b" ":
                 found[start] = (start + size, 0)
             elif wanted.edits:
-                low = words.rfind(b" ", 0, max(1, start - slack))
-                high = words.find(b" ", min(len(words) - 1, start + size + slack))
-                window = words[max(0, low):high + 1].decode()
-                if match := pattern.search(window):
-                    begin = max(0, low) + len(window[:match.start()].encode())
+                # A match that holds this seed begins and ends no further than its edits can move it.
+                low = words.find(b" ", max(0, start - slack - 1), max(0, start + slack))
+                high = words.rfind(b" ", max(0, start + size - slack), start + size + slack + 1)
+                if 0 <= low < high and (match := pattern.search(window := words[low:high + 1].decode())):
+                    begin = low + len(window[:match.start()].encode())
                     end = begin + len(match.group().encode())
                     found.setdefault(begin, (end, sum(match.fuzzy_counts)))
             at = words.find(seed, at + 1)
