@@ -181,7 +181,9 @@ def compare_models_on_holdout(spark: SparkSession, folder: str) -> DataFrame:
             scores = [score_linear(test, linear[name], keep)]
         else:
             own = sorted(ds for ds, task in datasets.items() if task == M.model_kind(name).family)
-            fitted = M.load_models(M.save_models(M.fit_per_dataset(name, train, own, staged=False), f"{scratch}/{name}"))
+            fitted = M.fit_per_dataset(name, train, own, staged=False)
+            if any(getattr(M.predictor(model), "hasSummary", False) for model in fitted.values()):
+                fitted = M.load_models(M.save_models(fitted, f"{scratch}/{name}"))  # a summary would tie tasks to this session
             scores = [M.predict(model, test.where(F.col("dataset") == ds), keep) for ds, model in fitted.items()]
         parts += [s.select(*keep, "prediction", F.lit(place).alias("place"), F.lit(name).alias("model_name")) for s in scores]
     scored = parts[0]
