@@ -184,13 +184,19 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, key: str = "vec_id", vec
     ``cosine``.  ``n_links`` counts the other rows linked directly, equal ones
     included, and ``component_id`` is the smallest id that links reach.  Null
     vectors, zero vectors and those with null or non-finite components link
-    with nothing.  All vectors must have the same length.
+    with nothing.  All other vectors must have the same length; if not, a
+    ``ValueError`` names a row of the rarest one.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     width = 4 if "float" in rows.schema["vector"].dataType.simpleString() else 8
     kind = rows.schema["id"].dataType.simpleString()
     usable = staged(valid_vectors(rows), "vectors")
+    lengths = usable.groupBy((F.length("vector") / width).cast("int").alias("length")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).orderBy("n", "length").limit(2).collect()
+    if len(lengths) > 1:
+        raise ValueError(f"vectors differ in length: that of {key} {lengths[0]['id']} has {lengths[0]['length']} numbers, "
+                         f"that of {key} {lengths[1]['id']} has {lengths[1]['length']}")
     groups = usable.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     vectors = staged(usable.join(groups, ["same", "id"]).dropDuplicates(["same"]), "distinct-vectors")
 

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
@@ -89,3 +90,9 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionByName(spark.createDataFrame([(900, 800), (7, 7)], "a long, b long"))
     got = {r["id"]: r["component"] for r in components(links).collect()}
     assert got == {i: 0 for i in range(201)} | {900: 800, 800: 800}
+
+
+def test_a_vector_of_another_length_is_named(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0]), (4, [0.0]), (5, None)]  # 4 and 5 are left out anyway
+    with pytest.raises(ValueError, match="vec_id 3 has 1 numbers"):
+        near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
