@@ -114,3 +114,11 @@ def test_json_without_plain_numbers_is_refused():
 
     texts = pd.Series(['{"regParam": NaN}', '{"regParam": 1}', None])
     assert json_object_status(texts).tolist() == ["bad_json", "ok", "ok"]
+
+
+def test_lines_are_parsed_once(spark):
+    lines = _lines(spark, [("tsv2", "0.5\t2\t1\t1"), ("tsv2", "x")])
+    for rows in (L.labelled_rows(lines, _cat(spark, CATALOGUE)), L.unlabelled_rows(lines, _cat(spark, CATALOGUE)),
+                 L.libsvm_rows(lines, _cat(spark, SELECTION))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" in plan and not [step for step in plan.splitlines() if "Filter" in step and "RLIKE" in step]
