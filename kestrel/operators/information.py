@@ -30,13 +30,12 @@ How the work is laid out:
 * Entropies come from sums of ``c log2 c`` over marginals, so mutual
   information needs no per-cell joins.
 * A greedy round needs only the pairs with the feature picked last, for
-  every dataset and criterion at once: the picks are a small broadcast
-  table, each row looks up its value at the picked position, and one grouped
-  count over ``(dataset, s, j, x, x_s, y)`` -- combined map-side, so a hot
-  dataset shrinks before the shuffle -- leaves a contingency table per pick
-  whose size is features x values x values x labels, independent of rows.
-  That table is reduced per pick in one vectorised step.  No feature pairs
-  are materialised and rows are never joined to rows.
+  every dataset and criterion at once: the picks go to the tasks that read
+  the rows, which count ``(dataset, s, j, x, x_s, y)`` with array operations
+  (see :mod:`kestrel.functions.pairs`).  What is shuffled are those counts: a
+  contingency table per pick, of features x values x values x labels,
+  whatever the number of rows.  No rows are shuffled, however large a dataset
+  is, and rows are never joined to rows.
 * Each pass also computes the pairs of the best few runner-up candidates, so
   one pass over the rows usually serves several greedy steps.
 * The running penalties never leave the executors: a task per dataset takes all
@@ -53,6 +52,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.greedy import SCORE_DECIMALS, advance
+from kestrel.functions.pairs import count_pairs
 from kestrel.session import scratch_root
 from kestrel.sources.staging import stage_by_dataset
 
@@ -180,10 +180,10 @@ def dataset_totals(rows: DataFrame) -> DataFrame:
         F.sum("n_y").alias("n"), F.sum(_f(F.col("n_y"))).alias("g_y"))
 
 
-def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
+def pair_table(rows: DataFrame, picks: dict[str, list[int]]) -> DataFrame:
     """Entropy terms of every present feature jointly with each picked one.
 
-    ``picks`` has ``dataset, s``.  Returns ``dataset, s, feature, g2, g3``:
+    ``picks`` lists positions ``s`` by dataset.  Returns ``dataset, s, feature, g2, g3``:
     the parts of ``G(X, X_s)`` and ``G(X, X_s, Y)`` contributed by the
     candidate ``X`` beyond ``G(X_s)`` and ``G(X_s, Y)``.  With ``G(X)`` and
     ``G(X, Y)`` from :func:`relevance_table`::
@@ -193,23 +193,13 @@ def pair_table(rows: DataFrame, picks: DataFrame) -> DataFrame:
 
     A feature without stored entries has ``g2 = g3 = 0`` and ``red = cond = 0``.
 
-    The row pass is one grouped count over ``(dataset, s, j, x, x_s, y)``,
-    combined map-side.  Sums of ``c log2 c`` over those counts follow in
+    The row pass counts ``(dataset, s, j, x, x_s, y)`` where the rows lie, so
+    only counts are shuffled.  Sums of ``c log2 c`` over those counts follow in
     grouped aggregates, so a feature may have any number of values.
     """
-    joined = rows.join(picks.select("dataset", F.col("s").cast("int")), "dataset")
-    cells = _checkpointed(
-        joined.select(
-            "dataset", "s",
-            F.col("label").cast("double").alias("y"),
-            value_at(F.col("indices"), F.col("vals"), F.col("s")).alias("xs"),
-            F.explode(_entries(F.col("indices"), F.col("vals"))).alias("e"),
-        )
-        .where(_keep_entry(F.col("e")))
-        .select("dataset", "s", "y", "xs", F.col("e.j").alias("j"), F.col("e.x").alias("x"))
-        .groupBy("dataset", "s", "j", "x", "xs", "y")
-        .agg(F.count("*").cast("double").alias("c"))
-    )
+    counted = rows.select("dataset", F.col("label").cast("double").alias("y"), F.col("indices").cast("array<int>"),
+                          F.col("vals").cast("array<double>")).mapInArrow(count_pairs(picks), PAIR_COUNTS)
+    cells = _checkpointed(counted.groupBy("dataset", "s", "j", "x", "xs", "y").agg(F.sum("c").alias("c")))
     pick, candidate = ["dataset", "s"], ["dataset", "s", "j"]
     rows_xsy = cells.where("j < 0").select(*pick, "xs", "y", F.col("c").alias("m"))
     rows_xs = rows_xsy.groupBy(*pick, "xs").agg(F.sum("m").alias("m"))
@@ -262,7 +252,10 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
             computed.setdefault(ds, []).append(s)
         # Only datasets with open paths are read (partition pruning on the staged table).
         active = rows.where(F.col("dataset").isin(*{ds for ds, _ in wanted}))
-        pairs = pairs.unionByName(_checkpointed(pair_table(active, spark.createDataFrame(wanted, "dataset string, s int"))))
+        picks: dict[str, list[int]] = {}
+        for ds, s in wanted:
+            picks.setdefault(ds, []).append(s)
+        pairs = pairs.unionByName(_checkpointed(pair_table(active, picks)))
     picked: dict[tuple[str, str], list[tuple]] = {}
     for r in sorted(found, key=lambda r: r["rank"]):
         picked.setdefault((r["dataset"], r["method"]), []).append(tuple(r))
@@ -270,6 +263,7 @@ def select_features(rows: DataFrame, plan: list[tuple[str, str, int]]) -> list[t
 
 
 PAIRS = "dataset string, s int, feature int, g2 double, g3 double"
+PAIR_COUNTS = "dataset string, s int, y double, xs double, j int, x double, c double"
 
 SELECTION_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),

@@ -1,10 +1,13 @@
 """Mutual-information criteria against hand-computed and brute-force values."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kestrel.functions.pairs import count_pairs
 from kestrel.operators.information import (
     CRITERIA,
     information_selection,
@@ -210,3 +213,22 @@ def test_embedding_sign_criteria(spark, sf001):
     for r in embeddings_select_all_criteria(spark, sf001).orderBy("method", "rank").collect():
         got.setdefault(r["method"], []).append(r["feature"])
     assert got == want
+
+
+def test_pairs_are_counted_where_the_rows_lie():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 3, (400, 5)).astype(float)
+    x[:, 4] *= rng.random(400)  # nearly every value its own
+    y = rng.integers(0, 2, 400)
+    rows = [{"dataset": ds, "y": label, "indices": idx, "vals": vals}
+            for ds, label, idx, vals, _ in _sparse("a", x, y, explicit_zeros=True) + _sparse("b", x, y)]
+    kinds = pa.schema([("dataset", pa.string()), ("y", pa.float64()), ("indices", pa.list_(pa.int32())), ("vals", pa.list_(pa.float64()))])
+    batches = pa.Table.from_pylist(rows, kinds).to_batches(max_chunksize=150)
+    found = pa.Table.from_batches(count_pairs({"a": [1, 4]})(iter(batches))).to_pylist()
+    wanted = Counter()
+    for s in (1, 4):
+        for row, label in zip(x, y):
+            wanted[s, label, row[s], -1, 0.0] += 1
+            wanted.update((s, label, row[s], j, v) for j, v in enumerate(row) if v)
+    assert {r["dataset"] for r in found} == {"a"} and len(found) == len(wanted)
+    assert {(r["s"], r["y"], r["xs"], r["j"], r["x"]): r["c"] for r in found} == wanted
