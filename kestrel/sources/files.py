@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources import lines as L
+from kestrel.sources.staging import stage_by_dataset
 
 
 def _text_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -90,6 +91,7 @@ def read_libsvm_folder(spark: SparkSession, root: str) -> DataFrame:
     Returns ``dataset, label, indices, vals, n_features``.  The dataset is
     named after the entry, a file or a folder of part files (``x`` for one
     called ``dataset=x``); its width is the largest index in its valid lines.
+    The lines are parsed once, into a table in the scratch folder.
     """
     folder = root.rstrip("/").rsplit("/", 1)[-1]
     text = spark.read.option("recursiveFileLookup", "true").text(root).select(
@@ -97,9 +99,11 @@ def read_libsvm_folder(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract("_metadata.file_path", f"/{re.escape(folder)}/(?:[^/=]+=)?([^/]+)", 1).alias("dataset"),
         F.col("value").alias("line"))
     any_width = text.select("dataset").distinct().withColumn("n_features", F.lit(2**31 - 1))
-    valid = L.parse_libsvm(text, any_width).where(~F.col("comment") & F.col("reason").isNull())
+    parsed = L.parse_libsvm(text, any_width)
+    valid = stage_by_dataset(L.typed_rows(parsed, ~F.col("comment") & F.col("reason").isNull(), ["label", "indices", "vals"]).select(
+        "dataset", "label", "indices", "vals"), "file-rows")
     widths = valid.groupBy("dataset").agg(F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("int").alias("n_features"))
-    return valid.drop("n_features").join(widths, "dataset").select("dataset", "label", "indices", "vals", "n_features")
+    return valid.join(widths, "dataset").select("dataset", "label", "indices", "vals", "n_features")
 
 
 def labelled_line() -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from kestrel.operators.selection import report_lines, select_features
 from kestrel.plans.files import dictionary_path, predict_file, select_features_from_files, train_on_file
-from kestrel.sources.files import read_libsvm_rows
+from kestrel.sources.files import read_libsvm_folder, read_libsvm_rows
 
 
 def write(path, lines):
@@ -74,3 +74,10 @@ def test_selection_of_many_files_at_once(spark, tmp_path):
         assert report == [got[name, p][1] for p in (1, 2, 3)]
     with pytest.raises(ValueError):
         select_features_from_files(spark, str(root), ["MIM"], 4, str(tmp_path / "reports"))
+
+
+def test_libsvm_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a").write_text("1 1:2 3:1\n0 2:1\nx\n")
+    rows = read_libsvm_folder(spark, str(tmp_path))
+    assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["label"], r["indices"], r["n_features"]) for r in rows.collect()) == [(0.0, [1], 3), (1.0, [0, 2], 3)]
