@@ -113,3 +113,14 @@ def test_dictionary_is_a_table_beside_the_models(spark, sf0001):
     for ds, model in models.items():
         rows = table.where(table.dataset == ds).orderBy("label_index").collect()
         assert [r["label"] for r in rows] == M.labels_of(model)
+
+
+def test_missing_models_share_the_parsed_rows(spark, sf0001, tmp_path, monkeypatch):
+    parsed = []
+    read = training.training_rows
+    monkeypatch.setattr(training, "training_rows", lambda *a: parsed.append(a) or read(*a))
+    monkeypatch.setattr(training, "model_root", lambda spark, folder, name, params=None: f"{tmp_path}/{name}")
+    names = ["linear_regression", "naive_bayes"]
+    training.train_missing_models(spark, sf0001, names)
+    assert len(parsed) == 1 and all(training.saved_models(spark, sf0001, name) for name in names)
+    assert len(parsed) == 1
