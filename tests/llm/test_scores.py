@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kestrel.llm import queries
-from kestrel.llm.context_mixing import count_beginnings, score_texts, vocabulary_part
+from kestrel.llm.context_mixing import (
+    BUCKETS,
+    CONTEXTS,
+    GATES,
+    Model,
+    byte_code,
+    count_beginnings,
+    refined,
+    score_texts,
+    vocabulary_part,
+)
 from kestrel.llm.language_cnn import fit_languages, identify_languages
 from kestrel.llm.license_notices import find_notices
 from kestrel.llm.url_rules import RuleTrie, judge_urls, split_url
@@ -103,6 +113,39 @@ def test_text_probabilities(spark):
     assert score_texts(docs.limit(0), held_out).count() == 0
 
 
+def test_probability_depends_on_the_order_of_known_words(spark):
+    rng = random.Random(6)
+    # Made-up texts in which each word says which one follows.
+    words = ["red", "green", "blue", "white", "black", "brown", "pink", "grey"]
+    rows = []
+    for i in range(400):
+        start = rng.randrange(8)
+        rows.append((i, " ".join(words[(start + k) % 8] for k in range(24))))
+    rows += [(1000, " ".join(words * 3)), (1001, " ".join(words[::-1] * 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    known, reversed_ = got[1000], got[1001]
+    assert math.isclose(known["base_score"], reversed_["base_score"], rel_tol=1e-9)
+    assert known["score"] > reversed_["score"] + 10 and known["score"] > known["base_score"] + 10
+    assert known["n_bytes"] == len(rows[-2][1]) + 2
+    assert math.isclose(known["bits_per_byte"], -known["score"] * math.log2(10) / known["n_bytes"])
+
+
+def test_answers_of_a_decision_share_all_probability():
+    words = [bytes([b]) for b in range(33, 256)] + [b""]
+    counts = np.zeros((257, 256))
+    counts[0] = np.arange(256)
+    rng = np.random.default_rng(3)
+    model = Model(byte_code(counts), rng.integers(-80, 80, (CONTEXTS, 2**16)).astype(np.int8),
+                  rng.random((CONTEXTS, GATES)).astype(np.float32), refined(rng.integers(0, 99, (4, BUCKETS, 2))))
+    # First bytes alone: the words' spaces behind them are certain.
+    model.cost[1:] = 0
+    cost = model.log10_probability(words, np.zeros(len(words), np.int64), np.arange(len(words)))
+    rest = [bytes([b]) for b in range(33) if b != 32]
+    cost_of_rest = model.log10_probability([words[0], *rest], np.zeros(len(rest), np.int64), np.arange(1, len(rest) + 1))
+    assert math.isclose((10 ** cost).sum() + (10 ** cost_of_rest).sum(), 1, rel_tol=1e-6)
+
+
 def test_word_counts_beyond_32_bits():
     batch = {"words": b"the of", "counts": np.array([3_000_000_000, 1], np.uint32).tobytes()}
     part = vocabulary_part(pa.Table.from_pylist([batch, batch])).to_pylist()[0]
