@@ -4,11 +4,12 @@ import os
 import re
 
 import numpy as np
+import pyspark
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kestrel.llm.mixing import mix_sources
-from kestrel.llm.packing import document_pieces, packed_sequences, token_line
+from kestrel.llm.packing import document_pieces, forget_words, packed_sequences, token_line, word_ids
 from tests.llm.rows import documents, texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,6 +43,16 @@ def test_pieces_and_sequences_give_back_every_token(spark):
     assert sorted(map(len, laid.values()))[1:] == [100] * (len(laid) - 1)
 
 
+def test_remembered_words_are_freed():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        vocabulary = f.read()
+    ids = word_ids(vocabulary)
+    assert word_ids(vocabulary) is ids
+    forget_words()
+    assert ids not in vars(pyspark).get("_kestrel_word_ids", {}).values()
+    forget_words()
+
+
 def test_empty_table_packs_to_nothing(spark):
     assert document_pieces(token_line(documents(spark).limit(0), TOKENIZER)).count() == 0
 
