@@ -131,6 +131,24 @@ def test_probability_depends_on_the_order_of_known_words(spark):
     assert math.isclose(known["bits_per_byte"], -known["score"] * math.log2(10) / known["n_bytes"])
 
 
+def test_bytes_are_predicted_across_words_and_from_the_text_itself(spark):
+    rng = random.Random(8)
+    # Made-up words whose endings tell the next word's first letter; each text says its own words twice.
+    word = lambda start, end: start + "".join(rng.choices("klmnoprst", k=7)) + end
+    rows = []
+    for i in range(300):
+        ends = [*rng.choices("xy", k=19), "y"]
+        rows.append((i, " ".join([word("ab"[before == "x"], end) for before, end in zip(["y", *ends], ends)] * 2)))
+    alike = [word("a", "y") for _ in range(20)]
+    crossed = [w if i % 2 else "b" + w[1:] for i, w in enumerate(alike)]
+    once = [word("a", "y") for _ in range(40)]
+    rows += [(1000, " ".join(alike)), (1001, " ".join(crossed)), (1002, " ".join(once)), (1003, " ".join(once[:20] * 2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["bits_per_byte"] for r in score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    assert got[1000] < got[1001] - 0.1
+    assert got[1003] < got[1002] - 0.1
+
+
 def test_answers_of_a_decision_share_all_probability():
     words = [bytes([b]) for b in range(33, 256)] + [b""]
     counts = np.zeros((257, 256))
