@@ -4,23 +4,30 @@ A feature's rows are halved at the threshold that leaves the least label
 entropy, as long as the gain is worth the description of the cut (the minimum
 description length rule of Fayyad and Irani), and both halves are cut in turn.
 
-The distinct values of all features are counted once, with running label
-counts, and lie on files.  Each round finds the best cut of every open stretch
-of every feature together; a stretch is known by its first and last place and
-the label counts up to them, so no task holds the values of a feature.
+The distinct values of all features are counted once, with their labels.  A
+task takes all cuts of a feature together, as long as its counts are few enough
+(``TOGETHER``).  Features with more values are first cut by Spark, one cut of
+every wide stretch in each round, until all stretches are short enough for a
+task; so no task holds more, however many values a feature has.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.cuts import cut_stretch
 from kestrel.operators.distributions import FEATURE, cumulative
 from kestrel.operators.labels import encode_labels, label_dictionary
 from kestrel.session import remove_at_exit, scratch_path
 
 STRETCH = [*FEATURE, "low", "high"]
 
+# Counts, of values by labels, that one task cuts together; bounds its memory.
+TOGETHER = 4_000_000
+
 
 def _kept(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
@@ -29,21 +36,18 @@ def _kept(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def labelled_values(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct values of every feature with their ``place`` and running label counts ``upto_0, upto_1, ...``.
+def labelled_values(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Distinct values ``x`` of every feature with their rows of each label, and the names of those counts.
 
-    There is a column for each class index, as many as the dataset with most labels has.
+    There is a count for each class index, as many as the dataset with most labels has.
     """
     dictionary = label_dictionary(rows, ["dataset"])
     n_labels = (dictionary.agg(F.max("label_index")).first()[0] or 0) + 1
     cells = encode_labels(rows, dictionary, ["dataset"]).select(
         "dataset", "label_index", F.posexplode("features").alias("feature", "x"))
-    counts = [f"{k}" for k in range(n_labels)]
-    values = cells.groupBy(*FEATURE, "x").agg(
-        F.lit(1).alias("place"), *[F.count_if(F.col("label_index") == int(k)).alias(k) for k in counts])
-    running = cumulative(values, ["place", *counts])
-    return _kept(running.select(*FEATURE, "x", F.col("upto_place").alias("place"), *[f"upto_{k}" for k in counts]),
-                 "labelled-values"), n_labels
+    labels = [f"{k}" for k in range(n_labels)]
+    values = cells.groupBy(*FEATURE, "x").agg(*[F.count_if(F.col("label_index") == int(k)).alias(k) for k in labels])
+    return _kept(values, "labelled-values"), labels
 
 
 def _spread(count: Column) -> Column:
@@ -67,45 +71,67 @@ def supervised_cuts(rows: DataFrame) -> DataFrame:
     between neighbouring values; of equally good ones, to nine decimals, the
     lowest is taken.
     """
-    values, n_labels = labelled_values(rows)
-    labels = range(n_labels)
-    stretches = _kept(values.groupBy(*FEATURE).agg(
-        F.lit(0).cast("long").alias("low"), F.max("place").alias("high"),
-        *[F.lit(0).cast("long").alias(f"from_{k}") for k in labels], *[F.max(f"upto_{k}").alias(f"to_{k}") for k in labels]), "stretches")
+    values, labels = labelled_values(rows)
+    most = max(1, TOGETHER // len(labels))
+    wide = _kept(values.groupBy(*FEATURE).agg(F.count(F.lit(1)).alias("high")).where(F.col("high") > most), "wide-features")
+    short = values.join(wide, FEATURE, "left_anti").withColumn("low", F.lit(0).cast("long"))
     cuts = None
+    if not wide.isEmpty():
+        cuts, rest = wide_cuts(values.join(wide, FEATURE, "left_semi"), labels, most)
+        short = short.unionByName(rest)
+    found = short.groupBy(*FEATURE, "low").applyInArrow(cut_stretch(labels), "dataset string, feature int, threshold double")
+    return _kept(found if cuts is None else found.unionByName(cuts), "cuts")
+
+
+def wide_cuts(values: DataFrame, labels: list[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Cut features until no stretch that may be cut again has more than ``most`` values.
+
+    Returns the cuts as ``dataset, feature, threshold``, and the values of the
+    stretches that are left, each known by its feature and ``low``.
+    """
+    running = _kept(cumulative(values.withColumn("place", F.lit(1)), ["place", *labels]).drop("place").withColumnRenamed(
+        "upto_place", "place"), "running-values")
+    stretches = running.groupBy(*FEATURE).agg(
+        F.lit(0).cast("long").alias("low"), F.max("place").alias("high"),
+        *[F.lit(0).cast("long").alias(f"from_{k}") for k in labels], *[F.max(f"upto_{k}").alias(f"to_{k}") for k in labels])
+    cuts, short = [], []
     while not stretches.isEmpty():
-        best = _kept(best_cuts(values, stretches, n_labels), "cuts")
-        cuts = best.select(*FEATURE, "place") if cuts is None else cuts.unionByName(best.select(*FEATURE, "place"))
+        best = _kept(best_cuts(running, stretches, len(labels)), "best-cuts")
+        cuts.append(best.select(*FEATURE, "place"))
         left = best.select(*FEATURE, "low", F.col("place").alias("high"), *[f"from_{k}" for k in labels],
                            *[F.col(f"cut_{k}").alias(f"to_{k}") for k in labels])
         right = best.select(*FEATURE, F.col("place").alias("low"), "high", *[F.col(f"cut_{k}").alias(f"from_{k}") for k in labels],
                             *[f"to_{k}" for k in labels])
-        stretches = left.unionByName(right).where("high - low > 1")
-    if cuts is None:
-        return rows.select("dataset", F.lit(0).alias("feature"), F.lit(0.0).alias("threshold")).limit(0)
-    sides = cuts.select(*FEATURE, F.col("place").alias("cut"), F.explode(F.array("place", F.col("place") + 1)).alias("place"))
-    return sides.join(values, [*FEATURE, "place"]).groupBy(*FEATURE, "cut").agg((F.sum("x") / 2).alias("threshold")).drop("cut")
+        halves = left.unionByName(right)
+        short.append(halves.where(F.col("high") - F.col("low") <= most).select(*STRETCH))
+        stretches = halves.where(F.col("high") - F.col("low") > most)
+    sides = reduce(DataFrame.unionByName, cuts).select(
+        *FEATURE, F.col("place").alias("cut"), F.explode(F.array("place", F.col("place") + 1)).alias("place"))
+    thresholds = sides.join(running, [*FEATURE, "place"]).groupBy(*FEATURE, "cut").agg((F.sum("x") / 2).alias("threshold")).drop("cut")
+    rest = running.join(reduce(DataFrame.unionByName, short), FEATURE).where("place > low AND place <= high")
+    return thresholds, rest.select(*values.columns, "low")
 
 
 def best_cuts(values: DataFrame, stretches: DataFrame, n_labels: int) -> DataFrame:
     """The best cut of each stretch that is worth it: the last ``place`` below it, with the label counts there."""
     labels = range(n_labels)
-    inside = values.join(stretches, FEATURE).where("place > low AND place < high")
     below = [F.col(f"upto_{k}") - F.col(f"from_{k}") for k in labels]
     above = [F.col(f"to_{k}") - F.col(f"upto_{k}") for k in labels]
     left = _described(below)[2] + _described(above)[2]
     ends = [*(f"from_{k}" for k in labels), *(f"to_{k}" for k in labels)]
     n = _total([F.col(f"to_{k}") - F.col(f"from_{k}") for k in labels])
-    chosen = inside.groupBy(*STRETCH, *ends).agg(
-        F.min(F.struct(F.rint(left / n * 1e9).alias("rank"), "place", *[F.col(f"upto_{k}").alias(f"cut_{k}") for k in labels])).alias("best"),
-    ).select(*STRETCH, *ends, "best.*")
+    inside = values.join(stretches, FEATURE).where("place > low AND place < high").withColumn("rank", F.rint(left / n * 1e9))
+    # Places and running counts grow together, so their minima belong to the same value.  Plain minima need no sort.
+    lowest = inside.groupBy(*STRETCH).agg(F.min("rank").alias("rank"))
+    chosen = inside.join(lowest, [*STRETCH, "rank"]).groupBy(*STRETCH, *ends).agg(
+        F.min("place").alias("place"), *[F.min(f"upto_{k}").alias(f"cut_{k}") for k in labels])
     whole = _described([F.col(f"to_{k}") - F.col(f"from_{k}") for k in labels])
     one = _described([F.col(f"cut_{k}") - F.col(f"from_{k}") for k in labels])
     two = _described([F.col(f"to_{k}") - F.col(f"cut_{k}") for k in labels])
     entropy = lambda part: part[2] / part[0]
     cost = (F.log2(whole[0] - 1) + F.log2(F.pow(F.lit(3.0), whole[1]) - 2)
             - whole[1] * entropy(whole) + one[1] * entropy(one) + two[1] * entropy(two))
-    return chosen.where(whole[2] - one[2] - two[2] > cost).drop("rank")
+    return chosen.where(whole[2] - one[2] - two[2] > cost)
 
 
 def binned(rows: DataFrame, cuts: DataFrame) -> DataFrame:

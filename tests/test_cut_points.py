@@ -6,6 +6,7 @@ from math import log2
 import numpy as np
 from pyspark.sql import functions as F
 
+from kestrel.operators import cut_points
 from kestrel.operators.cut_points import binned, supervised_cuts
 from kestrel.plans import selection
 
@@ -65,6 +66,19 @@ def test_cuts_equal_a_recursive_search(spark):
     assert supervised_cuts(rows.limit(0)).count() == 0
 
 
+def test_wide_features_are_cut_until_a_task_can_take_the_rest(spark, monkeypatch):
+    rows = table(spark).cache()
+    monkeypatch.setattr(cut_points, "TOGETHER", 600)
+    got = {tuple(r) for r in supervised_cuts(rows).collect()}
+    assert got == expected(rows.collect())
+
+
+def test_short_features_are_counted_once_and_cut_without_rounds(spark, monkeypatch):
+    monkeypatch.setattr(cut_points, "best_cuts", None)
+    rows = table(spark).cache()
+    assert {tuple(r) for r in supervised_cuts(rows).collect()} == expected(rows.collect())
+
+
 def test_bins_count_the_thresholds_below(spark):
     rows = table(spark).cache()
     cuts = supervised_cuts(rows)
