@@ -59,10 +59,15 @@ class Path:
         self.max_diff = np.maximum(self.max_diff, diff)
 
     def wanted(self, runners_up: int) -> list[int]:
-        """The last pick, and the best others, whose pairs then often serve the next steps."""
+        """The last pick, and the best others, whose pairs then often serve the next steps.
+
+        There are as many others as steps to go, but at least ``runners_up`` and at most eight times that.
+        """
         if self.done:
             return []
-        others = np.argsort(-self.ranked()[1], kind="stable")[:runners_up] if len(self.chosen) + 1 < self.k else []
+        to_go = self.k - len(self.chosen)
+        ahead = min(max(to_go, runners_up), 8 * runners_up)
+        others = np.argsort(-self.ranked()[1], kind="stable")[:ahead] if to_go > 1 else []
         return [self.chosen[-1], *(int(j) for j in others)]
 
 

@@ -36,8 +36,9 @@ How the work is laid out:
   contingency table per pick, of features x values x values x labels,
   whatever the number of rows.  No rows are shuffled, however large a dataset
   is, and rows are never joined to rows.
-* Each pass also computes the pairs of the best few runner-up candidates, so
-  one pass over the rows usually serves several greedy steps.
+* Each pass also computes the pairs of the best runner-up candidates, more of
+  them the more steps are to go, so one pass over the rows usually serves
+  several greedy steps and long selections need few passes.
 * The running penalties never leave the executors: a task per dataset takes all
   its criteria as far as the computed pairs reach.  It holds a few numbers for
   every feature and computed pick, whatever the number of rows; the driver
@@ -58,7 +59,7 @@ from kestrel.sources.staging import stage_by_dataset
 
 CRITERIA = ("mim", "mifs", "jmi", "mrmr", "icap", "if")
 
-# Extra candidates whose pairs are computed alongside each pick; a pass over the rows then often serves several rounds.
+# Least number of extra candidates whose pairs are computed alongside each pick; a pass over the rows then often serves several rounds.
 SPECULATIVE_PICKS = 8
 
 _LOG2 = float(np.log(2.0))

@@ -270,14 +270,17 @@ def run_requests(spark: SparkSession, folder: str) -> tuple[list, list]:
     for _, _, m, ds, k in slots:
         if m != "lasso":
             longest[(ds, m)] = max(longest.get((ds, m), 0), k)
-    ranked = select_features(rows, [(ds, m, k) for (ds, m), k in sorted(longest.items())])
-    paths: dict[tuple[str, str], list] = {}
-    for ds, m, rank, j, s in ranked:
-        paths.setdefault((ds, m), []).append((rank, j, s))
     asked: dict[str, list[int]] = {}
     for ds, k in sorted({(ds, k) for _, _, m, ds, k in slots if m == "lasso"}):
         asked.setdefault(ds, []).append(k)
-    lasso = lasso_searches(rows, asked) if asked else {}
+    # Both are long rows of short jobs, so they run side by side.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        searches = pool.submit(lasso_searches, rows, asked) if asked else None
+        ranked = select_features(rows, [(ds, m, k) for (ds, m), k in sorted(longest.items())])
+        lasso = searches.result() if searches else {}
+    paths: dict[tuple[str, str], list] = {}
+    for ds, m, rank, j, s in ranked:
+        paths.setdefault((ds, m), []).append((rank, j, s))
     out = []
     for rid, pos, m, ds, k in slots:
         picked = lasso.get((ds, k), []) if m == "lasso" else paths.get((ds, m), [])[:k]

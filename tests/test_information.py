@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kestrel.functions.greedy import Path
 from kestrel.functions.pairs import count_pairs
 from kestrel.operators.information import (
     CRITERIA,
@@ -232,3 +233,10 @@ def test_pairs_are_counted_where_the_rows_lie():
             wanted.update((s, label, row[s], j, v) for j, v in enumerate(row) if v)
     assert {r["dataset"] for r in found} == {"a"} and len(found) == len(wanted)
     assert {(r["s"], r["y"], r["xs"], r["j"], r["x"]): r["c"] for r in found} == wanted
+
+
+@pytest.mark.parametrize("k, expected", [(1, 0), (3, 9), (40, 40), (300, 65)])
+def test_a_pass_looks_as_far_ahead_as_steps_remain(k, expected):
+    path = Path("mifs", k, np.linspace(1, 0, 400))
+    path.pick()
+    assert path.wanted(8) == list(range(expected))
